@@ -115,14 +115,20 @@ def fill_review_defaults(labelled: DataFrame) -> DataFrame:
             .withColumn("text", F.coalesce("text", F.lit(""))))
 
 
-def flatten_products(products: DataFrame, detail_keys: dict[str, str] | None = None) -> DataFrame:
-    """Last category and chosen detail attributes as plain columns.
+DEFAULT_DETAIL_KEYS = {"brand": "Brand", "material": "Material"}
+
+
+def flattened_columns(detail_keys: dict[str, str] | None = None) -> list[F.Column]:
+    """``leaf_category`` (last category, null when none) and one column per details key.
 
     ``detail_keys`` maps output column to details key (exact, case-sensitive).
     """
-    detail_keys = detail_keys or {"brand": "Brand", "material": "Material"}
+    detail_keys = detail_keys or DEFAULT_DETAIL_KEYS
     details = [F.get_json_object("details", "$['" + key + "']").alias(name)
                for name, key in detail_keys.items()]
-    return products.select("parent_asin",
-                           F.try_element_at("categories", F.lit(-1)).alias("leaf_category"),
-                           *details)
+    return [F.try_element_at("categories", F.lit(-1)).alias("leaf_category"), *details]
+
+
+def flatten_products(products: DataFrame, detail_keys: dict[str, str] | None = None) -> DataFrame:
+    """Last category and chosen detail attributes as plain columns."""
+    return products.select("parent_asin", *flattened_columns(detail_keys))

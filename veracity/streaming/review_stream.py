@@ -10,11 +10,13 @@ keyed by its batch id with dynamic partition overwrite. A batch that is
 replayed after a failure rewrites exactly its own partitions, so no line is
 lost or counted twice whatever the stops.
 
-* The accepted-line store is partitioned by review day and batch id. The
+* The accepted-line store is partitioned by review month and batch id. The
   clean table is the latest line per review key over the store.
-* Daily counts are recomputed after each batch only for the review days the
-  batch touched (partition pruning on review day), so a review landing weeks
-  late updates its own day, and a re-sent review replaces its older line.
+* Daily counts are recomputed after each batch only for the review months
+  the batch touched (partition pruning on review month), so a review landing
+  weeks late updates its own day, and a re-sent review replaces its older
+  line. Months, not days, keep the number of files small when late reviews
+  spread a batch over many dates.
 * Late-arrival counts are a native streaming aggregation (state kept by
   Spark per landing day).
 """
@@ -83,23 +85,23 @@ class ReviewLineStore:
         try:
             accepted = (reasoned.filter(F.col("reason").isNull())
                         .select(*ingest.REVIEW_FIELDS, "file_name", "line_no", "landed_at",
-                                C.review_date().alias("review_day"), "batch_id"))
-            _overwrite_partitions(accepted, self.accepted, ["review_day", "batch_id"])
+                                C.review_month().alias("review_month"), "batch_id"))
+            _overwrite_partitions(accepted, self.accepted, ["review_month", "batch_id"])
             _overwrite_partitions(ingest.quarantine(reasoned).withColumn("batch_id",
                                                                          F.lit(batch_id)),
                                   self.quarantine, ["batch_id"])
-            days = [r[0] for r in accepted.select("review_day").distinct().collect()]
+            # Bounded: one value per calendar month present in this batch.
+            months = [r[0] for r in accepted.select("review_month").distinct().collect()]
         finally:
             reasoned.unpersist()
-        if days:
+        if months:
             touched = (spark.read.parquet(self.accepted)
-                       .filter(F.col("review_day").isin(days)))
+                       .filter(F.col("review_month").isin(months)))
             latest = ingest.latest_per_key(touched, KEY)
-            daily = (latest.groupBy(F.col("review_day").alias("day"))
+            daily = (latest.groupBy("review_month", C.review_date().alias("day"))
                      .agg(F.count(F.lit(1)).alias("n_reviews"),
                           F.avg("rating").alias("avg_rating")))
-            _overwrite_partitions(daily.withColumn("day_part", F.col("day")), self.daily,
-                                  ["day_part"])
+            _overwrite_partitions(daily, self.daily, ["review_month"])
 
     def clean_reviews(self, spark: SparkSession) -> DataFrame:
         """The delivery's clean reviews so far: the latest accepted line per key."""

@@ -43,8 +43,11 @@ def correlation_matrix(features: DataFrame, names: list[str] | None = None) -> D
             tag = f"{i}_{names.index(b)}"
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
             xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
+            # covar_pop / (stddev_pop * stddev_pop) is Pearson's r; try_divide keeps
+            # a constant side from failing the job (it is reported as null below).
+            r = F.try_divide(F.covar_pop(xa, xb), F.stddev_pop(xa) * F.stddev_pop(xb))
             aggs += [F.count_if(both).cast("bigint").alias(f"n_{tag}"),
-                     F.corr(xa, xb).alias(f"c_{tag}"),
+                     r.alias(f"c_{tag}"),
                      (F.min(xa) == F.max(xa)).alias(f"ka_{tag}"),
                      (F.min(xb) == F.max(xb)).alias(f"kb_{tag}")]
             pairs.append((a, b, tag))

@@ -182,24 +182,50 @@ def helpful_votes_by_rating(clean: DataFrame) -> DataFrame:
                  F.max(hv).alias("max_helpful_vote")))
 
 
-def approx_distinct_reviewers(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact review count and HyperLogLog++ distinct reviewers per category."""
+# log2 of the HyperLogLog bucket count of approximate distinct counts: about 0.8%
+# relative standard error, with a sketch of a few kilobytes per group.
+HLL_LG_K = 14
+
+
+def approx_distinct(col: F.Column, lg_k: int = HLL_LG_K) -> F.Column:
+    """Approximate distinct non-null values via a mergeable HLL sketch.
+
+    The sketch is an opaque binary buffer, merged across tasks in fixed memory.
+    Values other than strings and integers are hashed through their JSON or
+    string form, which keeps distinct values distinct.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def _sketchable(df: DataFrame, name: str) -> F.Column:
+    dtype = df.schema[name].dataType.typeName()
+    c = F.col(name)
+    if dtype in ("string", "integer", "long", "binary"):
+        return c
+    if dtype in ("array", "map", "struct"):
+        return F.to_json(c)
+    return c.cast("string")
+
+
+def approx_distinct_reviewers(enriched: DataFrame) -> DataFrame:
+    """Exact review count and sketched distinct reviewers per category."""
     return (enriched.groupBy(C.category_or_unknown().alias("category"))
             .agg(F.count(F.lit(1)).alias("n_reviews"),
-                 F.approx_count_distinct("user_id", rsd).alias("n_reviewers")))
+                 approx_distinct(F.col("user_id")).alias("n_reviewers")))
 
 
-def profile_columns(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def profile_columns(df: DataFrame, approx: bool = False) -> DataFrame:
     """Rows, nulls and distinct non-null values of every column, in one pass.
 
     Exact distinct counts let Spark expand the rows once per column before
-    a two-level aggregation; ``approx=True`` uses HyperLogLog++ sketches,
-    which need no expansion and merge in fixed memory.
+    a two-level aggregation; ``approx=True`` uses HLL sketches instead, which
+    need no expansion and merge in fixed memory.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for name in df.columns:
         aggs.append(F.count_if(F.col(name).isNull()).cast("bigint").alias(f"n_null__{name}"))
-        distinct = (F.approx_count_distinct(name, rsd) if approx else F.count_distinct(name))
+        distinct = (approx_distinct(_sketchable(df, name)) if approx
+                    else F.count_distinct(name))
         aggs.append(distinct.alias(f"n_distinct__{name}"))
     wide = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(name).alias("column_name"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from veracity.plans import exploration, preparation, review_sql
+from veracity.plans import exploration, preparation, review_sql, text_features
 
 from .compare import assert_same
 
@@ -24,6 +24,24 @@ CASES = [
     (exploration.monthly_review_trend, review_sql.MONTHLY_REVIEW_TREND, ()),
     (exploration.verified_vs_unverified, review_sql.VERIFIED_VS_UNVERIFIED, ()),
     (exploration.helpful_votes_by_rating, review_sql.HELPFUL_VOTES_BY_RATING, ()),
+    (preparation.label_sentiment, review_sql.LABEL_SENTIMENT, ()),
+    (preparation.fill_review_defaults, review_sql.FILLED_REVIEW_DEFAULTS, ()),
+    (preparation.clean_review_text, review_sql.CLEAN_REVIEW_TEXT, ()),
+    (preparation.flatten_products, review_sql.FLATTENED_PRODUCTS, ()),
+    (preparation.impute_price, review_sql.IMPUTED_PRICES, ()),
+    (exploration.review_length_by_label, review_sql.REVIEW_LENGTH_BY_LABEL, ()),
+    (exploration.class_balance, review_sql.CLASS_BALANCE, ()),
+    (exploration.reviewer_activity, review_sql.REVIEWER_ACTIVITY, ()),
+    (exploration.product_review_rollup, review_sql.PRODUCT_REVIEW_ROLLUP, ()),
+    (exploration.fake_rate_by_category_month, review_sql.FAKE_RATE_BY_CATEGORY_MONTH, ()),
+    (exploration.price_band_summary, review_sql.PRICE_BAND_SUMMARY, ()),
+    (exploration.store_summary, review_sql.STORE_SUMMARY, ()),
+    (exploration.numeric_summary, review_sql.NUMERIC_SUMMARY, ()),
+    (exploration.profile_columns, review_sql.PROFILE_COLUMNS, ()),
+    (text_features.tokenize_reviews, review_sql.TOKENIZED_REVIEWS, ()),
+    (text_features.term_frequencies, review_sql.TERM_FREQUENCIES, ()),
+    (text_features.tfidf_weights, review_sql.TFIDF_WEIGHTS, ()),
+    (text_features.top_terms_by_class, review_sql.TOP_TERMS_BY_CLASS, ()),
 ]
 
 

@@ -161,7 +161,195 @@ FROM counts c LEFT JOIN clean_products p USING (parent_asin)
 ORDER BY n_reviews DESC, parent_asin LIMIT 20
 """
 
+
+_LABELLED = f"labelled AS (SELECT *, {_LABELS} FROM clean)"
+
+LABEL_SENTIMENT = f"""
+WITH {_CLEAN}, {_LABELLED}
+SELECT user_id, asin, "timestamp", rating, sentiment_label FROM labelled
+"""
+
+FILLED_REVIEW_DEFAULTS = f"""
+WITH {_CLEAN}, {_LABELLED}
+SELECT user_id, asin, "timestamp", coalesce(helpful_vote, 0) AS helpful_vote,
+       coalesce(verified_purchase, false) AS verified_purchase, coalesce(text, '') AS text,
+       is_fake, sentiment_label
+FROM labelled
+"""
+
+# Lower case; HTML tags, then runs of non-letters/digits, become one space; trimmed.
+_CLEAN_TEXT = ("trim(regexp_replace(regexp_replace(lower(coalesce(text, '')), "
+               "'</?[a-z][^>]*>', ' ', 'g'), '[^\\p{L}\\p{N}]+', ' ', 'g'), ' ')")
+
+CLEAN_REVIEW_TEXT = f"""
+WITH {_CLEAN}
+SELECT user_id, asin, "timestamp", {_CLEAN_TEXT} AS clean_text FROM clean
+"""
+
+REVIEW_LENGTH_BY_LABEL = f"""
+WITH {_CLEAN}, {_LABELLED},
+words AS (SELECT *, CAST(CASE WHEN {_CLEAN_TEXT} = '' THEN 0
+                              ELSE len(string_split({_CLEAN_TEXT}, ' ')) END AS BIGINT)
+                    AS n_words FROM labelled),
+tasks AS (SELECT 'fake' AS task, is_fake AS label, n_words FROM words
+          UNION ALL SELECT 'sentiment', sentiment_label, n_words FROM words)
+SELECT task, label, count(*) AS n_reviews, avg(n_words) AS avg_words,
+       max(n_words) AS max_words, avg(CAST(n_words = 0 AS DOUBLE)) AS empty_share
+FROM tasks GROUP BY task, label
+"""
+
+FLATTENED_PRODUCTS = f"""
+WITH {_CLEAN_PRODUCTS}
+SELECT parent_asin,
+       CASE WHEN len(categories) > 0 THEN categories[len(categories)] END AS leaf_category,
+       json_extract_string(details, '$.Brand') AS brand,
+       json_extract_string(details, '$.Material') AS material
+FROM clean_products
+"""
+
+CLASS_BALANCE = f"""
+WITH {_CLEAN}, {_LABELLED},
+tasks AS (SELECT 'fake' AS task, is_fake AS label FROM labelled
+          UNION ALL SELECT 'sentiment', sentiment_label FROM labelled),
+grouped AS (SELECT task, label, count(*) AS n_reviews FROM tasks GROUP BY task, label)
+SELECT task, label, n_reviews, n_reviews / sum(n_reviews) OVER (PARTITION BY task) AS share
+FROM grouped
+"""
+
+REVIEWER_ACTIVITY = f"""
+WITH {_CLEAN}, {_LABELLED}
+SELECT user_id, count(*) AS n_reviews, count(DISTINCT parent_asin) AS n_products,
+       avg(rating) AS avg_rating, avg(CAST(verified_purchase AS DOUBLE)) AS verified_share,
+       avg(is_fake) AS fake_share, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM labelled GROUP BY user_id
+"""
+
+PRODUCT_REVIEW_ROLLUP = f"""
+WITH {_CLEAN}, {_LABELLED}
+SELECT l.parent_asin, count(*) AS n_reviews, avg(rating) AS avg_rating,
+       CAST(coalesce(sum(helpful_vote), 0) AS BIGINT) AS total_helpful_votes,
+       avg(is_fake) AS fake_share, avg(sentiment_label) AS positive_share,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       l.parent_asin IN (SELECT parent_asin FROM products WHERE parent_asin IS NOT NULL)
+         AS has_metadata
+FROM labelled l GROUP BY l.parent_asin
+"""
+
+FAKE_RATE_BY_CATEGORY_MONTH = f"""
+WITH {_CLEAN}, {_CLEAN_PRODUCTS}, {_ENRICHED}
+SELECT coalesce(main_category, 'UNKNOWN') AS category,
+       strftime(make_timestamp("timestamp" * 1000), '%Y-%m') AS month, count(*) AS n_reviews,
+       CAST(count(*) FILTER (WHERE is_fake = 1) AS BIGINT) AS n_fake, avg(is_fake) AS fake_rate
+FROM enriched GROUP BY 1, 2
+"""
+
+PRICE_BAND_SUMMARY = f"""
+WITH {_CLEAN}, {_CLEAN_PRODUCTS}, {_ENRICHED}
+SELECT CASE WHEN price IS NULL THEN 'unknown' WHEN price < 10 THEN 'under_10'
+            WHEN price < 25 THEN '10_25' WHEN price < 50 THEN '25_50'
+            WHEN price < 100 THEN '50_100' WHEN price < 500 THEN '100_500'
+            ELSE '500_up' END AS band,
+       count(*) AS n_reviews, avg(rating) AS avg_rating, avg(is_fake) AS fake_rate,
+       avg(sentiment_label) AS positive_rate
+FROM enriched GROUP BY 1
+"""
+
+STORE_SUMMARY = f"""
+WITH {_CLEAN}, {_CLEAN_PRODUCTS}, {_ENRICHED}
+SELECT coalesce(lower(trim(store, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))),
+                'unknown') AS store_key,
+       count(DISTINCT parent_asin) AS n_products, count(*) AS n_reviews,
+       avg(rating) AS avg_rating, avg(is_fake) AS fake_rate
+FROM enriched GROUP BY 1
+"""
+
+NUMERIC_SUMMARY = f"""
+WITH {_CLEAN}, {_CLEAN_PRODUCTS},
+v AS (SELECT 'rating' AS column_name, CAST(rating AS DOUBLE) AS x FROM clean
+      UNION ALL SELECT 'helpful_vote', CAST(helpful_vote AS DOUBLE) FROM clean
+      UNION ALL SELECT 'price', price FROM clean_products)
+SELECT column_name, count(x) AS n, min(x) AS min, quantile_cont(x, 0.25) AS q1,
+       quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max,
+       avg(x) AS mean, stddev_samp(x) AS stddev
+FROM v GROUP BY column_name
+"""
+
+IMPUTED_PRICES = f"""
+WITH {_CLEAN}, {_CLEAN_PRODUCTS}, {_ENRICHED},
+split AS (SELECT *, ('0x' || substr(md5('split42:' || user_id || '|' || asin || '|'
+                                        || CAST("timestamp" AS VARCHAR)), 1, 8))::BIGINT % 100
+                    < 80 AS is_train FROM enriched)
+SELECT user_id, asin, "timestamp", is_train, price,
+       coalesce(price, (SELECT avg(price) FROM split WHERE is_train)) AS price_filled
+FROM split
+"""
+
 REJECT_SUMMARY_OF_DUMP = f"""
 SELECT 'dump' AS source, coalesce(reject_reason, 'accepted') AS reason, count(*) AS n_rows
 FROM ({VALIDATED_REVIEWS}) GROUP BY 2
 """
+
+TOKENIZED_REVIEWS = f"""
+WITH {_CLEAN}
+SELECT user_id, asin, "timestamp",
+       CASE WHEN {_CLEAN_TEXT} = '' THEN []::VARCHAR[]
+            ELSE string_split({_CLEAN_TEXT}, ' ') END AS tokens
+FROM clean
+"""
+
+# One row per review word left after stop words, with the review's labels.
+_WORDS = f"""
+words AS (
+  SELECT user_id, asin, "timestamp", is_fake, w.term
+  FROM (SELECT *, {_LABELS},
+               CASE WHEN {_CLEAN_TEXT} = '' THEN []::VARCHAR[]
+                    ELSE string_split({_CLEAN_TEXT}, ' ') END AS tokens FROM clean) r,
+       unnest(r.tokens) AS w(term)
+  WHERE w.term NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL))
+"""
+
+TERM_FREQUENCIES = f"""
+WITH {_CLEAN}, {_WORDS}
+SELECT user_id, asin, "timestamp", term, count(*) AS tf
+FROM words GROUP BY user_id, asin, "timestamp", term
+"""
+
+TFIDF_WEIGHTS = f"""
+WITH {_CLEAN}, {_WORDS},
+tf AS (SELECT user_id, asin, "timestamp", term, count(*) AS tf
+       FROM words GROUP BY user_id, asin, "timestamp", term),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term)
+SELECT user_id, asin, "timestamp", term, tf, df,
+       tf * ln(((SELECT count(*) FROM clean) + 1.0) / (df + 1.0)) AS weight
+FROM tf JOIN df USING (term)
+"""
+
+TOP_TERMS_BY_CLASS = f"""
+WITH {_CLEAN}, {_WORDS},
+present AS (SELECT DISTINCT user_id, asin, "timestamp", is_fake, term FROM words
+            WHERE is_fake IS NOT NULL),
+totals AS (SELECT count(*) FILTER (WHERE is_fake = 1) AS n1,
+                  count(*) FILTER (WHERE is_fake = 0) AS n0
+           FROM (SELECT *, {_LABELS} FROM clean) WHERE is_fake IS NOT NULL),
+shares AS (
+  SELECT term,
+         CASE WHEN n1 = 0 THEN 0.0 ELSE count(*) FILTER (WHERE is_fake = 1) / n1 END
+           AS share_fake,
+         CASE WHEN n0 = 0 THEN 0.0 ELSE count(*) FILTER (WHERE is_fake = 0) / n0 END
+           AS share_authentic
+  FROM present, totals GROUP BY term, n1, n0)
+SELECT CAST(row_number() OVER (ORDER BY share_fake - share_authentic DESC, term) AS INTEGER)
+         AS rank,
+       term, share_fake, share_authentic, share_fake - share_authentic AS lift
+FROM shares
+ORDER BY lift DESC, term LIMIT 25
+"""
+
+_PROFILED = ["user_id", "parent_asin", "asin", "timestamp", "rating", "helpful_vote",
+             "verified_purchase", "title", "text", "images"]
+
+PROFILE_COLUMNS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, "
+    f"CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS n_null, "
+    f"count(DISTINCT \"{c}\") AS n_distinct FROM reviews"
+    for c in _PROFILED)

@@ -43,9 +43,21 @@ def remove_stop_words(df: DataFrame, words: list[str], tokens_col: str = "tokens
     return remover.transform(df)
 
 
+def explode_terms(df: DataFrame, keep: list, words_col: str = "words") -> DataFrame:
+    """One row per word. ``explode_outer`` plus a filter on the word, rather than
+    ``explode``: the latter makes Spark infer ``size(words) > 0`` and push it below
+    the projection, which would evaluate the text cleaning once more per row."""
+    exploded = df.select(*keep, F.explode_outer(words_col).alias("term"))
+    return exploded.filter(F.col("term").isNotNull())
+
+
 def term_frequencies(df: DataFrame, key: list[str], words_col: str = "words") -> DataFrame:
-    """One row per review and distinct term with its count ``tf``."""
-    exploded = df.select(*key, F.explode(words_col).alias("term"))
+    """One row per review and distinct term with its count ``tf``.
+
+    Input partitioned by the review key (as de-duplicated reviews are) needs no
+    further shuffle: the aggregation keys include the partitioning keys.
+    """
+    exploded = explode_terms(df, key, words_col)
     return exploded.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -72,8 +84,8 @@ def term_lift(df: DataFrame, label_col: str = "is_fake", words_col: str = "words
     totals = labelled.agg(F.count_if(F.col(label_col) == 1).alias("n1"),
                           F.count_if(F.col(label_col) == 0).alias("n0")).first()
     n1, n0 = int(totals["n1"]), int(totals["n0"])
-    present = labelled.select(F.col(label_col).alias("label"),
-                              F.explode(F.array_distinct(words_col)).alias("term"))
+    present = explode_terms(labelled.withColumn("__distinct", F.array_distinct(words_col)),
+                            [F.col(label_col).alias("label")], "__distinct")
     counts = present.groupBy("term").agg(F.count_if(F.col("label") == 1).alias("c1"),
                                          F.count_if(F.col("label") == 0).alias("c0"))
     share1 = (F.col("c1") / F.lit(n1)) if n1 else F.lit(0.0)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from veracity.plans import exploration, preparation, review_sql, text_features
+from veracity.plans import exploration, preparation, reporting, review_sql, text_features
 
 from .compare import assert_same
 
@@ -42,6 +42,7 @@ CASES = [
     (text_features.term_frequencies, review_sql.TERM_FREQUENCIES, ()),
     (text_features.tfidf_weights, review_sql.TFIDF_WEIGHTS, ()),
     (text_features.top_terms_by_class, review_sql.TOP_TERMS_BY_CLASS, ()),
+    (reporting.correlation_matrix, review_sql.CORRELATION_MATRIX, ()),
 ]
 
 

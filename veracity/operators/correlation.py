@@ -32,38 +32,41 @@ def feature_columns(enriched_labelled_text: DataFrame) -> DataFrame:
 def correlation_matrix(features: DataFrame, names: list[str] | None = None) -> DataFrame:
     """One row per ordered pair (feature_a, feature_b) with n and corr.
 
-    corr is null with fewer than two complete rows or when either side is
-    constant on them; the diagonal is exactly 1 otherwise.
+    Every input row yields one (pair, x, y) row per unordered pair with both
+    values present; one small grouped aggregate then gives each pair's
+    moments. Partial aggregation leaves one row per pair per task before the
+    shuffle, and the aggregate stays small enough for code generation however
+    many features are paired. corr is null with fewer than two complete rows
+    or when either side is constant on them; the diagonal is exactly 1
+    otherwise.
     """
     names = names or FEATURES
-    aggs = []
-    pairs = []
-    for i, a in enumerate(names):
-        for b in names[i:]:
-            tag = f"{i}_{names.index(b)}"
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-            # covar_pop / (stddev_pop * stddev_pop) is Pearson's r; try_divide keeps
-            # a constant side from failing the job (it is reported as null below).
-            r = F.try_divide(F.covar_pop(xa, xb), F.stddev_pop(xa) * F.stddev_pop(xb))
-            aggs += [F.count_if(both).cast("bigint").alias(f"n_{tag}"),
-                     r.alias(f"c_{tag}"),
-                     (F.min(xa) == F.max(xa)).alias(f"ka_{tag}"),
-                     (F.min(xb) == F.max(xb)).alias(f"kb_{tag}")]
-            pairs.append((a, b, tag))
-    wide = features.agg(*aggs)
-    rows = []
-    for a, b, tag in pairs:
-        n = F.col(f"n_{tag}")
-        undefined = (n < 2) | F.col(f"ka_{tag}") | F.col(f"kb_{tag}")
-        value = F.lit(1.0) if a == b else F.col(f"c_{tag}")
-        corr = F.when(~undefined, value).cast("double")
-        rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                             n.alias("n"), corr.alias("corr")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"),
-                                 n.alias("n"), corr.alias("corr")))
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    per_pair = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                                  F.col(a).cast("double").alias("x"),
+                                  F.col(b).cast("double").alias("y")) for a, b in pairs])
+    values = (features.select(F.inline(per_pair))
+              .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    x, y = F.col("x"), F.col("y")
+    stats = values.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"),
+        # covar_pop / (stddev_pop * stddev_pop) is Pearson's r; try_divide keeps a
+        # constant side from failing the job (it is reported as null below).
+        F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("r"),
+        (F.min(x) == F.max(x)).alias("const_a"), (F.min(y) == F.max(y)).alias("const_b"))
+    pair_names = features.sparkSession.createDataFrame(pairs, "a string, b string")
+    # Pairs without any complete row still get a row (n = 0, corr null).
+    full = pair_names.join(F.broadcast(stats), ["a", "b"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    undefined = (n < 2) | F.col("const_a") | F.col("const_b")
+    value = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("r"))
+    corr = F.when(~F.coalesce(undefined, F.lit(True)), value).cast("double")
+    one_way = full.select(F.col("a").alias("feature_a"), F.col("b").alias("feature_b"),
+                          n.alias("n"), corr.alias("corr"))
+    mirrored = (one_way.filter(F.col("feature_a") != F.col("feature_b"))
+                .select(F.col("feature_b").alias("feature_a"),
+                        F.col("feature_a").alias("feature_b"), "n", "corr"))
+    return one_way.unionByName(mirrored)
 
 
 def select_features(matrix: DataFrame, task: str, label: str, candidates: list[str],

@@ -353,3 +353,32 @@ PROFILE_COLUMNS = " UNION ALL ".join(
     f"CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS n_null, "
     f"count(DISTINCT \"{c}\") AS n_distinct FROM reviews"
     for c in _PROFILED)
+
+_CORRELATED = ["price", "helpful_vote", "verified", "rating", "n_words", "is_fake",
+               "sentiment_label"]
+
+_FEATURES = f"""
+feats AS (
+  SELECT CAST(price AS DOUBLE) AS price, CAST(helpful_vote AS DOUBLE) AS helpful_vote,
+         CAST(verified_purchase AS DOUBLE) AS verified, rating,
+         CAST(CASE WHEN {_CLEAN_TEXT} = '' THEN 0
+                   ELSE len(string_split({_CLEAN_TEXT}, ' ')) END AS DOUBLE) AS n_words,
+         CAST(is_fake AS DOUBLE) AS is_fake, CAST(sentiment_label AS DOUBLE) AS sentiment_label
+  FROM enriched)
+"""
+
+
+def _pair_sql(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    value = "1.0" if a == b else f"corr({a}, {b}) FILTER (WHERE {both})"
+    return (f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "
+            f"count(*) FILTER (WHERE {both}) AS n, "
+            f"CASE WHEN count(*) FILTER (WHERE {both}) < 2 "
+            f"OR min({a}) FILTER (WHERE {both}) = max({a}) FILTER (WHERE {both}) "
+            f"OR min({b}) FILTER (WHERE {both}) = max({b}) FILTER (WHERE {both}) "
+            f"THEN NULL ELSE {value} END AS corr FROM feats")
+
+
+CORRELATION_MATRIX = (f"WITH {_CLEAN}, {_CLEAN_PRODUCTS}, {_ENRICHED}, {_FEATURES} "
+                      + " UNION ALL ".join(_pair_sql(a, b) for a in _CORRELATED
+                                           for b in _CORRELATED))

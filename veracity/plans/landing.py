@@ -7,6 +7,7 @@ back from storage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ def land_clean_reviews(spark: SparkSession, tables_dir: str,
     rows go to a quarantine table with their reason."""
     out = _out(spark, output_dir, "clean_reviews")
     data = ReviewData(spark, tables_dir)
+    # The quarantine is a filtered scan (validation is a per-row expression),
+    # so writing it separately costs one extra pass over the dump, no shuffle.
     reports.write_table(cleaning.rejected_reviews(data.validated), f"{out}/quarantine")
     clean = data.clean.select(*CLEAN_REVIEW_COLUMNS).withColumn("review_year", C.review_year())
     reports.write_table(clean, f"{out}/reviews", ["review_year"])
@@ -70,20 +73,29 @@ def ingest_review_lines(spark: SparkSession, tables_dir: str,
     """Delivered review lines: bad lines quarantined with their reason, the latest
     line per review kept, the clean delivery table written."""
     out = _out(spark, output_dir, "review_delivery")
-    reasoned = _parsed_review_lines(ReviewData(spark, tables_dir).review_lines)
-    reports.write_table(ingest.quarantine(reasoned), f"{out}/quarantine")
-    clean = ingest.delivery_clean_reviews(reasoned.filter(F.col("reason").isNull()))
-    reports.write_table(clean, f"{out}/reviews")
+    # Parsed once for both outputs: the quarantine and the clean table.
+    reasoned = _parsed_review_lines(ReviewData(spark, tables_dir).review_lines).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        reports.write_table(ingest.quarantine(reasoned), f"{out}/quarantine")
+        clean = ingest.delivery_clean_reviews(reasoned.filter(F.col("reason").isNull()))
+        reports.write_table(clean, f"{out}/reviews")
+    finally:
+        reasoned.unpersist()
     return spark.read.parquet(f"{out}/reviews")
 
 
 def ingest_product_lines(spark: SparkSession, tables_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     out = _out(spark, output_dir, "product_delivery")
-    reasoned = _parsed_product_lines(ReviewData(spark, tables_dir).product_lines)
-    reports.write_table(ingest.quarantine(reasoned), f"{out}/quarantine")
-    clean = ingest.delivery_clean_products(reasoned.filter(F.col("reason").isNull()))
-    reports.write_table(clean, f"{out}/products")
+    reasoned = _parsed_product_lines(ReviewData(spark, tables_dir).product_lines).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        reports.write_table(ingest.quarantine(reasoned), f"{out}/quarantine")
+        clean = ingest.delivery_clean_products(reasoned.filter(F.col("reason").isNull()))
+        reports.write_table(clean, f"{out}/products")
+    finally:
+        reasoned.unpersist()
     return spark.read.parquet(f"{out}/products")
 
 

@@ -40,11 +40,12 @@ def stream_daily_review_counts(spark: SparkSession, lines_dir: str,
 def stream_category_fake_rate(spark: SparkSession, lines_dir: str, tables_dir: str,
                               output_dir: str | None = None,
                               files_per_batch: int = 1) -> DataFrame:
-    """Fake rate per product category over the streamed clean reviews."""
-    store = rs.ReviewLineStore(_root(spark, output_dir, "review-stream"))
-    rs.run_review_ingest(rs.line_stream(spark, lines_dir, files_per_batch), store)
+    """Fake rate per product category over the streamed clean reviews, kept current
+    after every micro-batch for the review months the batch touched."""
     products = cleaning.dedupe_products(tables.product_dump(spark, tables_dir))
-    return rs.category_fake_rate(store.clean_reviews(spark), products)
+    store = rs.ReviewLineStore(_root(spark, output_dir, "review-stream"), products)
+    rs.run_review_ingest(rs.line_stream(spark, lines_dir, files_per_batch), store)
+    return store.category_fake_rate(spark)
 
 
 def stream_late_arrivals(spark: SparkSession, lines_dir: str, output_dir: str | None = None,

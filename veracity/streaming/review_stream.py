@@ -69,14 +69,17 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 
 
 class ReviewLineStore:
-    """Folders of one streaming ingest: accepted lines, quarantine, daily counts."""
+    """Folders of one streaming ingest: accepted lines, quarantine, daily counts and,
+    when clean products are given, per-month category counts."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, products: DataFrame | None = None):
         self.root = root.rstrip("/")
         self.accepted = f"{self.root}/accepted"
         self.quarantine = f"{self.root}/quarantine"
         self.daily = f"{self.root}/daily"
+        self.categories = f"{self.root}/categories"
         self.checkpoint = f"{self.root}/_progress"
+        self.products = products
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -102,6 +105,15 @@ class ReviewLineStore:
                      .agg(F.count(F.lit(1)).alias("n_reviews"),
                           F.avg("rating").alias("avg_rating")))
             _overwrite_partitions(daily, self.daily, ["review_month"])
+            if self.products is not None:
+                labelled = cleaning.with_labels(joins.enrich_reviews(latest, self.products))
+                by_category = (labelled.groupBy("review_month",
+                                                C.category_or_unknown().alias("category"))
+                               .agg(F.count(F.lit(1)).alias("n_reviews"),
+                                    F.count_if(F.col("is_fake") == 1).cast("bigint")
+                                    .alias("n_fake"),
+                                    F.count("is_fake").alias("n_labelled")))
+                _overwrite_partitions(by_category, self.categories, ["review_month"])
 
     def clean_reviews(self, spark: SparkSession) -> DataFrame:
         """The delivery's clean reviews so far: the latest accepted line per key."""
@@ -115,6 +127,15 @@ class ReviewLineStore:
     def daily_counts(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.daily).select("day", "n_reviews", "avg_rating")
 
+    def category_fake_rate(self, spark: SparkSession) -> DataFrame:
+        """Current fake rate per category, summed from the per-month counts."""
+        counts = spark.read.parquet(self.categories)
+        return (counts.groupBy("category")
+                .agg(F.sum("n_reviews").cast("bigint").alias("n_reviews"),
+                     F.sum("n_fake").cast("bigint").alias("n_fake"),
+                     F.try_divide(F.sum("n_fake"), F.sum("n_labelled")).cast("double")
+                     .alias("fake_rate")))
+
 
 def run_review_ingest(lines: DataFrame, store: ReviewLineStore) -> StreamingQuery:
     """Processes every line available now, batch by batch, then stops; progress is
@@ -173,11 +194,3 @@ def latest_scores(spark: SparkSession, root: str) -> DataFrame:
     """One row per review key: the score of its latest line."""
     scored = spark.read.parquet(f"{root}/scored")
     return ingest.latest_per_key(scored, KEY).select(*KEY, "is_fake", "score", "prediction")
-
-
-def category_fake_rate(clean_reviews: DataFrame, products: DataFrame) -> DataFrame:
-    enriched = cleaning.with_labels(joins.enrich_reviews(clean_reviews, products))
-    return (enriched.groupBy(C.category_or_unknown().alias("category"))
-            .agg(F.count(F.lit(1)).alias("n_reviews"),
-                 F.count_if(F.col("is_fake") == 1).cast("bigint").alias("n_fake"),
-                 F.avg("is_fake").alias("fake_rate")))

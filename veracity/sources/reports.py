@@ -78,8 +78,17 @@ def write_correlation_report(matrix: DataFrame, features: list[str], path: str)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> str:
-    """Lands a DataFrame as Parquet, optionally partitioned (readers then prune)."""
+                mode: str = "overwrite", rebalance: bool = True) -> str:
+    """Lands a DataFrame as Parquet, optionally partitioned (readers then prune).
+
+    With ``rebalance`` the rows pass through Spark's rebalance hint first:
+    adaptive execution sizes the output partitions and splits skewed ones, so
+    a partitioned table gets a few well-sized files per partition value
+    instead of one small file per task and value, and the busiest value (the
+    latest review year) is still written by many tasks.
+    """
+    if rebalance:
+        df = df.hint("rebalance", *(partition_by or []))
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

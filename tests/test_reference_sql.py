@@ -43,6 +43,8 @@ CASES = [
     (text_features.tfidf_weights, review_sql.TFIDF_WEIGHTS, ()),
     (text_features.top_terms_by_class, review_sql.TOP_TERMS_BY_CLASS, ()),
     (reporting.correlation_matrix, review_sql.CORRELATION_MATRIX, ()),
+    (exploration.duplicate_text_reviews, review_sql.DUPLICATE_TEXT_REVIEWS, ()),
+    (exploration.reviewer_burst_days, review_sql.REVIEWER_BURST_DAYS, ()),
 ]
 
 

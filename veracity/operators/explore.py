@@ -266,3 +266,32 @@ def numeric_summary(sources: list[tuple[DataFrame, list[str]]], approx: bool = F
     return out.select("column_name", "n", "min", F.col("q")[0].alias("q1"),
                       F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max", "mean",
                       "stddev")
+
+
+def duplicate_texts(labelled_text: DataFrame, min_users: int = 2) -> DataFrame:
+    """Cleaned review texts posted by at least ``min_users`` different reviewers.
+
+    A signal of copied or generated reviews. Empty texts are not compared.
+    Distinct reviewers and products are counted by Spark's two-level distinct
+    aggregation, so a text repeated millions of times is never gathered in one
+    place; only counts per text are kept.
+    """
+    texts = labelled_text.filter(F.col("clean_text") != "")
+    return (texts.groupBy("clean_text")
+            .agg(F.count(F.lit(1)).alias("n_reviews"),
+                 F.count_distinct("user_id").alias("n_users"),
+                 F.count_distinct("parent_asin").alias("n_products"),
+                 F.avg("is_fake").alias("fake_rate"),
+                 F.min("timestamp").alias("first_ts"),
+                 F.max("timestamp").alias("last_ts"))
+            .filter(F.col("n_users") >= min_users))
+
+
+def reviewer_bursts(labelled: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """Reviewer-days with at least ``min_reviews`` reviews on one UTC calendar day."""
+    return (labelled.groupBy("user_id", C.review_date().alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_reviews"),
+                 F.count_distinct("parent_asin").alias("n_products"),
+                 F.avg("rating").alias("avg_rating"),
+                 F.avg("is_fake").alias("fake_rate"))
+            .filter(F.col("n_reviews") >= min_reviews))

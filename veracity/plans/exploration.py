@@ -97,3 +97,14 @@ def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.numeric_summary(_numeric_inputs(ReviewData(spark, tables_dir)), approx=True)
+
+
+def duplicate_text_reviews(spark: SparkSession, tables_dir: str, min_users: int = 2) -> DataFrame:
+    """The same cleaned review text posted by several reviewers: copied reviews."""
+    data = ReviewData(spark, tables_dir)
+    return explore.duplicate_texts(data.with_clean_text(data.labelled), min_users)
+
+
+def reviewer_burst_days(spark: SparkSession, tables_dir: str, min_reviews: int = 5) -> DataFrame:
+    """Reviewers posting many reviews on one day: a burst typical of paid reviews."""
+    return explore.reviewer_bursts(ReviewData(spark, tables_dir).labelled, min_reviews)

@@ -382,3 +382,21 @@ def _pair_sql(a: str, b: str) -> str:
 CORRELATION_MATRIX = (f"WITH {_CLEAN}, {_CLEAN_PRODUCTS}, {_ENRICHED}, {_FEATURES} "
                       + " UNION ALL ".join(_pair_sql(a, b) for a in _CORRELATED
                                            for b in _CORRELATED))
+
+DUPLICATE_TEXT_REVIEWS = f"""
+WITH {_CLEAN}, {_LABELLED},
+texts AS (SELECT *, {_CLEAN_TEXT} AS clean_text FROM labelled)
+SELECT clean_text, count(*) AS n_reviews, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT parent_asin) AS n_products, avg(is_fake) AS fake_rate,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM texts WHERE clean_text <> ''
+GROUP BY clean_text HAVING count(DISTINCT user_id) >= 2
+"""
+
+REVIEWER_BURST_DAYS = f"""
+WITH {_CLEAN}, {_LABELLED}
+SELECT user_id, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day,
+       count(*) AS n_reviews, count(DISTINCT parent_asin) AS n_products,
+       avg(rating) AS avg_rating, avg(is_fake) AS fake_rate
+FROM labelled GROUP BY 1, 2 HAVING count(*) >= 5
+"""

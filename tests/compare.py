@@ -1,5 +1,6 @@
 """Order-insensitive comparison of Spark results with DuckDB results."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -18,6 +19,8 @@ def duck_rows(tables_dir, sql):
 
 
 def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):

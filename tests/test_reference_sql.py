@@ -2,7 +2,8 @@
 
 import pytest
 
-from veracity.plans import exploration, preparation, reporting, review_sql, text_features
+from veracity.plans import (exploration, landing, preparation, reporting, review_sql,
+                            text_features)
 
 from .compare import assert_same
 
@@ -45,6 +46,9 @@ CASES = [
     (reporting.correlation_matrix, review_sql.CORRELATION_MATRIX, ()),
     (exploration.duplicate_text_reviews, review_sql.DUPLICATE_TEXT_REVIEWS, ()),
     (exploration.reviewer_burst_days, review_sql.REVIEWER_BURST_DAYS, ()),
+    (preparation.read_reviews, review_sql.READ_REVIEW_LINES, ()),
+    (landing.ingest_review_lines, review_sql.INGESTED_REVIEW_LINES, ()),
+    (landing.reject_summary, review_sql.REJECT_SUMMARY, ()),
 ]
 
 

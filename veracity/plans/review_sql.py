@@ -400,3 +400,69 @@ SELECT user_id, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day,
        avg(rating) AS avg_rating, avg(is_fake) AS fake_rate
 FROM labelled GROUP BY 1, 2 HAVING count(*) >= 5
 """
+
+# A delivered review line is usable JSON when it is one object whose known fields
+# have the declared JSON kinds (JSON null or absent always allowed).
+_KIND_OK = "coalesce(json_type(value, '$.{f}'), 'NULL') IN ({kinds}, 'NULL')"
+_STRING_FIELDS = ["user_id", "parent_asin", "asin", "title", "text"]
+_LINE_OK = " AND ".join(
+    [_KIND_OK.format(f=f, kinds="'VARCHAR'") for f in _STRING_FIELDS]
+    + [_KIND_OK.format(f=f, kinds="'BIGINT', 'UBIGINT'") for f in ("timestamp", "helpful_vote")]
+    + [_KIND_OK.format(f="rating", kinds="'BIGINT', 'UBIGINT', 'DOUBLE'"),
+       _KIND_OK.format(f="verified_purchase", kinds="'BOOLEAN'")])
+
+_PARSED_REVIEW_LINES = f"""
+checked AS (
+  SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+                 THEN {_LINE_OK} ELSE false END AS ok
+  FROM review_lines),
+parsed AS (
+  SELECT file_name, line_no, timezone('UTC', landed_at) AS landed_at,
+         CASE WHEN ok THEN json_extract_string(value, '$.user_id') END AS user_id,
+         CASE WHEN ok THEN json_extract_string(value, '$.parent_asin') END AS parent_asin,
+         CASE WHEN ok THEN json_extract_string(value, '$.asin') END AS asin,
+         CASE WHEN ok THEN CAST(json_extract(value, '$.timestamp') AS BIGINT) END AS "timestamp",
+         CASE WHEN ok THEN CAST(json_extract(value, '$.rating') AS DOUBLE) END AS rating,
+         CASE WHEN ok THEN CAST(json_extract(value, '$.helpful_vote') AS BIGINT) END
+           AS helpful_vote,
+         CASE WHEN ok THEN CAST(json_extract(value, '$.verified_purchase') AS BOOLEAN) END
+           AS verified_purchase,
+         CASE WHEN ok THEN json_extract_string(value, '$.title') END AS title,
+         CASE WHEN ok THEN json_extract_string(value, '$.text') END AS text,
+         CASE WHEN NOT ok THEN value END AS corrupt_record
+  FROM checked)
+"""
+
+READ_REVIEW_LINES = f"WITH {_PARSED_REVIEW_LINES} SELECT * FROM parsed"
+
+_LINE_REASONS = f"""
+reasoned AS (
+  SELECT *,
+    CASE
+      WHEN corrupt_record IS NOT NULL THEN 'corrupt'
+      WHEN user_id IS NULL OR asin IS NULL OR parent_asin IS NULL
+           OR regexp_full_match(parent_asin, '\\s*') THEN 'missing_key'
+      WHEN rating IS NULL OR rating NOT IN (1, 2, 3, 4, 5) THEN 'bad_rating'
+      WHEN helpful_vote < 0 THEN 'negative_votes'
+      WHEN "timestamp" < 946684800000 OR "timestamp" >= 1893456000000 THEN 'bad_timestamp'
+    END AS reason
+  FROM parsed)
+"""
+
+INGESTED_REVIEW_LINES = f"""
+WITH {_PARSED_REVIEW_LINES}, {_LINE_REASONS}
+SELECT user_id, parent_asin, asin, "timestamp", rating, helpful_vote, verified_purchase, title,
+       text, file_name, line_no, landed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, asin, "timestamp"
+                                   ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS rn
+      FROM reasoned WHERE reason IS NULL)
+WHERE rn = 1
+"""
+
+REJECT_SUMMARY = f"""
+WITH {_PARSED_REVIEW_LINES}, {_LINE_REASONS}
+SELECT 'dump' AS source, coalesce(reject_reason, 'accepted') AS reason, count(*) AS n_rows
+FROM ({VALIDATED_REVIEWS}) GROUP BY 2
+UNION ALL
+SELECT 'delivery', coalesce(reason, 'accepted'), count(*) FROM reasoned GROUP BY 2
+"""

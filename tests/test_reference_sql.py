@@ -49,6 +49,8 @@ CASES = [
     (preparation.read_reviews, review_sql.READ_REVIEW_LINES, ()),
     (landing.ingest_review_lines, review_sql.INGESTED_REVIEW_LINES, ()),
     (landing.reject_summary, review_sql.REJECT_SUMMARY, ()),
+    (preparation.read_products, review_sql.READ_PRODUCT_LINES, ()),
+    (landing.ingest_product_lines, review_sql.INGESTED_PRODUCT_LINES, ()),
 ]
 
 

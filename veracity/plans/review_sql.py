@@ -466,3 +466,57 @@ FROM ({VALIDATED_REVIEWS}) GROUP BY 2
 UNION ALL
 SELECT 'delivery', coalesce(reason, 'accepted'), count(*) FROM reasoned GROUP BY 2
 """
+
+_PRODUCT_STRING_FIELDS = ["parent_asin", "title", "main_category", "store"]
+_PRODUCT_LINE_OK = " AND ".join(
+    [_KIND_OK.format(f=f, kinds="'VARCHAR'").replace("(value", "(js")
+     for f in _PRODUCT_STRING_FIELDS]
+    + [_KIND_OK.format(f="price", kinds="'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'")
+       .replace("(value", "(js"),
+       _KIND_OK.format(f="details", kinds="'OBJECT'").replace("(value", "(js"),
+       _KIND_OK.format(f="categories", kinds="'ARRAY'").replace("(value", "(js"),
+       "coalesce(list_bool_and([coalesce(json_type(c), 'NULL') IN ('VARCHAR', 'NULL') "
+       "for c in json_extract(js, '$.categories[*]')]), true)"])
+
+# ``js`` is the line when it is valid JSON, else null, so JSON functions never
+# see malformed text.
+_PARSED_PRODUCT_LINES = f"""
+valid AS (
+  SELECT *, CASE WHEN json_valid(value) THEN value END AS js FROM product_lines),
+checked AS (
+  SELECT *, coalesce(json_type(js) = 'OBJECT' AND {_PRODUCT_LINE_OK}, false) AS ok
+  FROM valid),
+parsed AS (
+  SELECT file_name, line_no, timezone('UTC', landed_at) AS landed_at,
+         CASE WHEN ok THEN json_extract_string(js, '$.parent_asin') END AS parent_asin,
+         CASE WHEN ok THEN json_extract_string(js, '$.title') END AS title,
+         CASE WHEN ok THEN json_extract_string(js, '$.main_category') END AS main_category,
+         CASE WHEN ok THEN json_extract_string(js, '$.store') END AS store,
+         CASE WHEN NOT ok THEN NULL
+              WHEN json_type(js, '$.price') = 'VARCHAR'
+                THEN json_extract_string(js, '$.price')
+              WHEN json_type(js, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN CAST(json_extract(js, '$.price') AS VARCHAR) END AS price_raw,
+         CASE WHEN ok AND json_type(js, '$.categories') = 'ARRAY'
+              THEN CAST(json_extract(js, '$.categories') AS VARCHAR[]) END AS categories,
+         CASE WHEN ok AND json_type(js, '$.details') = 'OBJECT'
+              THEN CAST(json_extract(js, '$.details') AS VARCHAR) END AS details,
+         CASE WHEN NOT ok THEN value END AS corrupt_record
+  FROM checked)
+"""
+
+READ_PRODUCT_LINES = f"WITH {_PARSED_PRODUCT_LINES} SELECT * FROM parsed"
+
+_PRICE_OF_RAW = _PRICE.replace("price", "price_raw")
+
+INGESTED_PRODUCT_LINES = f"""
+WITH {_PARSED_PRODUCT_LINES}
+SELECT parent_asin, title, main_category, store, {_PRICE_OF_RAW} AS price, categories, details,
+       landed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY parent_asin
+                                   ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS rn
+      FROM parsed
+      WHERE corrupt_record IS NULL AND parent_asin IS NOT NULL
+            AND NOT regexp_full_match(parent_asin, '\\s*'))
+WHERE rn = 1
+"""

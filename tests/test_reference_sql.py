@@ -51,6 +51,12 @@ CASES = [
     (landing.reject_summary, review_sql.REJECT_SUMMARY, ()),
     (preparation.read_products, review_sql.READ_PRODUCT_LINES, ()),
     (landing.ingest_product_lines, review_sql.INGESTED_PRODUCT_LINES, ()),
+    (landing.land_clean_reviews, review_sql.LANDED_CLEAN_REVIEWS, ("images",)),
+    (landing.land_clean_products, review_sql.LANDED_CLEAN_PRODUCTS, ("categories",)),
+    (landing.build_labelled_reviews, review_sql.LABELLED_REVIEWS, ()),
+    (landing.upsert_review_lines, review_sql.UPSERTED_REVIEWS, ()),
+    (landing.upsert_product_lines, review_sql.UPSERTED_PRODUCTS, ("categories",)),
+    (reporting.select_features, review_sql.SELECTED_FEATURES, ()),
 ]
 
 

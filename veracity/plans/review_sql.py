@@ -520,3 +520,66 @@ FROM (SELECT *, row_number() OVER (PARTITION BY parent_asin
             AND NOT regexp_full_match(parent_asin, '\\s*'))
 WHERE rn = 1
 """
+
+LANDED_CLEAN_REVIEWS = f"""
+WITH {_CLEAN}
+SELECT *, CAST(year(make_timestamp("timestamp" * 1000)) AS INTEGER) AS review_year FROM clean
+"""
+
+LANDED_CLEAN_PRODUCTS = f"""
+WITH {_CLEAN_PRODUCTS}
+SELECT *, CASE WHEN len(categories) > 0 THEN categories[len(categories)] END AS leaf_category,
+       json_extract_string(details, '$.Brand') AS brand
+FROM clean_products
+"""
+
+_SPLIT = ("('0x' || substr(md5('split42:' || user_id || '|' || asin || '|' "
+          "|| CAST(\"timestamp\" AS VARCHAR)), 1, 8))::BIGINT % 100 < 80")
+
+LABELLED_REVIEWS = f"""
+WITH {_CLEAN}, {_CLEAN_PRODUCTS}, {_ENRICHED}
+SELECT user_id, asin, "timestamp", parent_asin, rating, coalesce(helpful_vote, 0) AS helpful_vote,
+       coalesce(verified_purchase, false) AS verified_purchase, {_CLEAN_TEXT} AS clean_text,
+       price, main_category, is_fake, sentiment_label, {_SPLIT} AS is_train
+FROM enriched
+"""
+
+UPSERTED_REVIEWS = f"""
+WITH {_PARSED_REVIEW_LINES}, {_LINE_REASONS}, {_CLEAN},
+delivery AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, asin, "timestamp"
+                                              ORDER BY landed_at DESC, file_name DESC,
+                                                       line_no DESC) AS rn
+                 FROM reasoned WHERE reason IS NULL) WHERE rn = 1)
+SELECT user_id, asin, "timestamp", parent_asin, rating, helpful_vote, verified_purchase, title,
+       text, 'delivery' AS source FROM delivery
+UNION ALL
+SELECT user_id, asin, "timestamp", parent_asin, rating, helpful_vote, verified_purchase, title,
+       text, 'dump' FROM clean c
+WHERE NOT EXISTS (SELECT 1 FROM delivery d WHERE d.user_id = c.user_id AND d.asin = c.asin
+                  AND d."timestamp" = c."timestamp")
+"""
+
+UPSERTED_PRODUCTS = f"""
+WITH {_CLEAN_PRODUCTS}, delivery AS ({INGESTED_PRODUCT_LINES})
+SELECT parent_asin, title, main_category, store, price, categories, details,
+       'delivery' AS source FROM delivery
+UNION ALL
+SELECT parent_asin, title, main_category, store, price, categories, details, 'dump'
+FROM clean_products WHERE parent_asin NOT IN (SELECT parent_asin FROM delivery)
+"""
+
+_SELECTION_CANDIDATES = "('price', 'helpful_vote', 'verified', 'n_words')"
+
+SELECTED_FEATURES = f"""
+WITH matrix AS ({CORRELATION_MATRIX}),
+ranked AS (
+  SELECT CASE feature_a WHEN 'is_fake' THEN 'fake' ELSE 'sentiment' END AS task,
+         CAST(row_number() OVER (PARTITION BY feature_a
+                                 ORDER BY abs(corr) DESC NULLS LAST, feature_b) AS INTEGER)
+           AS rank,
+         feature_b AS feature, corr
+  FROM matrix
+  WHERE feature_a IN ('is_fake', 'sentiment_label') AND feature_b IN {_SELECTION_CANDIDATES})
+SELECT * FROM ranked WHERE rank <= 3
+"""

@@ -57,6 +57,7 @@ CASES = [
     (landing.upsert_review_lines, review_sql.UPSERTED_REVIEWS, ()),
     (landing.upsert_product_lines, review_sql.UPSERTED_PRODUCTS, ("categories",)),
     (reporting.select_features, review_sql.SELECTED_FEATURES, ()),
+    (exploration.product_review_bursts, review_sql.PRODUCT_REVIEW_BURSTS, ()),
 ]
 
 

@@ -32,3 +32,18 @@ def test_bursts_count_reviews_per_utc_day(spark):
     out = explore.reviewer_bursts(df, min_reviews=5).collect()
     assert [(r.user_id, str(r.day), r.n_reviews, r.n_products) for r in out] == [
         ("U1", "2020-09-13", 5, 5)]
+
+
+def test_product_bursts_compare_with_trailing_four_weeks(spark):
+    day_ms = 86_400_000
+    rows = [("U%d" % i, "P1", DAY + (i % 28) * day_ms, 5.0, 0, "x") for i in range(28)]
+    rows += [("V%d" % i, "P1", DAY + 28 * day_ms + i, 5.0, 1, "x") for i in range(4)]  # spike
+    rows += [("W%d" % i, "P2", DAY + i, 4.0, 0, "x") for i in range(3)]   # no history
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = {(r.parent_asin, str(r.day)): (r.n_reviews, r.trailing_mean)
+           for r in explore.product_bursts(df).collect()}
+    # P1: one review a day for 28 days, then 4 in one day (trailing mean 1.0).
+    assert out[("P1", "2020-10-11")] == (4, 1.0)
+    # P2: three reviews on its first day, against an empty history.
+    assert out[("P2", "2020-09-13")] == (3, 0.0)
+    assert len(out) == 2

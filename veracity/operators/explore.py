@@ -295,3 +295,25 @@ def reviewer_bursts(labelled: DataFrame, min_reviews: int = 5) -> DataFrame:
                  F.avg("rating").alias("avg_rating"),
                  F.avg("is_fake").alias("fake_rate"))
             .filter(F.col("n_reviews") >= min_reviews))
+
+
+def product_bursts(labelled: DataFrame, window_days: int = 28, factor: float = 3.0,
+                   min_reviews: int = 3) -> DataFrame:
+    """Product-days whose review count jumps above the product's own recent level.
+
+    Reviews are first counted per product and UTC day; the trailing level is
+    the mean daily count over the ``window_days`` days before (days without
+    reviews count as 0). A day is a burst with at least ``min_reviews`` reviews
+    and at least ``factor`` times the trailing level. The window runs over
+    per-day rows, so even the most reviewed product has at most one row per
+    day in its window partition.
+    """
+    daily = (labelled.groupBy("parent_asin", C.review_date().alias("day"))
+             .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("is_fake").alias("fake_rate")))
+    day_no = F.unix_date("day")
+    w = Window.partitionBy("parent_asin").orderBy(day_no).rangeBetween(-window_days, -1)
+    trailing = F.coalesce(F.sum("n_reviews").over(w), F.lit(0)) / float(window_days)
+    scored = daily.withColumn("trailing_mean", trailing.cast("double"))
+    return (scored.filter((F.col("n_reviews") >= min_reviews)
+                          & (F.col("n_reviews") >= factor * F.col("trailing_mean")))
+            .select("parent_asin", "day", "n_reviews", "trailing_mean", "fake_rate"))

@@ -108,3 +108,9 @@ def duplicate_text_reviews(spark: SparkSession, tables_dir: str, min_users: int
 def reviewer_burst_days(spark: SparkSession, tables_dir: str, min_reviews: int = 5) -> DataFrame:
     """Reviewers posting many reviews on one day: a burst typical of paid reviews."""
     return explore.reviewer_bursts(ReviewData(spark, tables_dir).labelled, min_reviews)
+
+
+def product_review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a product drew far more reviews than over its previous four
+    weeks: a burst typical of review campaigns."""
+    return explore.product_bursts(ReviewData(spark, tables_dir).labelled)

@@ -583,3 +583,18 @@ ranked AS (
   WHERE feature_a IN ('is_fake', 'sentiment_label') AND feature_b IN {_SELECTION_CANDIDATES})
 SELECT * FROM ranked WHERE rank <= 3
 """
+
+PRODUCT_REVIEW_BURSTS = f"""
+WITH {_CLEAN}, {_LABELLED},
+daily AS (
+  SELECT parent_asin, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day,
+         count(*) AS n_reviews, avg(is_fake) AS fake_rate
+  FROM labelled GROUP BY 1, 2),
+scored AS (
+  SELECT *, coalesce(sum(n_reviews) OVER (
+              PARTITION BY parent_asin ORDER BY CAST(day - DATE '1970-01-01' AS BIGINT)
+              RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING), 0) / 28.0 AS trailing_mean
+  FROM daily)
+SELECT parent_asin, day, n_reviews, trailing_mean, fake_rate FROM scored
+WHERE n_reviews >= 3 AND n_reviews >= 3.0 * trailing_mean
+"""

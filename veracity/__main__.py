@@ -27,8 +27,11 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            rest_have_defaults = all(p.default is not inspect.Parameter.empty
+                                     for p in params[2:])
+            if names[:2] == ["spark", "tables_dir"] and rest_have_defaults:
                 jobs[name] = fn
     return jobs
 

@@ -42,6 +42,7 @@ def land_clean_reviews(spark: SparkSession, tables_dir: str,
 
 def land_clean_products(spark: SparkSession, tables_dir: str,
                         output_dir: str | None = None) -> DataFrame:
+    """Clean products with leaf category and brand, landed as a table."""
     out = _out(spark, output_dir, "clean_products")
     products = ReviewData(spark, tables_dir).clean_products
     table = products.select("*", *cleaning.flattened_columns({"brand": "Brand"}))
@@ -87,6 +88,7 @@ def ingest_review_lines(spark: SparkSession, tables_dir: str,
 
 def ingest_product_lines(spark: SparkSession, tables_dir: str,
                          output_dir: str | None = None) -> DataFrame:
+    """Delivered product lines: bad lines quarantined, latest line per product kept."""
     out = _out(spark, output_dir, "product_delivery")
     reasoned = _parsed_product_lines(ReviewData(spark, tables_dir).product_lines).persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -136,6 +138,7 @@ def upsert_review_lines(spark: SparkSession, tables_dir: str,
 
 def upsert_product_lines(spark: SparkSession, tables_dir: str,
                          output_dir: str | None = None) -> DataFrame:
+    """The clean product table merged with the delivery's products."""
     out = _out(spark, output_dir, "product_table")
     data = ReviewData(spark, tables_dir)
     root = f"{out}/products"

@@ -109,10 +109,12 @@ def fit_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows of both tasks scored by a depth-5 decision tree; model saved."""
     return _fit_job(spark, tables_dir, "decision_tree")
 
 
 def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows of both tasks scored by a 20-tree random forest; model saved."""
     return _fit_job(spark, tables_dir, "random_forest")
 
 
@@ -151,11 +153,13 @@ def _all_scored(spark, tables_dir) -> tuple[list[TaskRun], DataFrame]:
 
 
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True and false positives and negatives of each task's three models."""
     _, scored = _all_scored(spark, tables_dir)
     return metrics.confusion_counts(scored, ["task", "model"])
 
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test accuracy of each task's three models, with the majority-class accuracy."""
     runs, scored = _all_scored(spark, tables_dir)
     counts = metrics.confusion_counts(scored, ["task", "model"])
     majority = spark.createDataFrame([(r.task, r.majority_class) for r in runs],
@@ -168,6 +172,7 @@ def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def f1_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive-class, negative-class and support-weighted F1 of each model."""
     _, scored = _all_scored(spark, tables_dir)
     counts = metrics.confusion_counts(scored, ["task", "model"])
     return counts.select("task", "model", metrics.f1_col().alias("f1"),
@@ -176,11 +181,13 @@ def f1_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of each model."""
     _, scored = _all_scored(spark, tables_dir)
     return metrics.curve_areas(scored, ["task", "model"]).select("task", "model", "roc_auc")
 
 
 def pr_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact area under the precision-recall curve of each model."""
     _, scored = _all_scored(spark, tables_dir)
     return metrics.curve_areas(scored, ["task", "model"]).select("task", "model", "pr_auc")
 

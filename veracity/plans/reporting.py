@@ -21,10 +21,12 @@ def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of review features and labels."""
     return correlation.correlation_matrix(_feature_table(spark, tables_dir))
 
 
 def select_features(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Top candidate inputs of each task by absolute correlation with its label."""
     matrix = correlation.correlation_matrix(_feature_table(spark, tables_dir)).checkpoint()
     parts = [correlation.select_features(matrix, task, label, SELECTION_CANDIDATES, k)
              for task, label in TASK_LABEL_FEATURE.items()]
@@ -41,18 +43,21 @@ def correlation_analysis(spark: SparkSession, tables_dir: str,
 
 
 def write_correlation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The correlation grid report, read back line by line."""
     out = scratch_path(spark, "correlation")
     correlation_analysis(spark, tables_dir, out)
     return reports.read_lines(spark, f"{out}/report")
 
 
 def write_fake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fake-review results report, read back line by line."""
     out = scratch_path(spark, "fake-task")
     modelling.fake_review_detection(spark, tables_dir, out)
     return reports.read_lines(spark, f"{out}/report")
 
 
 def write_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sentiment results report, read back line by line."""
     out = scratch_path(spark, "sentiment-task")
     modelling.sentiment_classification(spark, tables_dir, out)
     return reports.read_lines(spark, f"{out}/report")

@@ -19,16 +19,19 @@ def _words(data: ReviewData, extra: list[str] | None = None) -> DataFrame:
 
 
 def tokenize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each clean review's normalised text."""
     data = ReviewData(spark, tables_dir)
     return text.tokenize(data.with_clean_text(data.clean).select(*KEY, "clean_text")) \
         .select(*KEY, "tokens")
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each clean review's words without the listed stop words."""
     return _words(ReviewData(spark, tables_dir)).select(*KEY, "words")
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each remaining word in each clean review."""
     return text.term_frequencies(_words(ReviewData(spark, tables_dir)), KEY)
 
 
@@ -47,6 +50,7 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_terms_by_class(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
+    """Words whose presence most separates fake from authentic reviews."""
     words = _words(ReviewData(spark, tables_dir), ["is_fake"])
     return text.term_lift(words, "is_fake", "words", k)
 

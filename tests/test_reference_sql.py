@@ -58,6 +58,8 @@ CASES = [
     (landing.upsert_product_lines, review_sql.UPSERTED_PRODUCTS, ("categories",)),
     (reporting.select_features, review_sql.SELECTED_FEATURES, ()),
     (exploration.product_review_bursts, review_sql.PRODUCT_REVIEW_BURSTS, ()),
+    (text_features.remove_stop_words, review_sql.REMOVED_STOP_WORDS, ()),
+    (preparation.structured_features, review_sql.STRUCTURED_FEATURES, ()),
 ]
 
 

@@ -598,3 +598,58 @@ scored AS (
 SELECT parent_asin, day, n_reviews, trailing_mean, fake_rate FROM scored
 WHERE n_reviews >= 3 AND n_reviews >= 3.0 * trailing_mean
 """
+
+REMOVED_STOP_WORDS = f"""
+WITH {_CLEAN}, stop AS (SELECT list(word) AS words FROM stop_words WHERE word IS NOT NULL),
+tokens AS (SELECT user_id, asin, "timestamp",
+                  CASE WHEN {_CLEAN_TEXT} = '' THEN []::VARCHAR[]
+                       ELSE string_split({_CLEAN_TEXT}, ' ') END AS tokens FROM clean)
+SELECT user_id, asin, "timestamp",
+       [t FOR t IN tokens IF NOT list_contains(stop.words, t)] AS words
+FROM tokens, stop
+"""
+
+STRUCTURED_FEATURES = f"""
+WITH {_CLEAN}, {_CLEAN_PRODUCTS}, {_ENRICHED},
+split AS (SELECT *, {_SPLIT} AS is_train FROM enriched)
+SELECT user_id, asin, "timestamp",
+       [coalesce(price, (SELECT avg(price) FROM split WHERE is_train)),
+        CAST(coalesce(helpful_vote, 0) AS DOUBLE),
+        CASE WHEN verified_purchase THEN 1.0 ELSE 0.0 END]::DOUBLE[] AS features,
+       is_fake, sentiment_label
+FROM split
+"""
+
+_DELIVERY_CLEAN = f"""
+delivery AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, asin, "timestamp"
+                                              ORDER BY landed_at DESC, file_name DESC,
+                                                       line_no DESC) AS rn
+                 FROM reasoned WHERE reason IS NULL) WHERE rn = 1)
+"""
+
+STREAM_DAILY_REVIEW_COUNTS = f"""
+WITH {_PARSED_REVIEW_LINES}, {_LINE_REASONS}, {_DELIVERY_CLEAN}
+SELECT CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, count(*) AS n_reviews,
+       avg(rating) AS avg_rating
+FROM delivery GROUP BY 1
+"""
+
+STREAM_CATEGORY_FAKE_RATE = f"""
+WITH {_PARSED_REVIEW_LINES}, {_LINE_REASONS}, {_DELIVERY_CLEAN}, {_CLEAN_PRODUCTS},
+labelled AS (SELECT d.*, p.main_category, {_LABELS}
+             FROM delivery d LEFT JOIN clean_products p USING (parent_asin))
+SELECT coalesce(main_category, 'UNKNOWN') AS category, count(*) AS n_reviews,
+       CAST(count(*) FILTER (WHERE is_fake = 1) AS BIGINT) AS n_fake, avg(is_fake) AS fake_rate
+FROM labelled GROUP BY 1
+"""
+
+STREAM_LATE_ARRIVALS = f"""
+WITH {_PARSED_REVIEW_LINES}, {_LINE_REASONS},
+accepted AS (SELECT *, epoch_ms(landed_at) - "timestamp" AS delay_ms
+             FROM reasoned WHERE reason IS NULL)
+SELECT CAST(landed_at AS DATE) AS landed_day, count(*) AS n_lines,
+       count(*) FILTER (WHERE delay_ms > 604800000) AS n_late,
+       CAST(max(floor(delay_ms / 86400000.0)) AS BIGINT) AS max_delay_days
+FROM accepted GROUP BY 1
+"""

@@ -60,6 +60,7 @@ CASES = [
     (exploration.product_review_bursts, review_sql.PRODUCT_REVIEW_BURSTS, ()),
     (text_features.remove_stop_words, review_sql.REMOVED_STOP_WORDS, ()),
     (preparation.structured_features, review_sql.STRUCTURED_FEATURES, ()),
+    (exploration.product_rating_drift, review_sql.PRODUCT_RATING_DRIFT, ()),
 ]
 
 

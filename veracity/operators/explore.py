@@ -317,3 +317,20 @@ def product_bursts(labelled: DataFrame, window_days: int = 28, factor: float = 3
     return (scored.filter((F.col("n_reviews") >= min_reviews)
                           & (F.col("n_reviews") >= factor * F.col("trailing_mean")))
             .select("parent_asin", "day", "n_reviews", "trailing_mean", "fake_rate"))
+
+
+def rating_drift(labelled: DataFrame) -> DataFrame:
+    """Per product and review year: reviews, mean rating, fake rate, and the change
+    of mean rating since the product's previous year with reviews.
+
+    The window runs over the per-year aggregates, at most one row per year per
+    product, so the most reviewed product costs no more than any other.
+    """
+    yearly = (labelled.groupBy("parent_asin", C.review_year().alias("review_year"))
+              .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("rating").alias("avg_rating"),
+                   F.avg("is_fake").alias("fake_rate")))
+    w = Window.partitionBy("parent_asin").orderBy("review_year")
+    previous = F.lag("avg_rating").over(w)
+    return yearly.select("parent_asin", "review_year", "n_reviews", "avg_rating", "fake_rate",
+                         previous.alias("previous_avg_rating"),
+                         (F.col("avg_rating") - previous).alias("rating_change"))

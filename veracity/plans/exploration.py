@@ -132,3 +132,9 @@ def product_review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a product drew far more reviews than over its previous four
     weeks: a burst typical of review campaigns."""
     return explore.product_bursts(ReviewData(spark, tables_dir).labelled)
+
+
+def product_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each product's mean rating moves from one review year to the next; a sudden
+    rise can follow a review campaign."""
+    return explore.rating_drift(ReviewData(spark, tables_dir).labelled)

@@ -653,3 +653,14 @@ SELECT CAST(landed_at AS DATE) AS landed_day, count(*) AS n_lines,
        CAST(max(floor(delay_ms / 86400000.0)) AS BIGINT) AS max_delay_days
 FROM accepted GROUP BY 1
 """
+
+PRODUCT_RATING_DRIFT = f"""
+WITH {_CLEAN}, {_LABELLED},
+yearly AS (
+  SELECT parent_asin, CAST(year(make_timestamp("timestamp" * 1000)) AS INTEGER) AS review_year,
+         count(*) AS n_reviews, avg(rating) AS avg_rating, avg(is_fake) AS fake_rate
+  FROM labelled GROUP BY 1, 2)
+SELECT *, lag(avg_rating) OVER w AS previous_avg_rating,
+       avg_rating - lag(avg_rating) OVER w AS rating_change
+FROM yearly WINDOW w AS (PARTITION BY parent_asin ORDER BY review_year)
+"""

@@ -164,3 +164,25 @@ def test_latest_line_wins_and_merge_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
     assert {r.user_id: (r.rating, r.source) for r in once.collect()} == {
         "U1": (5.0, "delivery"), "U2": (3.0, "delivery"), "U3": (2.0, "dump")}
+
+
+def test_raw_line_files_keep_file_and_line_numbers(spark):
+    import os
+    from veracity.session import scratch_path
+    folder = scratch_path(spark, "raw-lines").removeprefix("file:")
+    os.makedirs(folder)
+    # Made-up delivery files for the test: a blank line and a truncated line included.
+    with open(os.path.join(folder, "part-a.jsonl"), "w", encoding="utf-8") as f:
+        f.write('{"user_id":"U1"}\n\n{"user_i\n')
+    with open(os.path.join(folder, "part-b.jsonl"), "w", encoding="utf-8") as f:
+        f.write('{"user_id":"U2","rating":5}\n')
+    lines = json_lines.read_line_files(spark, folder)
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.value) for r in lines.collect())
+    assert got == [("part-a.jsonl", 1, '{"user_id":"U1"}'), ("part-a.jsonl", 2, ""),
+                   ("part-a.jsonl", 3, '{"user_i'), ("part-b.jsonl", 1,
+                                                     '{"user_id":"U2","rating":5}')]
+    parsed = {(os.path.basename(r.file_name), r.line_no): r
+              for r in json_lines.read_reviews(lines).collect()}
+    assert parsed[("part-a.jsonl", 1)].user_id == "U1"
+    assert parsed[("part-a.jsonl", 2)].corrupt_record == ""
+    assert parsed[("part-b.jsonl", 1)].rating == 5.0

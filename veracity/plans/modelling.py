@@ -44,14 +44,22 @@ def _labelled_examples(data: ReviewData, task: str) -> DataFrame:
 def run_task(spark: SparkSession, tables_dir: str, task: str, feature_set: str | None = None,
              model_names: list[str] | None = None,
              text_features: int = models.DEFAULT_TEXT_FEATURES,
-             data: ReviewData | None = None) -> TaskRun:
+             data: ReviewData | None = None, examples: DataFrame | None = None) -> TaskRun:
+    """Fits the task's models on its training examples and scores its test examples.
+
+    ``examples`` may pass the task's labelled examples already persisted by the
+    caller (several runs over the same examples); otherwise they are built and
+    persisted for this run only.
+    """
     shared_root(spark)
     data = data or ReviewData(spark, tables_dir)
     feature_set = feature_set or models.DEFAULT_FEATURE_SET[task]
     model_names = model_names or models.MODEL_NAMES
     spec = models.FeatureSpec(task, feature_set, text.stop_word_list(data.stop_words),
                               text_features)
-    ex = _labelled_examples(data, task).persist(StorageLevel.MEMORY_AND_DISK)
+    owned = examples is None
+    ex = (_labelled_examples(data, task).persist(StorageLevel.MEMORY_AND_DISK) if owned
+          else examples)
     try:
         train = ex.filter(F.col("is_train"))
         test = ex.filter(~F.col("is_train"))
@@ -70,7 +78,8 @@ def run_task(spark: SparkSession, tables_dir: str, task: str, feature_set: str |
             scored = scored.unionByName(p)
         scored = scored.checkpoint()
     finally:
-        ex.unpersist()
+        if owned:
+            ex.unpersist()
     return TaskRun(task, feature_set, fitted, scored, n1 / n, 1 if 2 * n1 >= n else 0)
 
 
@@ -212,9 +221,15 @@ def compare_feature_sets(spark: SparkSession, tables_dir: str,
     data = ReviewData(spark, tables_dir)
     parts = []
     for task in tasks or TASKS:
-        for fs in models.FEATURE_SETS:
-            run = run_task(spark, tables_dir, task, fs, [model_name], data=data)
-            parts.append(run.scored.withColumn("feature_set", F.lit(fs)))
+        # Built once per task and shared by the four refits.
+        ex = _labelled_examples(data, task).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for fs in models.FEATURE_SETS:
+                run = run_task(spark, tables_dir, task, fs, [model_name], data=data,
+                               examples=ex)
+                parts.append(run.scored.withColumn("feature_set", F.lit(fs)))
+        finally:
+            ex.unpersist()
     scored = _union(parts)
     by = ["task", "model", "feature_set"]
     return metrics.all_metrics(scored, by).select(*by, "n", "accuracy", "f1", "roc_auc", "pr_auc")

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from veracity.llm.edit_fingerprints import edited_fingerprints
 from veracity.llm.near_duplicates import near_duplicates
 from veracity.llm.packing import pack_sequences, token_pieces
+from veracity.llm.page_text import page_text
+from veracity.llm.piece_tokens import piece_tokens
 from veracity.llm.quality_classifier import fit_quality_classifier, score_quality
 from veracity.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from veracity.llm.repeated_passages import remove_repeats
 from veracity.llm.secrets import find_secrets, fit_string_models, labelled_strings
+from veracity.llm.web_archive import capture_history, captures, write_archives
+from veracity.session import scratch_path
 from veracity.sources.tables import read_table
 
 
@@ -59,6 +63,18 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The capture history of all pages, read back from WARC archives written to the shared folder.
+
+    The table has no capture times; all pages get the same one.
+    """
+    folder = scratch_path(spark, "archives")
+    write_archives(read_table(spark, tables_dir, "pages"), folder, "2024-01-01T00:00:00Z")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return capture_history(captures(spark, folder), partitions).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by at least 85 % common three-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), size=3, percent=85)
@@ -78,6 +94,17 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_sequences(token_pieces(read_table(spark, tables_dir, "documents"), tokenizer))
 
 
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as ids of SentencePiece pieces, and whether decoding restores it."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_tokens(read_table(spark, tables_dir, "documents"), model)
+
+
+def visible_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text that a reader of each page sees."""
+    return page_text(read_table(spark, tables_dir, "pages"))
+
+
 def edit_fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document and an edited copy, and their likeness."""
     docs = read_table(spark, tables_dir, "documents")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veracity.llm.arrow_text import text_slices
+from veracity.session import shared_root
 
 GRAM = 64
 RUN_SCHEMA = "doc_id long, start int, n int, gram long, run long"
@@ -71,7 +72,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int
 def text_runs(docs: DataFrame, window: int) -> DataFrame:
     """Every run of windows of every text, with hashes of its q-gram and of all its bytes."""
     def read(batches):
-        for rows, data, offsets in text_slices(batches, "text", 1 << 21):
+        for rows, data, offsets in text_slices(batches, "text", 1 << 20):
             text, start, n, gram = window_runs(data, offsets, window, GRAM)
             view = memoryview(data)
             run = [xxhash.xxh3_64_intdigest(view[a:a + k + window - 1]) - (1 << 63)
@@ -125,14 +126,14 @@ def repeated_sides(sides: DataFrame, window: int) -> DataFrame:
             ["doc_id", "start", "end"])
 
     def sort(batches):
-        """Takes whole q-grams together, a few megabytes at a time."""
+        """Takes whole q-grams together, about a megabyte at a time."""
         held, size = [], 0
         for batch in batches:
             gram = batch.column(3).to_numpy()
             cuts = [0, *(np.flatnonzero(gram[1:] != gram[:-1]) + 1).tolist(), len(gram)]
             for a, b in zip(cuts, cuts[1:]):
                 part = batch.slice(a, b - a)
-                if size > 1 << 22 and held[-1].column(3)[0] != part.column(3)[0]:
+                if size > 1 << 20 and held[-1].column(3)[0] != part.column(3)[0]:
                     yield settle(held)
                     held, size = [], 0
                 held.append(part)
@@ -169,21 +170,24 @@ def repeated_spans(docs: DataFrame, window: int, crowd: int = 2000) -> DataFrame
     ``docs`` has doc_id and text. ``crowd`` is the number of different surroundings from which on
     a q-gram is counted instead of sorted; results don't depend on it.
     """
+    shared_root(docs.sparkSession)
     runs = text_runs(docs, window)
-    kinds = runs.groupBy("gram", "run").agg(F.count("*").alias("times"), *(
+    grams = (runs.groupBy("gram").agg(F.count("*").alias("times"), F.min("run").alias("least"),
+                                      F.max("run").alias("most"))
+             .where("times > 1").select("gram", (F.col("least") < F.col("most")).alias("mixed")))
+    known = runs.join(grams, "gram").checkpoint()
+    kinds = known.where("mixed").groupBy("gram", "run").agg(F.count("*").alias("times"), *(
         F.first(c).alias(c) for c in ("doc_id", "start", "n")))
-    mixed = (kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("times").alias("least"))
-             .where("kinds > 1 and least = 1").select("gram", (F.col("kinds") > crowd).alias("crowded")))
-    wanted = (kinds.join(mixed, "gram").groupBy("doc_id").agg(F.collect_list(F.struct(
+    crowds = kinds.groupBy("gram").agg((F.count("*") > crowd).alias("crowded"))
+    wanted = (kinds.join(crowds, "gram").groupBy("doc_id").agg(F.collect_list(F.struct(
         "start", "n", "gram", (F.col("times") == 1).alias("single"), "crowded")).alias("runs")))
 
     def slice_text(batches):
-        for batch in batches:
-            out = []
-            for doc_id, text, found in zip(*(c.to_pylist() for c in batch.columns)):
-                text = text.encode() if found else b""
+        for rows, data, offsets in text_slices(batches, "text", 1 << 20):
+            whole, out = data.tobytes(), []
+            for doc_id, found, at in zip(rows.column(0).to_pylist(), rows.column(2).to_pylist(), offsets.tolist()):
                 out += [(doc_id, r["start"], r["n"], r["gram"], r["single"], r["crowded"],
-                         text[r["start"]:r["start"] + r["n"] + window - 1]) for r in found or ()]
+                         whole[at + r["start"]:at + r["start"] + r["n"] + window - 1]) for r in found or ()]
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (
@@ -192,7 +196,9 @@ def repeated_spans(docs: DataFrame, window: int, crowd: int = 2000) -> DataFrame
 
     sides = docs.join(wanted, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
         slice_text, SIDE_SCHEMA)
-    whole = (runs.join(kinds.where("times > 1").select("gram", "run"), ["gram", "run"])
+    copied = kinds.where("times > 1").select("gram", "run")
+    whole = (known.where("not mixed").drop("mixed").unionByName(
+        known.where("mixed").drop("mixed").join(copied, ["gram", "run"]))
              .select("doc_id", "start", (F.col("start") + F.col("n") + (window - 1)).alias("end")))
     return (whole.union(repeated_sides(sides, window)).union(crowded_sides(sides, window))
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))

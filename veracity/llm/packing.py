@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from veracity.llm.arrow_text import text_slices, words
 from veracity.session import shared_root
 
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -37,17 +39,35 @@ class WordTokens(dict):
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.parts: dict[str, bytes] = {}
         self.max_bytes, self.used = max_bytes, 0
 
     def learn(self, texts: list[list[bytes]]) -> None:
         if self.used > self.max_bytes:
             self.clear()
+            self.parts.clear()
             self.used = 0
-        new = list(set().union(*texts) - self.keys())
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        new = {w: self._split(w.decode()) for w in set().union(*texts) - self.keys()}
+        parts = list({part for split in new.values() for part in split} - self.parts.keys())
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, found))
+        self.update((w, b"".join([self.parts[p] for p in split])) for w, split in new.items())
         self.used += sum(map(len, new))
 
+    @staticmethod
+    def _split(word: str) -> tuple[str, ...]:
+        """Letters and the marks behind them, which the tokenizer never joins; it ignores case."""
+        letters = word.rstrip(MARKS)
+        if not letters.isalpha():
+            return (word,)
+        return letters.lower() if letters.isascii() else letters, word[len(letters):]
+
+
+@lru_cache(1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """The table of a tokenizer, shared by the tasks of one Python worker."""
+    return WordTokens(tokenizer_json)
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -62,7 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     step = 4 * capacity
 
     def cut(batches):
-        tokens = WordTokens(tokenizer.value)
+        tokens = word_tokens(tokenizer.value)
         for rows, data, offsets in text_slices(batches, "text"):
             texts = list(words(data, offsets))
             tokens.learn(texts)

@@ -2,14 +2,15 @@
 
 The transducer is the composition of three: one marks spaces and puts one before the text, one reads
 characters and writes pieces or, for characters without a piece, their bytes, and one allows only
-neighbours that byte-pair merging would leave side by side. Its state is the place in the text and
-the last piece. Byte arcs cost more than any path of pieces, so they stand only where no piece does.
+neighbours that byte-pair merging would leave side by side. Byte arcs weigh more than any path of
+pieces, so they stand only for characters without a piece.
 Pieces hold the space mark only at their start, so words are encoded one by one, and each once.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ from veracity.llm.arrow_text import text_slices
 
 MARK = "▁"
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-BYTE_COST = 1 << 20
 
 
 class PieceTransducer:
@@ -71,38 +71,39 @@ class PieceTransducer:
             else:
                 limit, right = min(limit, b + 1), halves[0]
 
-    def allowed(self, left: str, right: str) -> bool:
-        """neighbours(), remembered."""
-        pair = left, right
-        if pair not in self.pairs:
-            if len(self.pairs) > 500_000:
-                self.pairs.clear()
-            self.pairs[pair] = self.neighbours(left, right)
-        return self.pairs[pair]
-
     def path(self, word: str) -> list[int]:
-        """Ids on the cheapest path through one marked word."""
-        best: list[dict[str, tuple[int, str | None]]] = [{"": (0, None)}] + [{} for _ in word]
+        """Ids on the lightest path through one marked word."""
+        # Merging leaves one last piece for each beginning of a word, so a place has one state.
+        pairs, ids, beginnings = self.pairs, self.ids, self.beginnings
+        last: list[str | None] = [""] + [None] * len(word)
         for start in range(len(word)):
+            before = last[start]
+            if before is None:
+                continue
             for end in range(start + 1, len(word) + 1):
                 piece = word[start:end]
-                known = piece in self.ids
-                if not known and end > start + 1:
-                    if piece not in self.beginnings:
-                        break
-                    continue
-                cost = 1 if known else BYTE_COST
-                for last, (total, _) in best[start].items():
-                    if known and last in self.ids and not self.allowed(last, piece):
-                        continue
-                    if piece not in best[end] or total + cost < best[end][piece][0]:
-                        best[end][piece] = (total + cost, last)
+                if piece in ids:
+                    if last[end] is None:
+                        pair = before, piece
+                        fits = pairs.get(pair)
+                        if fits is None:
+                            fits = pairs[pair] = before not in ids or self.neighbours(before, piece)
+                        if fits:
+                            last[end] = piece
+                elif end == start + 1:
+                    last[end] = piece
+                    break
+                elif piece not in beginnings:
+                    break
+        if len(pairs) > 500_000:
+            pairs.clear()
         out: list[list[int]] = []
-        at, piece = len(word), min(best[-1], key=lambda p: best[-1][p][0])
+        at = len(word)
         while at:
-            out.append([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()])
-            at, piece = at - len(piece), best[at][piece][1]
-        return [i for ids in reversed(out) for i in ids]
+            piece = last[at]
+            out.append([ids[piece]] if piece in ids else [self.byte_ids[b] for b in piece.encode()])
+            at -= len(piece)
+        return [i for found in reversed(out) for i in found]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text. An empty text has none."""
@@ -112,7 +113,7 @@ class PieceTransducer:
         for word in WORDS.findall(MARK + text.replace(" ", MARK)):
             ids = self.words.get(word)
             if ids is None:
-                if len(self.words) > 300_000:
+                if len(self.words) > 600_000:
                     self.words.clear()
                 ids = self.words[word] = self.path(word)
             out += ids
@@ -124,8 +125,12 @@ class PieceTransducer:
         return b"".join(parts).decode(errors="replace").replace(MARK, " ")[1:]
 
 
+@lru_cache(1)
 def load_pieces(model: bytes) -> PieceTransducer:
-    """The transducer of a serialised SentencePiece byte-pair model with byte fallback."""
+    """The transducer of a serialised SentencePiece byte-pair model with byte fallback.
+
+    Tasks of one Python worker share it, and with it the words that it has learned.
+    """
     from sentencepiece import SentencePieceProcessor
 
     read = SentencePieceProcessor(model_proto=model)

@@ -54,12 +54,13 @@ def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Samples for the models: rows (string, is_random).
 
     Identifiers are the longer words of the ``max_docs`` documents whose ids hash lowest. Random
-    strings are digests of the same texts, written as keys are: hexadecimal, base64, capitals.
+    strings are digests of the same documents, written as keys are: hexadecimal, base64, capitals.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     sample = docs.select(F.xxhash64(id_col).alias("h"), text.alias("t")).orderBy("h", "t").limit(max_docs)
-    digest = F.unhex(F.sha2("t", 256))
-    keys = F.array(F.sha2("t", 224), F.base64(digest), F.regexp_replace(F.upper(F.base64(digest)), "[+/=]", "7"))
+    named = F.concat_ws(" ", "h", "t")
+    digest = F.unhex(F.sha2(named, 256))
+    keys = F.array(F.sha2(named, 224), F.base64(digest), F.regexp_replace(F.upper(F.base64(digest)), "[+/=]", "7"))
     known = F.transform(keys, lambda s: F.struct(s.alias("string"), F.lit(True).alias("is_random")))
     words = F.transform(F.regexp_extract_all("t", F.lit(IDENTIFIER), F.lit(0)),
                         lambda s: F.struct(s.alias("string"), F.lit(False).alias("is_random")))

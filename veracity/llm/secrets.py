@@ -22,6 +22,8 @@ LONG_STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{6,}"
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = 64
+#: Weight of a character's overall share, in pairs.
+PRIOR = 16
 
 
 def _spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
@@ -71,21 +73,25 @@ def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def fit_string_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios, random to ordinary, of each pair of ASCII characters in a row.
 
-    ``samples`` has string and is_random. Pairs never seen count half in either model.
+    ``samples`` has string and is_random. The chance of a character after another leans on how
+    common it is in all, as far as the pair is rare.
     """
     at = F.explode(F.sequence(F.lit(1), F.length("string") - 1))
     counts = (samples.where(F.length("string") > 1).select("is_random", "string", at.alias("at"))
               .groupBy("is_random", _pair_code(F.col("string"), F.col("at")).alias("code")).count().collect())
     pairs: dict[bool, dict[int, int]] = {True: {}, False: {}}
     firsts: dict[bool, dict[int, int]] = {True: {}, False: {}}
+    seconds: dict[bool, dict[int, int]] = {True: {}, False: {}}
     for label, code, n in counts:
         if code < 128 * 128:
             pairs[label][code] = n
             firsts[label][code // 128] = firsts[label].get(code // 128, 0) + n
+            seconds[label][code % 128] = seconds[label].get(code % 128, 0) + n
+    totals = {label: sum(n.values()) for label, n in seconds.items()}
 
     def log_chance(label: bool, code: int) -> float:
-        return math.log((pairs[label].get(code, 0) + 0.5)
-                        / (firsts[label].get(code // 128, 0) + 0.5 * ALPHABET))
+        common = (seconds[label].get(code % 128, 0) + 0.5) / (totals[label] + 0.5 * ALPHABET)
+        return math.log((pairs[label].get(code, 0) + PRIOR * common) / (firsts[label].get(code // 128, 0) + PRIOR))
 
     return [round(log_chance(True, c) - log_chance(False, c), 4) for c in range(128 * 128)]
 

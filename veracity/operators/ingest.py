@@ -82,6 +82,9 @@ def merge_by_key(old: DataFrame, delivery: DataFrame, key: list[str],
     gives the same rows.
     """
     new = delivery.select(*columns, F.lit("delivery").alias("source"))
-    kept = (old.join(delivery.select(*key), key, "left_anti")
+    # Null-safe, so that a delivered row without a timestamp replaces its earlier copy.
+    keys = delivery.select(*(F.col(c).alias(f"__{c}") for c in key)).distinct()
+    same = [old[c].eqNullSafe(keys[f"__{c}"]) for c in key]
+    kept = (old.join(keys, same, "left_anti")
             .select(*columns, F.lit("dump").alias("source")))
     return kept.unionByName(new)

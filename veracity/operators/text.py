@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veracity.functions import columns as C
+from veracity.session import shared_root
 
 MAX_STOP_WORDS = 100_000
 
@@ -67,7 +68,9 @@ def document_frequencies(tf: DataFrame) -> DataFrame:
 
 def tfidf_weights(tf: DataFrame, n_documents: int) -> DataFrame:
     """``weight = tf * ln((N + 1) / (df + 1))`` with N the corpus size."""
-    dfs = document_frequencies(tf)
+    # Written first, so that the join can split a term that nearly every review has.
+    shared_root(tf.sparkSession)
+    dfs = document_frequencies(tf).checkpoint()
     return (tf.join(dfs, "term")
             .withColumn("weight", F.col("tf") * F.log((F.lit(n_documents) + 1)
                                                       / (F.col("df") + 1))))

@@ -55,11 +55,16 @@ def run_task(spark: SparkSession, tables_dir: str, task: str, feature_set: str |
     data = data or ReviewData(spark, tables_dir)
     feature_set = feature_set or models.DEFAULT_FEATURE_SET[task]
     model_names = model_names or models.MODEL_NAMES
-    spec = models.FeatureSpec(task, feature_set, text.stop_word_list(data.stop_words),
-                              text_features)
+    spec = models.FeatureSpec(task, feature_set, [], text_features)
+    if spec.uses_text():
+        spec.stop_words = text.stop_word_list(data.stop_words)
     owned = examples is None
-    ex = (_labelled_examples(data, task).persist(StorageLevel.MEMORY_AND_DISK) if owned
-          else examples)
+    ex = examples
+    if owned:
+        ex = _labelled_examples(data, task)
+        if not spec.uses_text():  # leaves the review bodies unread
+            ex = ex.withColumn("clean_text", F.lit(""))
+        ex = ex.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = ex.filter(F.col("is_train"))
         test = ex.filter(~F.col("is_train"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from veracity.functions import columns as C
 from veracity.operators import cleaning, joins
 from veracity.plans.review_data import ReviewData
-from veracity.sources import json_lines
+from veracity.session import scratch_path
+from veracity.sources import json_lines, reports
 
 KEY = cleaning.REVIEW_KEY
 
@@ -26,9 +27,16 @@ def read_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return json_lines.read_products(ReviewData(spark, tables_dir).product_lines)
 
 
-def validate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every dumped review with the first reason it is unusable (null when valid)."""
-    return ReviewData(spark, tables_dir).validated
+def validate_reviews(spark: SparkSession, tables_dir: str,
+                     output_dir: str | None = None) -> DataFrame:
+    """Every dumped review with the first reason it is unusable (null when valid).
+
+    Rejected rows are also written to ``quarantine`` in the output folder.
+    """
+    validated = ReviewData(spark, tables_dir).validated
+    out = output_dir or scratch_path(spark, "validated_reviews")
+    reports.write_table(cleaning.rejected_reviews(validated), f"{out}/quarantine")
+    return validated
 
 
 def dedupe_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

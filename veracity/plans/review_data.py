@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veracity.functions import columns as C
 from veracity.operators import cleaning, joins
+from veracity.session import shared_root
 from veracity.sources import tables
 
 
@@ -58,6 +59,13 @@ class ReviewData:
     def clean_products(self) -> DataFrame:
         return cleaning.dedupe_products(self.products)
 
+    @cached_property
+    def written_products(self) -> DataFrame:
+        """Clean products, written once. A join can only split a very popular product over
+        several tasks if nothing but the shuffle stands between it and the table."""
+        shared_root(self.spark)
+        return self.clean_products.checkpoint()
+
     @cached_property
     def labelled(self) -> DataFrame:
         """Clean reviews with is_fake and sentiment_label from unfilled values."""
@@ -65,7 +73,7 @@ class ReviewData:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return joins.enrich_reviews(self.clean, self.clean_products)
+        return joins.enrich_reviews(self.clean, self.written_products)
 
     @cached_property
     def enriched_labelled(self) -> DataFrame:

@@ -87,7 +87,10 @@ def _value(v: Column, raw: Column, field: T.StructField) -> Column:
         return F.get_json_object(raw, "$['" + field.name + "']")
     if mode == "scalar_text":
         # Strings as written; numbers in their shortest decimal form (12.50 -> '12.5').
-        return _get(v, field.name, "string")
+        number = _get(v, field.name, "double").cast("decimal(38,12)").cast("string")
+        plain = F.regexp_replace(number, r"\.?0+$", "")
+        return (F.when(_kind(v, field.name).isin("DOUBLE", "FLOAT"), plain)
+                .otherwise(_get(v, field.name, "string")))
     return _get(v, field.name, field.dataType.simpleString())
 
 
@@ -100,8 +103,12 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType, value_col: str = "v
     """
     raw = F.col(value_col)
     v = F.col("__v")
-    parsed = lines.withColumn("__v", F.try_parse_json(raw))
-    checks = [F.schema_of_variant(v).startswith("OBJECT")]
+    # In brackets, since the parser ignores what follows the first value of a text.
+    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    parsed = (lines.withColumn("__list", listed)
+              .withColumn("__v", F.try_variant_get("__list", "$[0]", "variant")))
+    checks = [F.schema_of_variant(v).startswith("OBJECT"),
+              F.try_variant_get("__list", "$[1]", "variant").isNull()]
     for field in schema.fields:
         checks.append(_kind_ok(_kind(v, field.name), field))
     valid = checks[0]

@@ -16,7 +16,9 @@ from pyspark.sql.utils import AnalysisException
 def current_version(spark: SparkSession, root: str) -> int | None:
     try:
         row = spark.read.parquet(root).agg(F.max("version").alias("v")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row["v"] is None else int(row["v"])
 

@@ -99,7 +99,8 @@ class ReviewLineStore:
             reasoned.unpersist()
         if months:
             touched = (spark.read.parquet(self.accepted)
-                       .filter(F.col("review_month").isin(months)))
+                       .filter(F.col("review_month").isin([m for m in months if m is not None])
+                               | (F.col("review_month").isNull() & F.lit(None in months))))
             latest = ingest.latest_per_key(touched, KEY)
             daily = (latest.groupBy("review_month", C.review_date().alias("day"))
                      .agg(F.count(F.lit(1)).alias("n_reviews"),

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 
-def text_slices(batches, column: str, max_bytes: int = 1 << 22
+def text_slices(batches, column: str, max_bytes: int = 1 << 20
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Yields (rows, bytes, offsets): row i of ``rows`` has bytes[offsets[i]:offsets[i + 1]].
 

@@ -32,7 +32,7 @@ class WordTokens(dict):
     a row. The table is emptied when it grows beyond ``max_bytes`` of words.
     """
 
-    def __init__(self, tokenizer_json: str, max_bytes: int = 8 << 20):
+    def __init__(self, tokenizer_json: str, max_bytes: int = 3 << 20):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer

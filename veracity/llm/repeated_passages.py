@@ -168,16 +168,18 @@ def repeated_spans(docs: DataFrame, window: int, crowd: int = 2000) -> DataFrame
     """Rows (doc_id, spans) for texts with repeated passages: byte ranges, which may overlap.
 
     ``docs`` has doc_id and text. ``crowd`` is the number of different surroundings from which on
-    a q-gram is counted instead of sorted; results don't depend on it.
+    a q-gram is counted instead of sorted; results don't depend on it. Counts are written before
+    they are joined, so that Spark can split the runs of a q-gram that very many texts share.
     """
     shared_root(docs.sparkSession)
     runs = text_runs(docs, window)
     grams = (runs.groupBy("gram").agg(F.count("*").alias("times"), F.min("run").alias("least"),
                                       F.max("run").alias("most"))
-             .where("times > 1").select("gram", (F.col("least") < F.col("most")).alias("mixed")))
+             .where("times > 1").select("gram", (F.col("least") < F.col("most")).alias("mixed"))
+             .checkpoint())
     known = runs.join(grams, "gram").checkpoint()
     kinds = known.where("mixed").groupBy("gram", "run").agg(F.count("*").alias("times"), *(
-        F.first(c).alias(c) for c in ("doc_id", "start", "n")))
+        F.first(c).alias(c) for c in ("doc_id", "start", "n"))).checkpoint()
     crowds = kinds.groupBy("gram").agg((F.count("*") > crowd).alias("crowded"))
     wanted = (kinds.join(crowds, "gram").groupBy("doc_id").agg(F.collect_list(F.struct(
         "start", "n", "gram", (F.col("times") == 1).alias("single"), "crowded")).alias("runs")))
@@ -198,7 +200,7 @@ def repeated_spans(docs: DataFrame, window: int, crowd: int = 2000) -> DataFrame
         slice_text, SIDE_SCHEMA)
     copied = kinds.where("times > 1").select("gram", "run")
     whole = (known.where("not mixed").drop("mixed").unionByName(
-        known.where("mixed").drop("mixed").join(copied, ["gram", "run"]))
+        known.where("mixed").drop("mixed").join(copied, ["gram", "run"], "left_semi"))
              .select("doc_id", "start", (F.col("start") + F.col("n") + (window - 1)).alias("end")))
     return (whole.union(repeated_sides(sides, window)).union(crowded_sides(sides, window))
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))

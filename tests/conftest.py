@@ -7,7 +7,8 @@ from veracity.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("veracity-tests", master="local[4]", shuffle_partitions=4)
+    session = build_session("veracity-tests", master="local[4]", shuffle_partitions=4,
+                            extra_conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -49,6 +49,29 @@ def test_tree_recovers_rule_label_and_roundtrip_is_exact(spark):
     assert all(0.0 <= s <= 1.0 for s in scores)
 
 
+def test_rare_telling_word_keeps_its_own_weight(spark):
+    """Reviews made up for the test: 5,000 ordinary words and one that only fake ones use."""
+    random.seed(5)
+    rows = []
+    for i in range(3000):
+        fake = int(i % 4 == 0)
+        words = [f"word{random.randrange(5000)}" for _ in range(12)] + ["sponsored"] * (i % 60 == 0)
+        rows.append((f"U{i}", 1, True, " ".join(words), 9.5, fake, True))
+    reviews = models.examples(spark.createDataFrame(
+        rows, "user_id string, helpful_vote bigint, verified_purchase boolean, clean_text string, "
+              "price double, is_fake int, is_train boolean"), "fake")
+    spec = models.FeatureSpec("fake", "combined", [], text_features=1 << 18)
+    fitted = models.fit_models(reviews, spec, ["logistic_regression", "decision_tree"], maxIter=10)
+    hashing, idf = fitted.feature_model.stages[4:6]
+    column = hashing.indexOf("sponsored")
+    assert idf.docFreq[column] == 50     # no other word shares the column
+    regression = fitted.classifiers["logistic_regression"].stages[-1]
+    assert regression.coefficients[3 + column] > 0
+    slicer = fitted.classifiers["decision_tree"].stages[0]
+    assert {0, 1, 2, 3 + column} <= set(slicer.getIndices())
+    assert len(slicer.getIndices()) < 1000
+
+
 def test_missing_training_price_is_an_error(spark):
     ex = _examples(spark).withColumn("price", F.lit(None).cast("double"))
     spec = models.FeatureSpec("fake", "structured", [])

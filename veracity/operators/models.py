@@ -7,7 +7,9 @@ classifier. It needs only cleaned, enriched reviews as input, so batch and
 streaming scoring load the same folder.
 
 Feature stages are fitted once on the training rows and the featurised rows
-are persisted, so the three classifiers share one pass of feature work.
+are persisted, so the three classifiers share one pass of feature work. Trees
+store every column of every row, so they get the structured columns and the
+words that tell the classes apart; logistic regression gets all words.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import (IDF, HashingTF, Imputer, RegexTokenizer, SQLTransformer,
-                                StopWordsRemover, VectorAssembler)
+                                StopWordsRemover, UnivariateFeatureSelector, VectorAssembler,
+                                VectorSlicer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +34,11 @@ DEFAULT_FEATURE_SET = {"fake": "combined", "sentiment": "structured"}
 # Columns each task's label is computed from; 'leak_free' drops them.
 LABEL_SOURCES = {"fake": ["votes_f", "verified_f"], "sentiment": []}
 SEED = 42
-# Width of the hashed term-count vector. Trees bin every feature of every row,
-# so the width is kept moderate; it is a parameter of every fit.
-DEFAULT_TEXT_FEATURES = 1 << 10
+# Width of the hashed term-count vector. With a vocabulary of this order words share columns, so
+# pass more for one; each step of logistic regression sends a number per column to every task.
+DEFAULT_TEXT_FEATURES = 1 << 14
+# Trees get a word if its weights would differ this rarely between the classes by chance.
+TREE_WORD_P_VALUE = 0.05
 
 # Null-safe numeric inputs made inside the saved model, so scoring needs no
 # separate preparation: missing votes count 0, a missing verified flag 0.0.
@@ -86,8 +91,19 @@ def feature_stages(spec: FeatureSpec) -> list:
     return stages
 
 
-def classifier(name: str, seed: int = SEED, **params):
-    common = dict(featuresCol="features", labelCol="label")
+def tree_columns(featurised: DataFrame, spec: FeatureSpec) -> list[int]:
+    """Positions in ``features`` that trees look at: every structured column, and the text
+    columns that pass an analysis of variance between the classes; column 0 if there are none."""
+    n_structured = len([c for c in spec.vector_inputs() if c != "tfidf"])
+    selector = UnivariateFeatureSelector(featuresCol="features", labelCol="label",
+                                         outputCol="tree_features", selectionMode="fpr")
+    selector.setFeatureType("continuous").setLabelType("categorical")
+    telling = selector.setSelectionThreshold(TREE_WORD_P_VALUE).fit(featurised).selectedFeatures
+    return sorted({*range(n_structured), *telling}) or [0]
+
+
+def classifier(name: str, seed: int = SEED, features_col: str = "features", **params):
+    common = dict(featuresCol=features_col, labelCol="label")
     if name == "logistic_regression":
         return LogisticRegression(maxIter=params.get("maxIter", 100),
                                   regParam=params.get("regParam", 0.0), **common)
@@ -118,7 +134,8 @@ def fit_feature_model(train: DataFrame, spec: FeatureSpec) -> PipelineModel:
 @dataclass
 class FittedModels:
     feature_model: PipelineModel
-    models: dict[str, PipelineModel]
+    models: dict[str, PipelineModel]        # from cleaned reviews to scores
+    classifiers: dict[str, PipelineModel]   # from the feature model's output to scores
 
 
 def fit_models(train: DataFrame, spec: FeatureSpec, names: list[str] | None = None,
@@ -129,13 +146,19 @@ def fit_models(train: DataFrame, spec: FeatureSpec, names: list[str] | None = No
     featurised = feature_model.transform(train).select("features", "label")
     featurised = featurised.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        models = {}
+        classifiers, slicer = {}, None
         for name in names:
-            clf_model = classifier(name, **params).fit(featurised)
-            models[name] = PipelineModel(stages=[*feature_model.stages, clf_model])
+            stages = [classifier(name, **params)]
+            if spec.uses_text() and name != "logistic_regression":
+                slicer = slicer or VectorSlicer(inputCol="features", outputCol="tree_features",
+                                                indices=tree_columns(featurised, spec))
+                stages = [slicer, classifier(name, features_col="tree_features", **params)]
+            classifiers[name] = Pipeline(stages=stages).fit(featurised)
     finally:
         featurised.unpersist()
-    return FittedModels(feature_model, models)
+    models = {name: PipelineModel(stages=[*feature_model.stages, *fitted.stages])
+              for name, fitted in classifiers.items()}
+    return FittedModels(feature_model, models, classifiers)
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:

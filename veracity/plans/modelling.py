@@ -75,13 +75,13 @@ def run_task(spark: SparkSession, tables_dir: str, task: str, feature_set: str |
             raise ValueError(f"task {task!r} has no training examples")
         fitted = models.fit_models(train, spec, model_names)
         keep = [*KEY, F.col("label").cast("int").alias("label")]
-        parts = [models.score(fitted.models[name], test, keep)
-                 .select(F.lit(task).alias("task"), F.lit(name).alias("model"), "*")
-                 for name in model_names]
-        scored = parts[0]
-        for p in parts[1:]:
-            scored = scored.unionByName(p)
-        scored = scored.checkpoint()
+        # The test rows' text is tokenised and hashed once for all classifiers.
+        featurised = (fitted.feature_model.transform(test).select(*KEY, "label", "features")
+                      .persist(StorageLevel.MEMORY_AND_DISK))
+        scored = _union([models.score(fitted.classifiers[name], featurised, keep)
+                         .select(F.lit(task).alias("task"), F.lit(name).alias("model"), "*")
+                         for name in model_names]).checkpoint()
+        featurised.unpersist()
     finally:
         if owned:
             ex.unpersist()

@@ -147,6 +147,6 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("__pos"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value"))
-    w =Window.partitionBy("file_name").orderBy("__block", "__pos")
+    w = Window.partitionBy("file_name").orderBy("__block", "__pos")
     return text.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"),
                        "landed_at", "value")

@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
+_table: list = [None, None]
+
+
+def worker_table(make: Callable, *args):
+    """What ``make(*args)`` returns, kept for the next tasks of this Python worker.
+
+    A worker keeps one such table. It outlives its tasks, so asking for another frees the last.
+    """
+    if _table[0] != (make, args):
+        _table[:] = None, None
+        _table[:] = (make, args), make(*args)
+    return _table[1]
+
 
 def text_slices(batches, column: str, max_bytes: int = 1 << 20
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Yields (rows, bytes, offsets): row i of ``rows`` has bytes[offsets[i]:offsets[i + 1]].
 
-    A slice holds at most ``max_bytes`` of text, or one row. A null text counts as empty.
+    A slice holds at most ``max_bytes`` of text, or one row. A null text counts as empty. Memory
+    of finished batches goes back to the system, since a Python worker outlives its task.
     """
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column)).fill_null("").cast(pa.large_binary())
@@ -28,6 +42,8 @@ def text_slices(batches, column: str, max_bytes: int = 1 << 20
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
             first = last
+        del batch, texts, offset_buffer, data_buffer, offsets, data
+        pa.default_memory_pool().release_unused()
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> Iterator[list[bytes]]:

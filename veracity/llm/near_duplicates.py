@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veracity.llm.arrow_text import text_slices, words
+from veracity.llm.arrow_text import text_slices, words, worker_table
 from veracity.llm.components import connected_components
 from veracity.session import shared_root
 
@@ -80,7 +80,7 @@ def shingle_sketches(docs: DataFrame, size: int, similarity: float) -> DataFrame
     bands = band_count(similarity)
 
     def sketch(batches):
-        hashes, minima = WordHashes(), HashMinima(bands * BAND_ROWS)
+        hashes, minima = worker_table(WordHashes), HashMinima(bands * BAND_ROWS)
         for rows, data, offsets in text_slices(batches, "text"):
             out = []
             for doc_id, text in zip(rows.column(0).to_pylist(), words(_lower(data), offsets)):
@@ -105,7 +105,7 @@ def _lower(data: np.ndarray) -> np.ndarray:
 def family_sets(docs: DataFrame, families: DataFrame, size: int, n_minima: int) -> DataFrame:
     """The shingles and hash minima of every document in a family, with the family's name."""
     def read(batches):
-        hashes, minima = WordHashes(), HashMinima(n_minima)
+        hashes, minima = worker_table(WordHashes), HashMinima(n_minima)
         for rows, data, offsets in text_slices(batches, "text"):
             sets = [shingle_set(t, size, hashes) for t in words(_lower(data), offsets)]
             yield pa.RecordBatch.from_arrays(

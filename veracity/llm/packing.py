@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import os
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from veracity.llm.arrow_text import text_slices, words
+from veracity.llm.arrow_text import text_slices, words, worker_table
 from veracity.session import shared_root
 
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -49,8 +48,10 @@ class WordTokens(dict):
             self.used = 0
         new = {w: self._split(w.decode()) for w in set().union(*texts) - self.keys()}
         parts = list({part for split in new.values() for part in split} - self.parts.keys())
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, found))
+        for at in range(0, len(parts), 4096):  # an encoding is far larger than its ids
+            some = parts[at:at + 4096]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, found))
         self.update((w, b"".join([self.parts[p] for p in split])) for w, split in new.items())
         self.used += sum(map(len, new))
 
@@ -63,12 +64,6 @@ class WordTokens(dict):
         return letters.lower() if letters.isascii() else letters, word[len(letters):]
 
 
-@lru_cache(1)
-def word_tokens(tokenizer_json: str) -> WordTokens:
-    """The table of a tokenizer, shared by the tasks of one Python worker."""
-    return WordTokens(tokenizer_json)
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece: doc_id, piece, start (ids before it), length and the CRC-32 of its ids.
@@ -82,7 +77,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     step = 4 * capacity
 
     def cut(batches):
-        tokens = word_tokens(tokenizer.value)
+        tokens = worker_table(WordTokens, tokenizer.value)
         for rows, data, offsets in text_slices(batches, "text"):
             texts = list(words(data, offsets))
             tokens.learn(texts)

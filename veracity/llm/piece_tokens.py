@@ -10,13 +10,12 @@ Pieces hold the space mark only at their start, so words are encoded one by one,
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veracity.llm.arrow_text import text_slices
+from veracity.llm.arrow_text import text_slices, worker_table
 
 MARK = "▁"
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -125,12 +124,8 @@ class PieceTransducer:
         return b"".join(parts).decode(errors="replace").replace(MARK, " ")[1:]
 
 
-@lru_cache(1)
 def load_pieces(model: bytes) -> PieceTransducer:
-    """The transducer of a serialised SentencePiece byte-pair model with byte fallback.
-
-    Tasks of one Python worker share it, and with it the words that it has learned.
-    """
+    """The transducer of a serialised SentencePiece byte-pair model with byte fallback."""
     from sentencepiece import SentencePieceProcessor
 
     read = SentencePieceProcessor(model_proto=model)
@@ -148,7 +143,7 @@ def piece_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches):
-        pieces = load_pieces(model.value)
+        pieces = worker_table(load_pieces, model.value)  # with the words learned so far
         for rows, data, offsets in text_slices(batches, "text", 1 << 20):
             whole = data.tobytes()
             texts = [whole[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from veracity.llm.arrow_text import text_slices, words
+from veracity.llm.arrow_text import text_slices, words, worker_table
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper",
               "n_lower", "n_digits", "n_marks", "n_lines", "n_distinct_words", "n_doubled_words")
@@ -76,7 +76,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text", score=None,
     schema = StructType([docs.schema[c] for c in others] + added.fields)
 
     def count(batches):
-        kinds = _byte_kinds()
+        kinds = worker_table(_byte_kinds)
         for rows, data, offsets in text_slices(batches, text_col):
             table = count_statistics(data, offsets, kinds)
             more = [pa.array(c) for c in score(table)] if score else []

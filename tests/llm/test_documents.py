@@ -166,6 +166,14 @@ def test_edited_texts_are_more_alike_than_others(docs, texts):
     assert np.mean([r.near_edited for r in rows.values()]) > np.mean([r.near_next for r in rows.values()]) + 0.2
 
 
+def test_fingerprints_count_repeats(spark):
+    passage = " ".join(f"word{i * i}" for i in range(400)) + "\n"
+    docs = spark.createDataFrame([(1, passage * 2), (2, passage * 100), (3, passage * 2)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in edited_fingerprints(docs, 1).collect()}
+    assert rows[1].near_next < 0.2 and rows[2].near_next < 0.2
+    assert rows[3].near_next == 1
+
+
 def test_empty_tables(no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert remove_repeats(no_docs).count() == 0

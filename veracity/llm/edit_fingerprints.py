@@ -31,22 +31,35 @@ def edit_fingerprint(text: Column, strings: str = STRINGS) -> Column:
             F.xxhash64(F.get(found, i), F.get(found, i + 1))).bitwiseOR(i.cast("long")))
         return F.when(F.size(found) > 0, F.sort_array(packed)).otherwise(F.array().cast("array<long>"))
 
+    def number_kmers(ordered):
+        """The k-mers hashed anew with their occurrence numbers; equal ones stand in order of place."""
+        firsts = F.filter(F.sequence(F.lit(0), F.greatest(F.size(ordered) - 1, F.lit(0))), lambda i: (
+            (i == 0) | (_kmer(F.get(ordered, i - 1)) != _kmer(F.get(ordered, i)))))
+
+        def number(firsts):
+            def copies(first, i):
+                run = F.slice(ordered, first + 1, F.coalesce(F.get(firsts, i + 1), F.size(ordered)) - first)
+                return F.transform(run, lambda x, n: _kmer(F.xxhash64(_kmer(x), n)).bitwiseOR(_place(x)))
+
+            return F.sort_array(F.flatten(F.transform(firsts, copies)))
+
+        return _bind(firsts, number)
+
     def hash_bins(ordered):
-        """One hash for each bin's two smallest k-mers; equal k-mers stand in order of place."""
+        """One hash for each bin's two smallest k-mers."""
         def hash_bin(first, i):
             second = F.get(ordered, i + 1)
             second = F.when(_bin(second) == _bin(first), second)
             swapped = _place(second) < _place(first)
             pair = F.xxhash64(F.when(swapped, _kmer(second)).otherwise(_kmer(first)),
-                              F.when(swapped, _kmer(first)).otherwise(_kmer(second)),
-                              F.coalesce(_kmer(second) == _kmer(first), F.lit(False)))
+                              F.when(swapped, _kmer(first)).otherwise(_kmer(second)))
             named = F.shiftleft(_bin(first), 64 - BIN_BITS).bitwiseOR(F.shiftrightunsigned(pair, BIN_BITS))
             opens = (i == 0) | (_bin(F.get(ordered, i - 1)) != _bin(first))
             return F.when(opens, F.shiftright(named, 32).cast("int"))
 
         return F.array_compact(F.transform(ordered, hash_bin))
 
-    return _bind(_bind(parts, order_kmers), hash_bins)
+    return _bind(_bind(_bind(parts, order_kmers), number_kmers), hash_bins)
 
 
 def _bin(kmer: Column) -> Column:

@@ -174,6 +174,15 @@ def test_fingerprints_count_repeats(spark):
     assert rows[3].near_next == 1
 
 
+def test_fingerprints_of_text_without_spaces(spark):
+    rng = random.Random(5)
+    text = "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(3000))
+    docs = spark.createDataFrame([(1, text), (2, "中" + text), (3, None), (4, "")], "doc_id long, text string")
+    rows = {r.doc_id: r for r in edited_fingerprints(docs, 1).collect()}
+    assert rows[1].near_next > 0.9
+    assert rows[3].fingerprint == rows[4].fingerprint == []
+
+
 def test_empty_tables(no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert remove_repeats(no_docs).count() == 0

@@ -1,82 +1,93 @@
 """Document fingerprints that follow edit distance, by order min-hashing.
 
-A text is cut into short strings that start at word beginnings. Runs of two of them are its k-mers;
-a k-mer that occurs again counts as a new one through its occurrence number. The k-mers are dealt
-into 64 bins by hash. Each bin keeps its two smallest in the order in which they stand in the text,
-as one hash of that pair. Texts agree on a bin if they have the same k-mers there in the same
-order, so moving text around costs likeness as changing it does. Everything is column expressions.
+The k-mers of a text are the runs of ten characters that start at each of its characters; one that
+occurs again counts as a new one through its occurrence number. The k-mers are dealt into 64 bins
+by hash. Each bin keeps its two smallest in the order in which they stand in the text, as one hash
+of that pair. Texts agree on a bin if they have the same k-mers there in the same order, so moving
+text around costs likeness as changing it does.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-STRINGS = r"[^\x20\x09-\x0D]{1,5}"
-BIN_BITS = 6
-POSITION_BITS = 28
-
-
-def edit_fingerprint(text: Column, strings: str = STRINGS) -> Column:
-    """An array with one integer for each bin that has k-mers, which its first bits name.
-
-    A text that is one string has it as its only k-mer; one without words has an empty array.
-    """
-    parts = F.regexp_extract_all(text, F.lit(strings), F.lit(0))
-
-    def order_kmers(found):
-        """Each k-mer's hash in the high bits, its place in the text in the low ones, sorted."""
-        places = F.sequence(F.lit(0), F.greatest(F.size(found) - 2, F.lit(0)))
-        packed = F.transform(places, lambda i: _kmer(
-            F.xxhash64(F.get(found, i), F.get(found, i + 1))).bitwiseOR(i.cast("long")))
-        return F.when(F.size(found) > 0, F.sort_array(packed)).otherwise(F.array().cast("array<long>"))
-
-    def number_kmers(ordered):
-        """The k-mers hashed anew with their occurrence numbers; equal ones stand in order of place."""
-        firsts = F.filter(F.sequence(F.lit(0), F.greatest(F.size(ordered) - 1, F.lit(0))), lambda i: (
-            (i == 0) | (_kmer(F.get(ordered, i - 1)) != _kmer(F.get(ordered, i)))))
-
-        def number(firsts):
-            def copies(first, i):
-                run = F.slice(ordered, first + 1, F.coalesce(F.get(firsts, i + 1), F.size(ordered)) - first)
-                return F.transform(run, lambda x, n: _kmer(F.xxhash64(_kmer(x), n)).bitwiseOR(_place(x)))
-
-            return F.sort_array(F.flatten(F.transform(firsts, copies)))
-
-        return _bind(firsts, number)
-
-    def hash_bins(ordered):
-        """One hash for each bin's two smallest k-mers."""
-        def hash_bin(first, i):
-            second = F.get(ordered, i + 1)
-            second = F.when(_bin(second) == _bin(first), second)
-            swapped = _place(second) < _place(first)
-            pair = F.xxhash64(F.when(swapped, _kmer(second)).otherwise(_kmer(first)),
-                              F.when(swapped, _kmer(first)).otherwise(_kmer(second)))
-            named = F.shiftleft(_bin(first), 64 - BIN_BITS).bitwiseOR(F.shiftrightunsigned(pair, BIN_BITS))
-            opens = (i == 0) | (_bin(F.get(ordered, i - 1)) != _bin(first))
-            return F.when(opens, F.shiftright(named, 32).cast("int"))
+from veracity.llm.arrow_text import text_slices
 
-        return F.array_compact(F.transform(ordered, hash_bin))
-
-    return _bind(_bind(_bind(parts, order_kmers), number_kmers), hash_bins)
-
-
-def _bin(kmer: Column) -> Column:
-    return F.shiftrightunsigned(kmer, 64 - BIN_BITS)
-
-
-def _kmer(packed: Column) -> Column:
-    return packed.bitwiseAND(F.lit(-1 << POSITION_BITS))
-
-
-def _place(packed: Column) -> Column:
-    return packed.bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
-
-
-def _bind(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+KMER = 10
+BIN_BITS = 6
+#: Fills up a text shorter than a k-mer; no character has this number.
+NO_CHARACTER = 0x110000
+_BASE = 0x9E3779B97F4A7C15
+_POWERS = {n: np.uint64(pow(_BASE, n, 1 << 64)) for n in range(1, KMER)}
+_MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
+_BIN_STARTS = np.arange(1 << BIN_BITS, dtype=np.uint64) << np.uint64(64 - BIN_BITS)
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(30)) * _MIX[0]
+    x = (x ^ x >> np.uint64(27)) * _MIX[1]
+    return x ^ x >> np.uint64(31)
+
+
+def kmer_hashes(characters: np.ndarray) -> np.ndarray:
+    """A hash of the k-mer at each place; a shorter text is one k-mer."""
+    if 0 < len(characters) < KMER:
+        characters = np.append(characters, [NO_CHARACTER] * (KMER - len(characters)))
+    runs, width = characters.astype(np.uint64), 1
+    while width < KMER:  # a run is the run before it and what it lacks, which may overlap
+        step = min(width, KMER - width)
+        runs = runs[:-step] * _POWERS[step] + runs[step:]
+        width += step
+    return _mix(runs)
+
+
+def _sorted_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.uint64]:
+    """Hashes in order, with their places in the low bits, and how many bits those take."""
+    bits = np.uint64(len(hashes).bit_length())
+    places = np.arange(len(hashes), dtype=np.uint64)
+    ordered = np.sort(hashes >> bits << bits | places)
+    return ordered, (ordered & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64), bits
+
+
+def fingerprint(characters: np.ndarray) -> np.ndarray:
+    """One integer for each bin that has k-mers, which its first bits name; none for an empty text."""
+    if not len(characters):
+        return np.zeros(0, np.int32)
+    hashes = kmer_hashes(characters)
+    ordered, places, bits = _sorted_places(hashes)
+    index = np.arange(len(ordered))
+    again = np.append(False, ordered[1:] >> bits == ordered[:-1] >> bits)
+    number = index - np.maximum.accumulate(np.where(again, 0, index))
+    numbered = _mix(hashes[places] + number.astype(np.uint64) * _MIX[1])
+
+    ordered, chosen, _ = _sorted_places(numbered)
+    first = np.searchsorted(ordered, _BIN_STARTS)
+    end = np.append(first[1:], len(ordered))
+    filled = first < end
+    first, end = first[filled], end[filled]
+    a, b = chosen[first], chosen[np.minimum(first + 1, end - 1)]  # the same one if the bin has no other
+    swapped = places[b] < places[a]
+    a, b = np.where(swapped, b, a), np.where(swapped, a, b)
+    pairs = _mix(_mix(numbered[a]) + numbered[b]) >> np.uint64(BIN_BITS)
+    return ((_BIN_STARTS[filled] | pairs) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _fingerprints(texts: pa.Array) -> pa.Array:
+    found = [np.zeros(0, np.int32)]
+    for _, data, offsets in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
+        whole = data.tobytes()
+        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            found.append(fingerprint(np.frombuffer(whole[start:end].decode().encode("utf-32-le"), np.uint32)))
+    return pa.ListArray.from_arrays(np.cumsum([len(x) for x in found], dtype=np.int32), np.concatenate(found))
+
+
+def edit_fingerprint(text: Column) -> Column:
+    """The text's fingerprint as an array; null texts count as empty."""
+    return F.arrow_udf(_fingerprints, ArrayType(IntegerType()))(text)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -122,10 +133,9 @@ def edited_fingerprints(docs: DataFrame, slots: int, id_col: str = "doc_id", tex
     quarter = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), F.length("text") - quarter),
                       F.substr(F.lead("text", 1, "").over(following), F.lit(1), quarter))
-    return (rows.withColumn("edited", edited)
-            .withColumn("fingerprint", edit_fingerprint(F.col("text")))
-            .withColumn("edited_fingerprint", F.when(F.col("_extra") == 0, edit_fingerprint(F.col("edited"))))
-            .withColumn("_next", F.lead("fingerprint").over(following)).where("_extra = 0")
+    return (rows.withColumn("fingerprint", edit_fingerprint(F.col("text")))
+            .select("*", edited.alias("edited"), F.lead("fingerprint").over(following).alias("_next"))
+            .where("_extra = 0").withColumn("edited_fingerprint", edit_fingerprint(F.col("edited")))
             .select("doc_id", F.length("text").cast("long").alias("n_chars"), "edited", "fingerprint",
                     "edited_fingerprint", likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                     likeness(F.col("fingerprint"), F.col("_next")).alias("near_next")))

@@ -4,6 +4,8 @@ import base64
 import hashlib
 import os
 
+import pytest
+
 from veracity.llm.page_text import page_text, render_page
 from veracity.llm.piece_tokens import load_pieces, piece_tokens
 from veracity.llm.web_archive import capture_history, captures, merge_runs, write_archives
@@ -44,6 +46,20 @@ def test_visible_text(spark):
     assert {r.page_id: r.text for r in page_text(pages).collect()} == {1: text, 2: "", 3: "-"}
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<head><title>t</title><meta charset=utf-8><p>a<p>b", "a\n\nb"),
+    ("<html><head>\n<style>x</style>\nplain <b>text</b>", "plain text"),
+    ("<head><noscript><img></noscript><title>t</title></head>a", "a"),
+    ("<p>pick <select><option>one<option>two</select> now", "pick\none\ntwo\nnow"),
+    ("a<textarea>x &amp; <b>y</b></textarea>b", "a\nx & <b>y</b>\nb"),
+    ("a<textarea>to the end", "a\nto the end"),
+    ("<svg><title>t</title><desc>d</desc><text>up</text><path d='M0'/><text>down</text></svg>", "up\ndown"),
+    ("so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math>", "so x=1"),
+])
+def test_all_that_readers_see(html, text):
+    assert render_page(html) == text
+
+
 def test_pieces_match_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 

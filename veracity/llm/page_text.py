@@ -8,6 +8,7 @@ carry their bullet or number, and table cells line up in columns.
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -17,14 +18,17 @@ from pyspark.sql import functions as F
 from veracity.llm.arrow_text import text_slices
 
 #: Elements whose content is never shown.
-UNSEEN = frozenset("head script style template noscript title svg math select datalist object iframe "
-                   "canvas audio video textarea".split())
+UNSEEN = frozenset("head script style template noscript title datalist object iframe canvas audio video".split())
+#: Descriptions inside drawings and formulas, which are not shown there.
+UNSEEN_IN_FIGURES = frozenset("desc metadata annotation annotation-xml".split())
+#: Elements that may stand in a head. Any other one, or text, ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements on lines of their own; those of SPACED also have an empty line around them.
 BLOCKS = frozenset("address article aside blockquote body center details dd div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary "
-                   "table tr ul caption".split())
+                   "table tr ul caption option optgroup textarea text".split())
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 #: An element and what its start tag closes, as far as the element that bounds the search.
 CLOSES = {
@@ -32,6 +36,8 @@ CLOSES = {
     "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}), "tbody": ({"thead", "tbody", "tr"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tr"}, {"table"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
+    "textarea": (set(), set()), "text": (set(), set()),
 }
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -72,6 +78,8 @@ class _Text:
 class PageRenderer(HTMLParser):
     """Builds the open elements of a page and writes its visible text as they close."""
 
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")  # tags in these are plain text
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
@@ -80,7 +88,13 @@ class PageRenderer(HTMLParser):
         self.tables: list[list[list[str]]] = []
         self.lists: list[int] = []
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         closes, bound = CLOSES.get(tag, ({"p"}, {"td", "th", "table", "li"}) if tag in BLOCKS else (set(), set()))
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at] in bound:
@@ -97,7 +111,8 @@ class PageRenderer(HTMLParser):
         self.open.append(tag)
         if self.hidden:
             return
-        if (tag in UNSEEN or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+        if (tag in UNSEEN or tag in UNSEEN_IN_FIGURES and ("svg" in self.open or "math" in self.open)
+                or "hidden" in attributes or attributes.get("aria-hidden") == "true"
                 or HIDDEN_STYLE.search(attributes.get("style") or "")):
             self.hidden = len(self.open)
             return
@@ -129,8 +144,12 @@ class PageRenderer(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self._end_head()
         if not self.hidden:
-            self.texts[-1].write(data, keep_space="pre" in self.open)
+            if self.cdata_elem == "textarea":
+                data = unescape(data)
+            self.texts[-1].write(data, keep_space="pre" in self.open or "textarea" in self.open)
 
     def _close(self, at: int) -> None:
         """Closes the element at this depth and all inside it."""
@@ -155,6 +174,8 @@ class PageRenderer(HTMLParser):
 
     def finish(self) -> str:
         self.close()
+        if self.cdata_elem == "textarea" and self.rawdata:  # it has no end tag
+            self.handle_data(self.rawdata)
         self._close(0)
         return str(self.texts[0])
 

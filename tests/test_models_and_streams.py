@@ -72,6 +72,12 @@ def test_rare_telling_word_keeps_its_own_weight(spark):
     assert len(slicer.getIndices()) < 1000
 
 
+def test_few_words_share_a_column_by_default(spark):
+    hashing = models.feature_stages(models.FeatureSpec("fake", "text", []))[3]
+    words = spark.createDataFrame([([f"word{i}" for i in range(5000)],)], "words array<string>")
+    assert hashing.transform(words).first().tf.numNonzeros() > 4900
+
+
 def test_missing_training_price_is_an_error(spark):
     ex = _examples(spark).withColumn("price", F.lit(None).cast("double"))
     spec = models.FeatureSpec("fake", "structured", [])

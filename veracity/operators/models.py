@@ -34,9 +34,9 @@ DEFAULT_FEATURE_SET = {"fake": "combined", "sentiment": "structured"}
 # Columns each task's label is computed from; 'leak_free' drops them.
 LABEL_SOURCES = {"fake": ["votes_f", "verified_f"], "sentiment": []}
 SEED = 42
-# Width of the hashed term-count vector. With a vocabulary of this order words share columns, so
-# pass more for one; each step of logistic regression sends a number per column to every task.
-DEFAULT_TEXT_FEATURES = 1 << 14
+# Width of the hashed term-count vector: wide enough that few words of a large vocabulary share a
+# column, which would mix their weights and document frequencies.
+DEFAULT_TEXT_FEATURES = 1 << 18
 # Trees get a word if its weights would differ this rarely between the classes by chance.
 TREE_WORD_P_VALUE = 0.05
 

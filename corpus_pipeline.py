@@ -40,9 +40,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group with 80 % common five-word shingles."""
+    """Keeps the document with the smallest id of each group with 80 % common five-word shingles.
+
+    Documents without an id are in no group, and all stay.
+    """
     kept = near_duplicates(docs, size=5, percent=80).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return _rows(docs).join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").select("row.*")
+    unique = _rows(docs).join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").select("row.*")
+    return unique.union(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

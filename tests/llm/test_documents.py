@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from veracity.llm.edit_fingerprints import edited_fingerprints
 from veracity.llm.near_duplicates import near_duplicates
 from veracity.llm.packing import pack_sequences, token_pieces
@@ -183,6 +184,13 @@ def test_fingerprints_of_text_without_spaces(spark):
     assert rows[3].fingerprint == rows[4].fingerprint == []
 
 
+def test_documents_without_an_id_stay(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, None)], "doc_id long, text string")
+    left = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, ""), (0, text), (1, text)]
+
+
 def test_empty_tables(no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert remove_repeats(no_docs).count() == 0

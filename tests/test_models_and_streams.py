@@ -65,13 +65,32 @@ def test_rare_telling_word_keeps_its_own_weight(spark):
     hashing, idf = fitted.feature_model.stages[4:6]
     column = hashing.indexOf("sponsored")
     assert idf.docFreq[column] == 50     # no other word shares the column
-    regression = fitted.classifiers["logistic_regression"].stages[-1]
-    assert regression.coefficients[3 + column] > 0
+    selector, regression = fitted.classifiers["logistic_regression"].stages
+    assert regression.coefficients[sorted(selector.selectedFeatures).index(3 + column)] > 0
     slicer = fitted.classifiers["decision_tree"].stages[0]
     assert {0, 1, 2, 3 + column} <= set(slicer.getIndices())
     assert len(slicer.getIndices()) < 1000
 
 
+def test_leaving_out_unfilled_columns_keeps_every_score(spark):
+    ex = _examples(spark)
+    train, test = ex.filter("is_train"), ex.filter("not is_train")
+    spec = models.FeatureSpec("fake", "combined", [], text_features=256)
+    fitted = models.fit_models(train, spec, ["logistic_regression"], regParam=0.01)
+    sliced = fitted.classifiers["logistic_regression"]
+    assert len(sliced.stages[0].selectedFeatures) == 3 + len(WORDS)
+    rows = fitted.feature_model.transform(train).select("features", "label")
+    whole = models.classifier("logistic_regression", regParam=0.01).fit(rows)
+    # One review holds a word that no training review has.
+    test = test.withColumn("clean_text", F.when(F.col("user_id") == "U5", "unheard glue")
+                           .otherwise(F.col("clean_text")))
+    scored = fitted.feature_model.transform(test)
+    a = {r.user_id: r.score for r in models.score(sliced, scored, ["user_id"]).collect()}
+    b = {r.user_id: r.score for r in models.score(whole, scored, ["user_id"]).collect()}
+    assert "U5" in a and a.keys() == b.keys()
+    assert max(abs(a[u] - b[u]) for u in a) < 1e-6
+
+
 def test_few_words_share_a_column_by_default(spark):
     hashing = models.feature_stages(models.FeatureSpec("fake", "text", []))[3]
     words = spark.createDataFrame([([f"word{i}" for i in range(5000)],)], "words array<string>")

@@ -7,9 +7,12 @@ classifier. It needs only cleaned, enriched reviews as input, so batch and
 streaming scoring load the same folder.
 
 Feature stages are fitted once on the training rows and the featurised rows
-are persisted, so the three classifiers share one pass of feature work. Trees
-store every column of every row, so they get the structured columns and the
-words that tell the classes apart; logistic regression gets all words.
+are written once, so the three classifiers share one pass of feature work.
+Every optimiser step ships one number per column, so classifiers only see the
+columns that vary between training rows: a hashed column that no training word
+fills could never get a weight. Trees store every column of every row, so they
+get the structured columns and the words that tell the classes apart; logistic
+regression gets all words.
 """
 
 from __future__ import annotations
@@ -20,12 +23,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import (IDF, HashingTF, Imputer, RegexTokenizer, SQLTransformer,
-                                StopWordsRemover, UnivariateFeatureSelector, VectorAssembler,
-                                VectorSlicer)
+                                StopWordsRemover, UnivariateFeatureSelector,
+                                VarianceThresholdSelector, VectorAssembler, VectorSlicer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
+
+from veracity.session import shared_root
 
 TASK_LABELS = {"fake": "is_fake", "sentiment": "sentiment_label"}
 MODEL_NAMES = ["logistic_regression", "decision_tree", "random_forest"]
@@ -91,15 +95,25 @@ def feature_stages(spec: FeatureSpec) -> list:
     return stages
 
 
-def tree_columns(featurised: DataFrame, spec: FeatureSpec) -> list[int]:
+def varying_columns(featurised: DataFrame):
+    """A fitted stage from ``features`` to ``used_features``, the columns that vary between rows,
+    and their positions in ``features``; column 0 if there are none."""
+    selector = VarianceThresholdSelector(featuresCol="features", outputCol="used_features",
+                                         varianceThreshold=0.0).fit(featurised)
+    if selector.selectedFeatures:
+        return selector, sorted(selector.selectedFeatures)
+    return VectorSlicer(inputCol="features", outputCol="used_features", indices=[0]), [0]
+
+
+def tree_columns(used_rows: DataFrame, used: list[int], spec: FeatureSpec) -> list[int]:
     """Positions in ``features`` that trees look at: every structured column, and the text
     columns that pass an analysis of variance between the classes; column 0 if there are none."""
     n_structured = len([c for c in spec.vector_inputs() if c != "tfidf"])
-    selector = UnivariateFeatureSelector(featuresCol="features", labelCol="label",
+    selector = UnivariateFeatureSelector(featuresCol="used_features", labelCol="label",
                                          outputCol="tree_features", selectionMode="fpr")
     selector.setFeatureType("continuous").setLabelType("categorical")
-    telling = selector.setSelectionThreshold(TREE_WORD_P_VALUE).fit(featurised).selectedFeatures
-    return sorted({*range(n_structured), *telling}) or [0]
+    telling = selector.setSelectionThreshold(TREE_WORD_P_VALUE).fit(used_rows).selectedFeatures
+    return sorted({*range(n_structured), *(used[i] for i in telling)}) or [0]
 
 
 def classifier(name: str, seed: int = SEED, features_col: str = "features", **params):
@@ -131,6 +145,19 @@ def fit_feature_model(train: DataFrame, spec: FeatureSpec) -> PipelineModel:
     return Pipeline(stages=feature_stages(spec)).fit(train)
 
 
+def feature_rows(feature_model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``features``, written to the shared folder.
+
+    Each task of an optimiser step or tree level would otherwise carry the feature stages, their
+    document frequencies and a name for every vector column, which takes longer than the step.
+    """
+    shared_root(df.sparkSession)
+    featurised = feature_model.transform(df)
+    described = featurised.schema["features"].metadata.get("ml_attr", {})
+    unnamed = {"ml_attr": {"num_attrs": described["num_attrs"]}} if "num_attrs" in described else None
+    return featurised.select(*keep, F.col("features").alias("features", metadata=unnamed)).checkpoint()
+
+
 @dataclass
 class FittedModels:
     feature_model: PipelineModel
@@ -143,19 +170,21 @@ def fit_models(train: DataFrame, spec: FeatureSpec, names: list[str] | None = No
     """Fits the feature stages once, then each named classifier on the persisted features."""
     names = names or MODEL_NAMES
     feature_model = fit_feature_model(train, spec)
-    featurised = feature_model.transform(train).select("features", "label")
-    featurised = featurised.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        classifiers, slicer = {}, None
-        for name in names:
-            stages = [classifier(name, **params)]
-            if spec.uses_text() and name != "logistic_regression":
-                slicer = slicer or VectorSlicer(inputCol="features", outputCol="tree_features",
-                                                indices=tree_columns(featurised, spec))
-                stages = [slicer, classifier(name, features_col="tree_features", **params)]
-            classifiers[name] = Pipeline(stages=stages).fit(featurised)
-    finally:
-        featurised.unpersist()
+    featurised = feature_rows(feature_model, train, ["label"])
+    to_used = to_tree = None
+    if spec.uses_text():
+        to_used, used = varying_columns(featurised)
+    classifiers = {}
+    for name in names:
+        stages = [classifier(name, **params)]
+        if spec.uses_text() and name == "logistic_regression":
+            stages = [to_used, classifier(name, features_col="used_features", **params)]
+        elif spec.uses_text():
+            to_tree = to_tree or VectorSlicer(
+                inputCol="features", outputCol="tree_features",
+                indices=tree_columns(to_used.transform(featurised), used, spec))
+            stages = [to_tree, classifier(name, features_col="tree_features", **params)]
+        classifiers[name] = Pipeline(stages=stages).fit(featurised)
     models = {name: PipelineModel(stages=[*feature_model.stages, *fitted.stages])
               for name, fitted in classifiers.items()}
     return FittedModels(feature_model, models, classifiers)

@@ -76,12 +76,10 @@ def run_task(spark: SparkSession, tables_dir: str, task: str, feature_set: str |
         fitted = models.fit_models(train, spec, model_names)
         keep = [*KEY, F.col("label").cast("int").alias("label")]
         # The test rows' text is tokenised and hashed once for all classifiers.
-        featurised = (fitted.feature_model.transform(test).select(*KEY, "label", "features")
-                      .persist(StorageLevel.MEMORY_AND_DISK))
+        featurised = models.feature_rows(fitted.feature_model, test, [*KEY, "label"])
         scored = _union([models.score(fitted.classifiers[name], featurised, keep)
                          .select(F.lit(task).alias("task"), F.lit(name).alias("model"), "*")
                          for name in model_names]).checkpoint()
-        featurised.unpersist()
     finally:
         if owned:
             ex.unpersist()

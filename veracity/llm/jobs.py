@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veracity.llm.edit_fingerprints import edited_fingerprints
+from veracity.llm.filter_audit import audit_filters, text_failures
 from veracity.llm.near_duplicates import near_duplicates
 from veracity.llm.packing import pack_sequences, token_pieces
 from veracity.llm.page_text import page_text
@@ -20,9 +21,11 @@ from veracity.llm.quality_classifier import fit_quality_classifier, score_qualit
 from veracity.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from veracity.llm.repeated_passages import remove_repeats
 from veracity.llm.secrets import find_secrets, fit_string_models, labelled_strings
+from veracity.llm.sharding import reshard
+from veracity.llm.token_alignment import align_tokens
 from veracity.llm.web_archive import capture_history, captures, write_archives
 from veracity.session import scratch_path
-from veracity.sources.tables import read_table
+from veracity.sources.tables import read_table, table_path
 
 
 def held_out(doc_id: Column) -> Column:
@@ -114,3 +117,28 @@ def edit_fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame
     return edited_fingerprints(docs, slots).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         *(w.alias(c) for c, w in written.items()), "near_edited", "near_next")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of two tokenizers end together in each document, and how usual those links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                           os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          digest.alias("groups_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of the filters."""
+    return audit_filters(text_failures(read_table(spark, tables_dir, "documents")),
+                         read_table(spark, tables_dir, "labels"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
+    """The shard of each document after the table's files are resharded to near equal sizes."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    text = F.coalesce("text", F.lit(""))
+    return reshard(docs, F.col("_metadata.file_path"), shards, scratch_path(spark, "shards")).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

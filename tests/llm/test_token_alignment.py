@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from veracity.llm.token_alignment import align_tokens, byte_level_alphabet, last_of_group
+from veracity.session import scratch_path
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 A, B = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -62,7 +63,7 @@ def _expected():
 def test_alignment_equals_whole_text_encoding(spark):
     docs = spark.createDataFrame([(n, t, "x", 1) for n, t in enumerate(TEXTS)],
                                  "doc_id long, text string, groups string, n_a int").repartition(3)
-    found = {r.doc_id: tuple(r)[1:] for r in align_tokens(docs, A, B).collect()}
+    found = {r.doc_id: tuple(r)[1:] for r in align_tokens(docs, A, B, scratch_path(spark, "aligned")).collect()}
     expected = _expected()
     assert expected[9] == (0, 0, 0, 0, 0, 0, "") and expected[8][0] > 5     # a text with the space mark has no tokens
     assert found == expected
@@ -76,5 +77,5 @@ def test_pointers_lead_to_the_last_token_of_each_group():
 
 def test_no_texts_and_no_rows(spark):
     rows = spark.createDataFrame([(1, None), (1, None), (None, "")], "doc_id long, text string")
-    assert [tuple(r)[1:] for r in align_tokens(rows, A, B).collect()] == [(0, 0, 0, 0, 0, 0, "")] * 3
-    assert align_tokens(rows.limit(0), A, B).count() == 0
+    assert [tuple(r)[1:] for r in align_tokens(rows, A, B, scratch_path(spark, "aligned")).collect()] == [(0, 0, 0, 0, 0, 0, "")] * 3
+    assert align_tokens(rows.limit(0), A, B, scratch_path(spark, "aligned")).count() == 0

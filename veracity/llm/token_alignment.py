@@ -7,15 +7,15 @@ ends where tokens of both end together, and these two are linked.
 
 Neither tokenizer joins what stands on both sides of a space that follows other text. Texts are
 therefore cut there into stretches, and each distinct stretch is encoded and aligned once for many
-texts. Tokens that end together end in the same bytes, so one is the end of the other: at most as
-many pairs of ids exist as the two vocabularies have bytes. Only that table travels to all tasks.
+texts. What a text gives is written before links are counted, so no text is encoded twice. Tokens
+that end together end in the same bytes, so one is the end of the other: at most as many pairs of
+ids exist as the two vocabularies have bytes. Only that table travels to all tasks.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,6 @@ from veracity.llm.arrow_text import text_slices, worker_table
 
 # White space here is all that either tokenizer takes for it. A last space stays with its word.
 STRETCH_BORDER = re.compile(r"(?<=\S)(?= (?s:.))")
-NO_TOKENS = (0, 0, 0, 0, 0, 0, "")
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -56,13 +55,14 @@ def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
 
 
 class Aligner:
-    """Encodes and aligns stretches of text; ``seen`` keeps what later texts need of them.
+    """Encodes and aligns stretches of text.
 
-    ``keep`` turns (stretch's groups, ids of A, ids of B, linked A, linked B) into what is kept.
-    Stretches whose tokens do not spell them again are in ``unspelt``.
+    ``seen`` holds for each stretch how many tokens of A and B it has, its links and its groups as
+    written; a link is the ids of A and B in one 64-bit integer. Stretches whose tokens do not
+    spell them again are in ``unspelt``. Both are emptied when they grow beyond ``max_chars``.
     """
 
-    def __init__(self, tokenizer_a: str, model_b: bytes, keep, max_chars: int = 2 << 20):
+    def __init__(self, tokenizer_a: str, model_b: bytes, max_chars: int = 4 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -70,17 +70,23 @@ class Aligner:
         self.a = Tokenizer.from_str(tokenizer_a)
         self.a.encode_special_tokens = True
         alphabet = byte_level_alphabet()
-        self.bytes_a = {i: bytes(alphabet[c] for c in token) if set(token) <= alphabet.keys() else token.encode()
-                        for token, i in self.a.get_vocab(with_added_tokens=True).items()}
+        vocabulary = self.a.get_vocab(with_added_tokens=True)
+        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.bytes_a[i] = bytes(alphabet[c] for c in token) if set(token) <= alphabet.keys() else token.encode()
         self.b = SentencePieceProcessor(model_proto=model_b)
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-        self.keep, self.max_chars, self.used = keep, max_chars, 0
-        self.seen: dict = {}
+        self.lengths_a, self.lengths_b = (np.array(list(map(len, t))) for t in (self.bytes_a, self.bytes_b))
+        # How an id is written before a token of its own group and side, and at the end of its side.
+        larger = max(len(self.bytes_a), len(self.bytes_b))
+        self.written = {end: np.array([f"{i}{end}" for i in range(larger)], object) for end in ",|;"}
+        self.max_chars, self.used = max_chars, 0
+        self.seen: dict[str, tuple[int, int, bytes, str]] = {}
         self.unspelt: set[str] = set()
 
     def learn(self, texts: list[list[str]]) -> None:
-        """Aligns the stretches not seen so far, after forgetting all others if they are many."""
+        """Aligns the stretches not seen so far."""
         if self.used > self.max_chars:
             self.seen.clear()
             self.unspelt.clear()
@@ -91,140 +97,125 @@ class Aligner:
         self.used += sum(map(len, new))
 
     def _align(self, stretches: list[str]) -> None:
-        encoded_a = [e.ids for e in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
-        encoded_b = self.b.encode([s[1:] for s in stretches], num_threads=1)
-        kept = []
-        for s, a, b in zip(stretches, encoded_a, encoded_b):
-            spelt = s.encode()
-            if b"".join([self.bytes_a[i] for i in a]) == spelt == b"".join([self.bytes_b[i] for i in b]):
-                kept.append((s, a, b))
-            else:
-                self.unspelt.add(s)
-        if not kept:
+        """Encodes many stretches as one text. Where tokens of both end at a stretch's end, nothing
+        was joined across it, and the tokens are those of the stretch alone."""
+        text = "".join(stretches)
+        spelt = text.encode()
+        ids_a = np.array(self.a.encode(text, add_special_tokens=False).ids, np.int64)
+        ids_b = np.array(self.b.encode(text[1:]), np.int64)
+        ends_a, ends_b = np.cumsum(self.lengths_a[ids_a]), np.cumsum(self.lengths_b[ids_b])
+        borders = np.cumsum([len(s) if s.isascii() else len(s.encode()) for s in stretches])
+        same = (b"".join([self.bytes_a[i] for i in ids_a.tolist()]) == spelt
+                == b"".join([self.bytes_b[i] for i in ids_b.tolist()]))
+        if same:
+            after_a, after_b = np.searchsorted(ends_a, borders) + 1, np.searchsorted(ends_b, borders) + 1
+            same = (ends_a[after_a - 1] == borders).all() and (ends_b[after_b - 1] == borders).all()
+        if not same:
+            if len(stretches) == 1:
+                self.unspelt.add(text)
+                return
+            half = len(stretches) // 2
+            self._align(stretches[:half])
+            self._align(stretches[half:])
             return
-        ids_a = np.array([i for _, a, _ in kept for i in a])
-        ids_b = np.array([i for _, _, b in kept for i in b])
-        ends_a = np.cumsum([len(self.bytes_a[i]) for i in ids_a.tolist()])
-        ends_b = np.cumsum([len(self.bytes_b[i]) for i in ids_b.tolist()])
         last = last_of_group(ends_a, ends_b)
-        last_b = last[len(ids_a):]
-        closing = np.flatnonzero(last_b == np.arange(len(ids_a), len(last)))    # a token of B for each group
-        linked_a = np.searchsorted(ends_a, ends_b[closing])
-        # Group by group, the tokens of both as written: a1,a2|b1.
-        until_a, until_b = (linked_a + 1).tolist(), (closing + 1).tolist()
-        text_a, text_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-        groups = [f"{','.join(text_a[i:j])}|{','.join(text_b[k:n])}" for i, j, k, n in
-                  zip([0, *until_a], until_a, [0, *until_b], until_b)]
-        pairs_a, pairs_b = ids_a[linked_a], ids_b[closing]
-        closed = np.searchsorted(closing, np.cumsum([len(b) for _, _, b in kept]) - 1) + 1
-        for (s, a, b), start, end in zip(kept, [0, *closed.tolist()], closed.tolist()):
-            self.seen[s] = self.keep(groups[start:end], a, b, pairs_a[start:end], pairs_b[start:end])
-
-
-def _stretches(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list[list[str]]:
-    whole = data.tobytes()
-    return [STRETCH_BORDER.split(" " + whole[a:b].decode()) if b > a else []
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-
-
-def _keep_pairs(groups, a, b, linked_a, linked_b) -> np.ndarray:
-    return linked_a << 32 | linked_b
-
-
-class _KeepTotals:
-    """Keeps of a stretch what a text sums up, given how often each pair of ids is linked."""
-
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
-        order = np.argsort(pairs)
-        self.pairs, self.counts = pairs[order], counts[order]
-        ids_b = self.pairs & 0xFFFFFFFF
-        highest = np.zeros(int(ids_b.max(initial=0)) + 1, np.int64)
-        np.maximum.at(highest, ids_b, self.counts)
-        self.best = self.counts == highest[ids_b]
-
-    def __call__(self, groups, a, b, linked_a, linked_b) -> tuple:
-        at = np.searchsorted(self.pairs, linked_a << 32 | linked_b)
-        return (len(a), len(b), len(groups), len(at), int(self.best[at].sum()), int(self.counts[at].sum()),
-                ";".join(groups))
-
+        closing_b = np.flatnonzero(last[len(ids_a):] == np.arange(len(ids_a), len(last)))
+        closing_a = np.searchsorted(ends_a, ends_b[closing_b])
+        links = (ids_a[closing_a] << 32 | ids_b[closing_b]).tobytes()
+        # Tokens in writing order: of each group those of A, then those of B.
+        group_a = np.searchsorted(closing_a, np.arange(len(ids_a)))
+        group_b = np.searchsorted(closing_b, np.arange(len(ids_b)))
+        written = np.empty(len(last), object)
+        texts_a, texts_b = self.written[","][ids_a], self.written[","][ids_b]
+        texts_a[closing_a], texts_b[closing_b] = self.written["|"][ids_a[closing_a]], self.written[";"][ids_b[closing_b]]
+        written[np.arange(len(ids_a)) + np.concatenate([[0], closing_b + 1])[group_a]] = texts_a
+        written[np.arange(len(ids_b)) + closing_a[group_b] + 1] = texts_b
+        written = written.tolist()
+        after_link = (np.searchsorted(closing_b, after_b - 1) + 1).tolist()
+        a = b = n = 0
+        for s, next_a, next_b, next_n in zip(stretches, after_a.tolist(), after_b.tolist(), after_link):
+            self.seen[s] = next_a - a, next_b - b, links[8 * n:8 * next_n], "".join(written[a + b:next_a + next_b])
+            a, b, n = next_a, next_b, next_n
+
+
+def write_alignments(docs: DataFrame, tokenizer_a_file: str, model_b_file: str, folder: str,
+                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Writes and returns rows (doc_id, n_a, n_b, n_links, links, groups), one for each text."""
+    with open(tokenizer_a_file, encoding="utf-8") as a, open(model_b_file, "rb") as b:
+        files = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
 
-def _pair_aligner(tokenizer_a: str, model_b: bytes) -> Aligner:
-    return Aligner(tokenizer_a, model_b, _keep_pairs)
+    def align(batches):
+        aligner = worker_table(Aligner, *files.value)
+        for rows, data, offsets in text_slices(batches, "text"):
+            whole = data.tobytes()
+            texts = [STRETCH_BORDER.split(" " + whole[a:b].decode()) if b > a else []
+                     for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            aligner.learn(texts)
+            out = []
+            for text in texts:
+                if text and aligner.unspelt.isdisjoint(text):
+                    n_a, n_b, links, groups = zip(*[aligner.seen[s] for s in text])
+                    links = b"".join(links)
+                    out.append((sum(n_a), sum(n_b), len(links) // 8, links, "".join(groups)[:-1]))
+                else:
+                    out.append((0, 0, 0, b"", ""))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), *(pa.array(c, t) for c, t in zip(zip(*out), (
+                    pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())))],
+                ["doc_id", "n_a", "n_b", "n_links", "links", "groups"])
 
+    (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+     .mapInArrow(align, "doc_id long, n_a long, n_b long, n_links long, links binary, groups string")
+     .write.option("compression", "zstd").parquet(folder))
+    return docs.sparkSession.read.parquet(folder)
 
-def _total_aligner(tokenizer_a: str, model_b: bytes, pairs: bytes, counts: bytes) -> Aligner:
-    return Aligner(tokenizer_a, model_b, _KeepTotals(np.frombuffer(pairs, np.int64), np.frombuffer(counts, np.int64)))
 
+def _links(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column(batch.schema.get_field_index("links")).to_pylist()), np.int64)
 
-def linked_ids(docs: DataFrame, tokenizer_a_file: str, model_b_file: str, text_col: str = "text") -> DataFrame:
-    """Rows (id_a, id_b, n_links): how often tokens with these ids end together in all texts."""
-    files = _broadcast(docs, tokenizer_a_file, model_b_file)
 
+def linked_ids(alignments: DataFrame) -> DataFrame:
+    """Rows (link, n): how often the tokens of all texts are linked with these ids."""
     def count(batches):
-        aligner = worker_table(_pair_aligner, *files.value)
-        met: Counter = Counter()
-
-        def rows():
-            pairs = [aligner.seen[s] for s in met]
-            times = np.repeat(np.fromiter(met.values(), np.int64, len(met)), [len(p) for p in pairs])
-            distinct, at = np.unique(np.concatenate(pairs), return_inverse=True)
-            sums = np.zeros(len(distinct), np.int64)
-            np.add.at(sums, at, times)
-            met.clear()
-            return pa.RecordBatch.from_arrays([pa.array(distinct >> 32), pa.array(distinct & 0xFFFFFFFF),
-                                               pa.array(sums)], ["id_a", "id_b", "n_links"])
-
-        for slice_ in text_slices(batches, "text"):
-            texts = _stretches(*slice_)
-            if met and aligner.used > aligner.max_chars:
-                yield rows()
-            aligner.learn(texts)
-            for text in texts:
-                if aligner.unspelt.isdisjoint(text):
-                    met.update(text)
-        if met:
-            yield rows()
+        for batch in batches:
+            distinct, counts = np.unique(_links(batch), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(counts)], ["link", "n"])
 
-    return (docs.select(F.col(text_col).alias("text")).mapInArrow(count, "id_a long, id_b long, n_links long")
-            .groupBy("id_a", "id_b").agg(F.sum("n_links").alias("n_links")))
+    return (alignments.select("links").mapInArrow(count, "link long, n long")
+            .groupBy("link").agg(F.sum("n").alias("n")))
 
 
-def align_tokens(docs: DataFrame, tokenizer_a_file: str, model_b_file: str, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+def align_tokens(docs: DataFrame, tokenizer_a_file: str, model_b_file: str, folder: str,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per text: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups.
 
     ``n_a`` and ``n_b`` count the tokens. ``n_best`` counts the links whose ids are linked as often,
     over all texts, as any id of A with that id of B; ``count_sum`` adds up how often each link's ids
     are linked. ``groups`` lists the ids, as in ``a1,a2|b1;a3|b2,b3``. Null and empty texts, and
     texts that either tokenizer changes, have no tokens: zeros and an empty string. Repeated rows
-    count each time; other columns are not looked at. The files are read once, on the driver.
+    count each time; other columns are not looked at. The tokenizers' files are read once, on the
+    driver; alignments are written to ``folder``, which must not exist.
     """
-    linked = linked_ids(docs, tokenizer_a_file, model_b_file, text_col).toArrow()
-    a, b, counts = (linked.column(c).to_numpy().astype(np.int64) for c in ("id_a", "id_b", "n_links"))
-    files = _broadcast(docs, tokenizer_a_file, model_b_file, (a << 32 | b).tobytes(), counts.tobytes())
-
-    def align(batches):
-        aligner = worker_table(_total_aligner, *files.value)
-        for rows, data, offsets in text_slices(batches, "text"):
-            texts = _stretches(rows, data, offsets)
-            aligner.learn(texts)
-            out = []
-            for text in texts:
-                if not text or not aligner.unspelt.isdisjoint(text):
-                    out.append(NO_TOKENS)
-                    continue
-                *numbers, groups = zip(*[aligner.seen[s] for s in text])
-                out.append((*map(sum, numbers), ";".join(groups)))
-            *numbers, groups = zip(*out)
+    alignments = write_alignments(docs, tokenizer_a_file, model_b_file, folder, id_col, text_col)
+    counted = linked_ids(alignments).orderBy("link").toArrow()
+    pairs, counts = (counted.column(c).to_numpy().astype(np.int64) for c in ("link", "n"))
+    ids_b = pairs & 0xFFFFFFFF
+    highest = np.zeros(int(ids_b.max(initial=0)) + 1, np.int64)
+    np.maximum.at(highest, ids_b, counts)
+    table = docs.sparkSession.sparkContext.broadcast((pairs, counts, counts == highest[ids_b]))
+
+    def add_counts(batches):
+        pairs, counts, best = table.value
+        for batch in batches:
+            at = np.searchsorted(pairs, _links(batch))
+            after = np.cumsum(batch.column(3).to_numpy())
+            before = np.concatenate([[0], after[:-1]])
+            totals = [np.concatenate([[0], np.cumsum(c[at], dtype=np.int64)]) for c in (best, counts)]
+            doc_id, n_a, n_b, n_links, _, groups = batch.columns
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), *(pa.array(n, pa.int64()) for n in numbers), pa.array(groups, pa.string())],
+                [doc_id, n_a, n_b, n_links, n_links, *(pa.array(t[after] - t[before]) for t in totals), groups],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        align, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
-               "groups string")
-
-
-def _broadcast(docs: DataFrame, tokenizer_a_file: str, model_b_file: str, *more):
-    with open(tokenizer_a_file, encoding="utf-8") as a, open(model_b_file, "rb") as b:
-        return docs.sparkSession.sparkContext.broadcast((a.read(), b.read(), *more))
+    return alignments.mapInArrow(
+        add_counts, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
+                    "groups string")

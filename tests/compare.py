@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ["reviews", "products", "review_lines", "product_lines", "stop_words"]
+TABLES = ["reviews", "products", "review_lines", "product_lines", "archive_reviews", "stop_words"]
 
 
 def duck_rows(tables_dir, sql):

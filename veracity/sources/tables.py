@@ -47,3 +47,9 @@ def product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stop_word_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stop_words", ["word"])
+
+
+def archived_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Older reviews, kept without their text."""
+    return read_table(spark, tables_dir, "archive_reviews",
+                      ["user_id", "parent_asin", "timestamp", "rating", "helpful_vote", "verified_purchase"])

@@ -186,3 +186,30 @@ def test_raw_line_files_keep_file_and_line_numbers(spark):
     assert parsed[("part-a.jsonl", 1)].user_id == "U1"
     assert parsed[("part-a.jsonl", 2)].corrupt_record == ""
     assert parsed[("part-b.jsonl", 1)].rating == 5.0
+
+
+def test_line_numbers_do_not_depend_on_how_a_file_is_cut(spark, tmp_path):
+    values = [f"line {i} " + "x" * (i * 37 % 90) if i % 7 else "" for i in range(1, 3001)]
+    (tmp_path / "dump.jsonl").write_text("\n".join(values) + "\n")
+    (tmp_path / "other.jsonl").write_text("only line")
+    cut = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("4096", "50000", cut):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found = json_lines.read_line_files(spark, str(tmp_path)).collect()
+            assert len(found) == 3001
+            dump = {r.line_no: r.value for r in found if r.file_name.endswith("dump.jsonl")}
+            assert dump == dict(enumerate(values, 1))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", cut)
+
+
+def test_text_after_the_object_makes_a_line_corrupt(spark):
+    """Lines made up for the test."""
+    good = ['{"user_id": "u"}', ' {"user_id": "u"} ', '{"user_id": "u", "text": "], 1]"}']
+    bad = ['{"user_id": "u"}]', '{"user_id": "u"}] junk', '{"user_id": "u"}, 5', '{"user_id": "u"} {}',
+           '[{"user_id": "u"}]', '{"user_id": "u"}, 7] {"user_id": "u"}', "", "null"]
+    lines = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    parsed = json_lines.read_reviews(lines).collect()
+    assert [r.corrupt_record for r in parsed] == [None] * len(good) + bad
+    assert [r.user_id for r in parsed] == ["u"] * len(good) + [None] * len(bad)

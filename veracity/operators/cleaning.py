@@ -54,16 +54,18 @@ def _verified_rank() -> F.Column:
     return F.when(vp, 0).when(~vp, 1).otherwise(2)
 
 
-def dedupe_reviews(valid: DataFrame) -> DataFrame:
+def dedupe_reviews(valid: DataFrame, last_by: list[str] | None = None) -> DataFrame:
     """One row per (user_id, asin, timestamp).
 
     Exact copies and re-crawls merge into the row with the most helpful votes
     (null lowest), then verified before unverified before unknown, then the
-    smallest text, title, parent_asin and rating (nulls last, code-point order).
+    smallest text, title, parent_asin and rating (nulls last, code-point order), then by the
+    columns ``last_by``.
     """
     order = [F.col("helpful_vote").desc_nulls_last(), _verified_rank().asc(),
              F.col("text").asc_nulls_last(), F.col("title").asc_nulls_last(),
-             F.col("parent_asin").asc_nulls_last(), F.col("rating").asc_nulls_last()]
+             F.col("parent_asin").asc_nulls_last(), F.col("rating").asc_nulls_last(),
+             *(last_by or [])]
     w = Window.partitionBy(*REVIEW_KEY).orderBy(*order)
     return (valid.withColumn("__rn", F.row_number().over(w))
             .filter(F.col("__rn") == 1).drop("__rn"))
@@ -88,7 +90,7 @@ def dedupe_products(products: DataFrame) -> DataFrame:
     """
     priced = products.withColumn("price", C.parse_price("price"))
     order = [F.col("price").asc_nulls_last(),
-             F.coalesce(F.size("categories"), F.lit(-1)).desc(),
+             F.coalesce(F.size("categories"), F.lit(0)).desc(),
              F.col("title").asc_nulls_last(), F.col("main_category").asc_nulls_last(),
              F.col("store").asc_nulls_last(), F.col("details").asc_nulls_last()]
     w = Window.partitionBy(*PRODUCT_KEY).orderBy(*order)

@@ -101,6 +101,37 @@ def ingest_product_lines(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{out}/products")
 
 
+LOADED_REVIEW_COLUMNS = ["line_no", "user_id", "asin", "timestamp", "parent_asin", "rating",
+                         "helpful_vote", "verified_purchase", "title", "text"]
+
+
+def load_dump_files(spark: SparkSession, reviews_path: str, products_path: str,
+                    output_dir: str | None = None) -> DataFrame:
+    """Loads the raw JSON-lines dumps of reviews and products from their paths.
+
+    Rejected lines of both go to quarantine tables with their line number, text and reason. Of each
+    review and each product the best line stays, and both clean tables are written. Returns the
+    clean reviews with the number of their line and their product's price and category.
+    """
+    out = _out(spark, output_dir, "loaded_dumps")
+    lines = json_lines.read_line_files(spark, reviews_path)
+    reviews = _parsed_review_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = json_lines.read_line_files(spark, products_path)
+    products = _parsed_product_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reports.write_table(ingest.quarantine(reviews), f"{out}/quarantine/reviews")
+        reports.write_table(ingest.quarantine(products), f"{out}/quarantine/products")
+        clean = cleaning.dedupe_reviews(reviews.filter(F.col("reason").isNull()), ["line_no"])
+        reports.write_table(clean.select(*LOADED_REVIEW_COLUMNS), f"{out}/reviews")
+        priced = products.filter(F.col("reason").isNull()).withColumnRenamed("price_raw", "price")
+        reports.write_table(cleaning.dedupe_products(priced), f"{out}/products")
+    finally:
+        reviews.unpersist()
+        products.unpersist()
+    clean, priced = (spark.read.parquet(f"{out}/{name}") for name in ("reviews", "products"))
+    return joins.enrich_reviews(clean, priced).select(*LOADED_REVIEW_COLUMNS, "price", "main_category")
+
+
 UPSERT_REVIEW_COLUMNS = ["user_id", "asin", "timestamp", "parent_asin", "rating", "helpful_vote",
                          "verified_purchase", "title", "text"]
 UPSERT_PRODUCT_COLUMNS = ["parent_asin", "title", "main_category", "store", "price",

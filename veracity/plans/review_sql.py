@@ -47,7 +47,7 @@ clean_products AS (
     SELECT parent_asin, title, main_category, store, {_PRICE} AS price, categories, details,
            row_number() OVER (
              PARTITION BY parent_asin
-             ORDER BY {_PRICE} ASC NULLS LAST, coalesce(len(categories), -1) DESC,
+             ORDER BY {_PRICE} ASC NULLS LAST, coalesce(len(categories), 0) DESC,
                       title ASC NULLS LAST, main_category ASC NULLS LAST,
                       store ASC NULLS LAST, details ASC NULLS LAST) AS rn
     FROM products)

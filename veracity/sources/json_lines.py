@@ -103,12 +103,16 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType, value_col: str = "v
     """
     raw = F.col(value_col)
     v = F.col("__v")
-    # In brackets, since the parser ignores what follows the first value of a text.
-    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    # The parser ignores what follows the first value of a text. So the line is put into a list
+    # before a number that it cannot hold itself, its own hash: only if that comes second has the
+    # line been read to its end and is one value.
+    own_hash = F.xxhash64(raw)
+    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), own_hash.cast("string"), F.lit("]")))
     parsed = (lines.withColumn("__list", listed)
               .withColumn("__v", F.try_variant_get("__list", "$[0]", "variant")))
     checks = [F.schema_of_variant(v).startswith("OBJECT"),
-              F.try_variant_get("__list", "$[1]", "variant").isNull()]
+              F.try_variant_get("__list", "$[1]", "bigint") == own_hash,
+              F.try_variant_get("__list", "$[2]", "variant").isNull()]
     for field in schema.fields:
         checks.append(_kind_ok(_kind(v, field.name), field))
     valid = checks[0]
@@ -137,9 +141,9 @@ def read_products(lines: DataFrame) -> DataFrame:
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw JSON-lines files as (file_name, line_no, landed_at, value).
 
-    ``landed_at`` is the file's modification time. Line numbers follow each file's
-    split order (block start, then position in the split), so they are right even
-    when a large file is read as several splits.
+    ``landed_at`` is the file's modification time. Large files are read as many splits. Only the
+    number of lines of each split is gathered; a line's number is the lines of the splits before
+    its own plus its place there, so no task sees a whole file.
     """
     text = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -147,6 +151,12 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("__pos"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value"))
-    w = Window.partitionBy("file_name").orderBy("__block", "__pos")
-    return text.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"),
-                       "landed_at", "value")
+    before = Window.partitionBy("file_name").orderBy("__block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    # Positions count on without gaps within a split.
+    splits = (text.groupBy("file_name", "__block")
+              .agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
+              .withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n"))
+    line_no = F.col("__before") + F.col("__pos") - F.col("__first") + 1
+    return (text.join(splits, ["file_name", "__block"])
+            .select("file_name", line_no.alias("line_no"), "landed_at", "value"))

@@ -198,3 +198,15 @@ def test_empty_tables(no_docs):
     assert pack_sequences(token_pieces(no_docs, path)).count() == 0
     assert edited_fingerprints(no_docs, 3).count() == 0
     assert find_secrets(no_docs, fit_string_models(labelled_strings(no_docs))).count() == 0
+
+
+def test_special_tokens_and_letters_that_gain_marks_keep_the_tokenizers_ids(spark):
+    """Texts made up for the test: a special token's string, and a capital that becomes letter and mark."""
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["ends here<|endoftext|> or not", "İ! İstanbul, İİ?!", "<|startoftext|>"]
+    tokenizer = Tokenizer.from_file(file)
+    expected = [zlib.crc32(np.array(tokenizer.encode(t, add_special_tokens=False).ids + [1], "<u4").tobytes()) for t in texts]
+    found = token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file).collect()
+    assert [r.ids_crc32 for r in sorted(found)] == expected

@@ -37,7 +37,6 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.parts: dict[str, bytes] = {}
         self.max_bytes, self.used = max_bytes, 0
 
@@ -59,7 +58,7 @@ class WordTokens(dict):
     def _split(word: str) -> tuple[str, ...]:
         """Letters and the marks behind them, which the tokenizer never joins; it ignores case."""
         letters = word.rstrip(MARKS)
-        if not letters.isalpha():
+        if not letters.lower().isalpha():  # some letters turn into a letter and a mark
             return (word,)
         return letters.lower() if letters.isascii() else letters, word[len(letters):]
 
@@ -68,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece: doc_id, piece, start (ids before it), length and the CRC-32 of its ids.
 
-    A null or empty text is the end token alone. Strings of special tokens count as plain text.
+    A null or empty text is the end token alone. Strings of special tokens are those tokens.
     The tokenizer's file is read once, on the driver, and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as file:

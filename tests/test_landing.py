@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from veracity.functions import columns as C
 from veracity.plans import landing, preparation
 from veracity.session import scratch_path
-from veracity.sources import versioned
+from veracity.sources import catalog, versioned
 
 
 def _rows(df):
@@ -49,3 +49,27 @@ def test_landed_reviews_read_back_and_prune_by_year(spark, data_root):
     rejected = preparation.validate_reviews(spark, tables_dir).filter(
         F.col("reject_reason").isNotNull())
     assert quarantine.count() == rejected.count()
+
+
+def test_published_tables_are_found_by_name_and_replaced(spark, data_root, tmp_path):
+    tables_dir = f"{data_root}/odd"
+    landing.publish_tables(spark, tables_dir, str(tmp_path))
+    described = landing.publish_tables(spark, tables_dir, str(tmp_path)).collect()
+    other = spark.newSession()
+    expected = {"clean_reviews": landing.land_clean_reviews(spark, tables_dir),
+                "clean_products": landing.land_clean_products(spark, tables_dir),
+                "labelled_reviews": landing.build_labelled_reviews(spark, tables_dir)}
+    for name, table in expected.items():
+        rows = {r.column_name: r for r in described if r.table_name == name}
+        assert list(rows) == table.columns == other.table(name).columns
+        n_rows = table.count()
+        assert other.sql(f"SELECT count(*) FROM {name}").first()[0] == n_rows
+        for column in table.columns:
+            assert rows[column].data_type == dict(table.dtypes)[column]
+            assert (rows[column].n_rows, rows[column].n_null) == (n_rows, table.where(table[column].isNull()).count())
+
+
+def test_a_published_table_may_change_its_columns(spark, tmp_path):
+    catalog.publish(spark.range(3), "changing", str(tmp_path))
+    again = catalog.publish(spark.createDataFrame([("a", 1)], "name string, n int"), "changing", str(tmp_path))
+    assert again.columns == ["name", "n"] and again.count() == 1

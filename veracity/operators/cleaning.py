@@ -29,7 +29,7 @@ def reject_reason() -> F.Column:
     rating = F.col("rating")
     ts = F.col("timestamp")
     return (F.when(F.col("user_id").isNull() | F.col("asin").isNull() | pa.isNull()
-                   | pa.rlike(r"^\s*$"), F.lit(REJECT_MISSING_KEY))
+                   | pa.rlike(r"(?U)^\s*$"), F.lit(REJECT_MISSING_KEY))
             .when(rating.isNull() | ~rating.isin(1.0, 2.0, 3.0, 4.0, 5.0),
                   F.lit(REJECT_BAD_RATING))
             .when(F.col("helpful_vote") < 0, F.lit(REJECT_NEGATIVE_VOTES))

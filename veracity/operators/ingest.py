@@ -30,7 +30,7 @@ def review_line_reason() -> F.Column:
 def product_line_reason() -> F.Column:
     pa = F.col("parent_asin")
     return (F.when(F.col("corrupt_record").isNotNull(), F.lit(cleaning.REJECT_CORRUPT))
-            .when(pa.isNull() | pa.rlike(r"^\s*$"), F.lit(cleaning.REJECT_MISSING_KEY)))
+            .when(pa.isNull() | pa.rlike(r"(?U)^\s*$"), F.lit(cleaning.REJECT_MISSING_KEY)))
 
 
 def with_reason(parsed: DataFrame, reason: F.Column) -> DataFrame:

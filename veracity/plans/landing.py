@@ -15,7 +15,7 @@ from veracity.functions import columns as C
 from veracity.operators import cleaning, explore, ingest, joins, models
 from veracity.plans.review_data import ReviewData
 from veracity.session import scratch_path
-from veracity.sources import json_lines, reports, versioned
+from veracity.sources import catalog, json_lines, reports, versioned
 
 KEY = cleaning.REVIEW_KEY
 CLEAN_REVIEW_COLUMNS = ["user_id", "parent_asin", "asin", "timestamp", "rating", "helpful_vote",
@@ -222,6 +222,18 @@ def adhoc_sql(spark: SparkSession, tables_dir: str, sql: str = CATEGORY_YEAR_SQL
                  labelled=build_labelled_reviews(spark, tables_dir, f"{out}/labelled"))
 
 
+def publish_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Saves the clean reviews, clean products and labelled reviews as catalogue tables for analysts,
+    replacing earlier ones, and describes them column by column as read back by name."""
+    landed = {"clean_reviews": land_clean_reviews(spark, tables_dir),
+              "clean_products": land_clean_products(spark, tables_dir),
+              "labelled_reviews": build_labelled_reviews(spark, tables_dir)}
+    for name, table in landed.items():
+        catalog.publish(table, name, location)
+    reviews, products, labelled = (catalog.describe(spark, name) for name in landed)
+    return reviews.unionByName(products).unionByName(labelled)
+
+
 def exploration_tables(spark: SparkSession, tables_dir: str,
                        output_dir: str | None = None) -> DataFrame:
     """Runs the exploratory queries over the landed tables and writes each result as

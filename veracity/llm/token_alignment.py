@@ -62,7 +62,7 @@ class Aligner:
     spell them again are in ``unspelt``. Both are emptied when they grow beyond ``max_chars``.
     """
 
-    def __init__(self, tokenizer_a: str, model_b: bytes, max_chars: int = 4 << 20):
+    def __init__(self, tokenizer_a: str, model_b: bytes, max_chars: int = 1 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -170,21 +170,22 @@ def write_alignments(docs: DataFrame, tokenizer_a_file: str, model_b_file: str,
     return docs.sparkSession.read.parquet(folder)
 
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(batch.column(batch.schema.get_field_index("links")).to_pylist()), np.int64)
-
-
 def linked_ids(alignments: DataFrame) -> DataFrame:
     """Rows (link, n): how often the tokens of all texts are linked with these ids."""
     def count(batches):
+        worker_table(tuple)  # frees the stretches, which are not needed any more
         for batch in batches:
-            distinct, counts = np.unique(_links(batch), return_counts=True)
+            distinct, counts = np.unique(_links(batch.column(0).to_pylist()), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(counts)], ["link", "n"])
 
     return (alignments.select("links").mapInArrow(count, "link long, n long")
             .groupBy("link").agg(F.sum("n").alias("n")))
 
 
+def _links(texts) -> np.ndarray:
+    return np.frombuffer(b"".join(texts), np.int64)
+
+
 def align_tokens(docs: DataFrame, tokenizer_a_file: str, model_b_file: str, folder: str,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per text: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups.
@@ -204,18 +205,17 @@ def align_tokens(docs: DataFrame, tokenizer_a_file: str, model_b_file: str, fold
     np.maximum.at(highest, ids_b, counts)
     table = docs.sparkSession.sparkContext.broadcast((pairs, counts, counts == highest[ids_b]))
 
-    def add_counts(batches):
-        pairs, counts, best = table.value
-        for batch in batches:
-            at = np.searchsorted(pairs, _links(batch))
-            after = np.cumsum(batch.column(3).to_numpy())
-            before = np.concatenate([[0], after[:-1]])
-            totals = [np.concatenate([[0], np.cumsum(c[at], dtype=np.int64)]) for c in (best, counts)]
-            doc_id, n_a, n_b, n_links, _, groups = batch.columns
-            yield pa.RecordBatch.from_arrays(
-                [doc_id, n_a, n_b, n_links, n_links, *(pa.array(t[after] - t[before]) for t in totals), groups],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+    # Only the links go through Python; the written groups are several times as long as the texts.
+    @F.pandas_udf("n_best long, count_sum long")
+    def totals(links):
+        import pandas as pd
 
-    return alignments.mapInArrow(
-        add_counts, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
-                    "groups string")
+        pairs, counts, best = table.value
+        at = np.searchsorted(pairs, _links(links))
+        ends = np.concatenate([[0], np.cumsum([len(text) // 8 for text in links], dtype=np.int64)])
+        sums = (np.concatenate([[0], np.cumsum(c[at], dtype=np.int64)])[ends] for c in (best, counts))
+        return pd.DataFrame(dict(zip(("n_best", "count_sum"), map(np.diff, sums))))
+
+    return alignments.withColumn("_totals", totals("links")).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "_totals.n_best", "_totals.count_sum",
+        "groups")

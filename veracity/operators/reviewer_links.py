@@ -54,7 +54,8 @@ def similar_reviewers(reviewed: DataFrame) -> DataFrame:
     """
     shared_root(reviewed.sparkSession)
     reviewed = reviewed.select("user_id", "parent_asin").dropna().distinct().checkpoint()
-    popularity = reviewed.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("n"))
+    # Written, so that the join can split a product that very many reviewed.
+    popularity = reviewed.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     ordered = F.sort_array(F.collect_list(F.struct("n", "parent_asin")))
     baskets = (reviewed.join(popularity, "parent_asin").groupBy("user_id")
                .agg(F.transform(ordered, lambda p: p.parent_asin).alias("products"))

@@ -26,6 +26,8 @@ from veracity.llm.arrow_text import text_slices, worker_table
 
 # White space here is all that either tokenizer takes for it. A last space stays with its word.
 STRETCH_BORDER = re.compile(r"(?<=\S)(?= (?s:.))")
+TEXTS_AT_ONCE = 500     # whose links are counted together
+FILE_BLOCK_BYTES = 16 << 20     # what a writer gathers in memory; written groups are long
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -166,7 +168,7 @@ def write_alignments(docs: DataFrame, tokenizer_a_file: str, model_b_file: str,
 
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
      .mapInArrow(align, "doc_id long, n_a long, n_b long, n_links long, links binary, groups string")
-     .write.option("compression", "zstd").parquet(folder))
+     .write.options(**{"compression": "zstd", "parquet.block.size": FILE_BLOCK_BYTES}).parquet(folder))
     return docs.sparkSession.read.parquet(folder)
 
 
@@ -175,8 +177,10 @@ def linked_ids(alignments: DataFrame) -> DataFrame:
     def count(batches):
         worker_table(tuple)  # frees the stretches, which are not needed any more
         for batch in batches:
-            distinct, counts = np.unique(_links(batch.column(0).to_pylist()), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(counts)], ["link", "n"])
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = batch.column(0).slice(at, TEXTS_AT_ONCE).to_pylist()
+                distinct, counts = np.unique(_links(texts), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(counts)], ["link", "n"])
 
     return (alignments.select("links").mapInArrow(count, "link long, n long")
             .groupBy("link").agg(F.sum("n").alias("n")))
@@ -210,11 +214,16 @@ def align_tokens(docs: DataFrame, tokenizer_a_file: str, model_b_file: str, fold
     def totals(links):
         import pandas as pd
 
+        worker_table(tuple)
         pairs, counts, best = table.value
-        at = np.searchsorted(pairs, _links(links))
-        ends = np.concatenate([[0], np.cumsum([len(text) // 8 for text in links], dtype=np.int64)])
-        sums = (np.concatenate([[0], np.cumsum(c[at], dtype=np.int64)])[ends] for c in (best, counts))
-        return pd.DataFrame(dict(zip(("n_best", "count_sum"), map(np.diff, sums))))
+        out = []
+        for first in range(0, len(links), TEXTS_AT_ONCE):
+            texts = links.iloc[first:first + TEXTS_AT_ONCE].tolist()
+            at = np.searchsorted(pairs, _links(texts))
+            ends = np.concatenate([[0], np.cumsum([len(text) // 8 for text in texts], dtype=np.int64)])
+            sums = (np.concatenate([[0], np.cumsum(c[at], dtype=np.int64)])[ends] for c in (best, counts))
+            out.append(np.stack([np.diff(s) for s in sums], axis=1))
+        return pd.DataFrame(np.concatenate(out) if out else np.zeros((0, 2), np.int64), columns=["n_best", "count_sum"])
 
     return alignments.withColumn("_totals", totals("links")).select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "_totals.n_best", "_totals.count_sum",

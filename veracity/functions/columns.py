@@ -86,16 +86,26 @@ def label_sentiment(rating: str | Column = "rating") -> Column:
             .cast("int"))
 
 
-def split_bucket(user_id: str | Column = "user_id", asin: str | Column = "asin",
-                 timestamp: str | Column = "timestamp", salt: str = SPLIT_SALT) -> Column:
-    """0-99 bucket from the first 8 hex digits of md5('<salt>:user|asin|timestamp').
+def split_hash(user_id: str | Column = "user_id", asin: str | Column = "asin",
+               timestamp: str | Column = "timestamp", salt: str = SPLIT_SALT) -> Column:
+    """The first 8 hex digits of md5('<salt>:user|asin|timestamp') as a number.
 
     It depends only on the review key, never on partitioning or row order.
     """
     key = F.concat(F.lit(salt + ":"), col_(user_id), F.lit("|"), col_(asin), F.lit("|"),
                    col_(timestamp).cast("string"))
-    first_32_bits = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
-    return (first_32_bits % 100).cast("int")
+    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
+
+
+def split_bucket(user_id: str | Column = "user_id", asin: str | Column = "asin",
+                 timestamp: str | Column = "timestamp", salt: str = SPLIT_SALT) -> Column:
+    """0-99 bucket of a review, the same in every run."""
+    return (split_hash(user_id, asin, timestamp, salt) % 100).cast("int")
+
+
+def fold(folds: int) -> Column:
+    """Cross-validation fold of a review from 0 on, independent of its 0-99 bucket."""
+    return (F.floor(split_hash() / 100) % folds).cast("int")
 
 
 def is_train(user_id: str | Column = "user_id", asin: str | Column = "asin",

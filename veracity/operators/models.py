@@ -17,6 +17,7 @@ regression gets all words.
 
 from __future__ import annotations
 
+from collections.abc import Hashable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -161,21 +162,26 @@ def feature_rows(feature_model: PipelineModel, df: DataFrame, keep: list[str]) -
 @dataclass
 class FittedModels:
     feature_model: PipelineModel
-    models: dict[str, PipelineModel]        # from cleaned reviews to scores
-    classifiers: dict[str, PipelineModel]   # from the feature model's output to scores
+    models: dict[Hashable, PipelineModel]        # from cleaned reviews to scores
+    classifiers: dict[Hashable, PipelineModel]   # from the feature model's output to scores
 
 
 def fit_models(train: DataFrame, spec: FeatureSpec, names: list[str] | None = None,
                **params) -> FittedModels:
     """Fits the feature stages once, then each named classifier on the persisted features."""
-    names = names or MODEL_NAMES
+    return fit_candidates(train, spec, {name: (name, params) for name in names or MODEL_NAMES})
+
+
+def fit_candidates(train: DataFrame, spec: FeatureSpec,
+                   candidates: dict[Hashable, tuple[str, dict]]) -> FittedModels:
+    """As ``fit_models``, for classifiers given by name and parameters under keys of the caller's."""
     feature_model = fit_feature_model(train, spec)
     featurised = feature_rows(feature_model, train, ["label"])
     to_used = to_tree = None
     if spec.uses_text():
         to_used, used = varying_columns(featurised)
     classifiers = {}
-    for name in names:
+    for key, (name, params) in candidates.items():
         stages = [classifier(name, **params)]
         if spec.uses_text() and name == "logistic_regression":
             stages = [to_used, classifier(name, features_col="used_features", **params)]
@@ -184,16 +190,17 @@ def fit_models(train: DataFrame, spec: FeatureSpec, names: list[str] | None = No
                 inputCol="features", outputCol="tree_features",
                 indices=tree_columns(to_used.transform(featurised), used, spec))
             stages = [to_tree, classifier(name, features_col="tree_features", **params)]
-        classifiers[name] = Pipeline(stages=stages).fit(featurised)
-    models = {name: PipelineModel(stages=[*feature_model.stages, *fitted.stages])
-              for name, fitted in classifiers.items()}
+        classifiers[key] = Pipeline(stages=stages).fit(featurised)
+    models = {key: PipelineModel(stages=[*feature_model.stages, *fitted.stages])
+              for key, fitted in classifiers.items()}
     return FittedModels(feature_model, models, classifiers)
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``score`` (class-1 probability) and ``prediction`` (score > 0.5)."""
     out = model.transform(df)
-    s = vector_to_array("probability")[1]
+    # A tree that saw only class 0 gives no probability of class 1.
+    s = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     return out.select(*keep, s.alias("score"),
                       (s > 0.5).cast("int").alias("prediction"))
 

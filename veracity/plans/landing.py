@@ -7,6 +7,8 @@ back from storage.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,6 +182,63 @@ def upsert_product_lines(spark: SparkSession, tables_dir: str,
     return merge_product_delivery(spark, root, delivery)
 
 
+def merge_landing_day(spark: SparkSession, table_root: str, delivery: DataFrame, day: date) -> list[tuple]:
+    """Merges one day's clean reviews into the table and rewrites only the review years they change.
+
+    The day is merged with the table as the days before left it, and its date is the version of the
+    years it writes: repeating a day leaves the same table. Returns (day, review year, inserted,
+    updated, unchanged, rows of the year afterwards).
+    """
+    version = int(day.strftime("%Y%m%d"))
+    old = versioned.read_parts(spark, table_root, "review_year", before=version)
+    years = [r.review_year for r in delivery.select("review_year").distinct().collect()]
+    same_year = F.col("review_year").isin([y for y in years if y is not None])
+    old = old.where(same_year | F.col("review_year").isNull() if None in years else same_year)
+    sizes = {r["review_year"]: r["count"] for r in old.groupBy("review_year").count().collect()}
+    stored = old.select(*(F.col(c).alias(f"old_{c}") for c in UPSERT_REVIEW_COLUMNS), F.lit(True).alias("known"))
+    matched = delivery.join(stored, [delivery[c].eqNullSafe(stored[f"old_{c}"]) for c in KEY], "left")
+    equal = F.lit(True)
+    for c in UPSERT_REVIEW_COLUMNS:
+        equal = equal & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    counts = matched.groupBy("review_year").agg(
+        F.count_if(F.col("known").isNull()).alias("n_inserted"),
+        F.count_if(F.col("known") & ~equal).alias("n_updated"),
+        F.count_if(F.col("known") & equal).alias("n_unchanged")).collect()
+    changed = [r.review_year for r in counts if r.n_inserted + r.n_updated]
+    if changed:
+        merged = ingest.merge_by_key(old, delivery, KEY, UPSERT_REVIEW_COLUMNS).drop("source")
+        merged = merged.withColumn("review_year", C.review_year())
+        in_changed = F.col("review_year").isin([y for y in changed if y is not None])
+        merged = merged.where(in_changed | F.col("review_year").isNull() if None in changed else in_changed)
+        versioned.replace_parts(merged.hint("rebalance", "review_year"), table_root, "review_year", version)
+    return [(day, r.review_year, r.n_inserted, r.n_updated, r.n_unchanged, sizes.get(r.review_year, 0) + r.n_inserted)
+            for r in counts]
+
+
+def daily_review_merges(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merges the delivery into the clean review table one landing day at a time, oldest first.
+
+    Returns what each day changed in each review year. Run again with the same ``output_dir``, it
+    goes through the same days and leaves the same table.
+    """
+    out = _out(spark, output_dir, "daily_merges")
+    data = ReviewData(spark, tables_dir)
+    root = f"{out}/reviews"
+    clean = data.clean.select(*UPSERT_REVIEW_COLUMNS, C.review_year().alias("review_year"))
+    versioned.replace_parts(clean.hint("rebalance", "review_year"), root, "review_year", 0)
+    accepted = (_parsed_review_lines(data.review_lines).where(F.col("reason").isNull())
+                .withColumn("landing_day", C.utc_day("landed_at")))
+    delivered = ingest.latest_per_key(accepted, ["landing_day", *KEY]).select(
+        "landing_day", *UPSERT_REVIEW_COLUMNS, C.review_year().alias("review_year"))
+    reports.write_table(delivered, f"{out}/delivered", ["landing_day"])
+    delivered = spark.read.parquet(f"{out}/delivered")
+    days = [r.landing_day for r in delivered.select("landing_day").distinct().orderBy("landing_day").collect()]
+    changes = [row for day in days for row in merge_landing_day(
+        spark, root, delivered.where(F.col("landing_day") == day).drop("landing_day"), day)]
+    return spark.createDataFrame(changes, "landing_day date, review_year int, n_inserted bigint, n_updated bigint, "
+                                          "n_unchanged bigint, n_after bigint")
+
+
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per reject reason ('accepted' for none) of the dump and of the delivery."""
     data = ReviewData(spark, tables_dir)

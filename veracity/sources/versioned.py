@@ -38,3 +38,29 @@ def commit(df: DataFrame, root: str) -> int:
     (df.withColumn("version", F.lit(version)).write.mode("append")
      .partitionBy("version").parquet(root))
     return version
+
+
+def read_parts(spark: SparkSession, root: str, part: str, before: int | None = None) -> DataFrame:
+    """The newest version of each value of ``part``, of versions below ``before`` if given.
+
+    For tables written by ``replace_parts``. Only the folders of these versions are read.
+    """
+    table = spark.read.parquet(root)
+    if before is not None:
+        table = table.where(F.col("version") < before)
+    # One row per value of the partition column.
+    newest = table.groupBy(part).agg(F.max("version").alias("version")).collect()
+    current = F.lit(False)
+    for value, version in newest:
+        current = current | (F.col(part).eqNullSafe(F.lit(value)) & (F.col("version") == version))
+    return table.where(current).drop("version")
+
+
+def replace_parts(df: DataFrame, root: str, part: str, version: int) -> None:
+    """Writes ``df``, whole new contents of some values of ``part``, as their given version.
+
+    Files of other values and of earlier versions stay as they are. Writing a version again
+    replaces it, so a job that was broken off can be repeated.
+    """
+    (df.withColumn("version", F.lit(version)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part, "version").parquet(root))

@@ -1,5 +1,6 @@
 """Token alignment against whole-text encoding by both libraries and a plain walk over the bytes."""
 
+import hashlib
 import os
 from collections import Counter
 
@@ -63,7 +64,9 @@ def _expected():
 def test_alignment_equals_whole_text_encoding(spark):
     docs = spark.createDataFrame([(n, t, "x", 1) for n, t in enumerate(TEXTS)],
                                  "doc_id long, text string, groups string, n_a int").repartition(3)
-    found = {r.doc_id: tuple(r)[1:] for r in align_tokens(docs, A, B, scratch_path(spark, "aligned")).collect()}
+    aligned = align_tokens(docs, A, B, scratch_path(spark, "aligned")).collect()
+    assert all(r.groups_sha256 == (hashlib.sha256(r.groups.encode()).hexdigest() if r.groups else "") for r in aligned)
+    found = {r.doc_id: tuple(r)[1:-1] for r in aligned}
     expected = _expected()
     assert expected[9] == (0, 0, 0, 0, 0, 0, "") and expected[8][0] > 5     # a text with the space mark has no tokens
     assert found == expected
@@ -77,5 +80,5 @@ def test_pointers_lead_to_the_last_token_of_each_group():
 
 def test_no_texts_and_no_rows(spark):
     rows = spark.createDataFrame([(1, None), (1, None), (None, "")], "doc_id long, text string")
-    assert [tuple(r)[1:] for r in align_tokens(rows, A, B, scratch_path(spark, "aligned")).collect()] == [(0, 0, 0, 0, 0, 0, "")] * 3
+    assert [tuple(r)[1:] for r in align_tokens(rows, A, B, scratch_path(spark, "aligned")).collect()] == [(0, 0, 0, 0, 0, 0, "", "")] * 3
     assert align_tokens(rows.limit(0), A, B, scratch_path(spark, "aligned")).count() == 0

@@ -122,11 +122,8 @@ def edit_fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame
 def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the tokens of two tokenizers end together in each document, and how usual those links are."""
     folder = os.environ["TOKENIZER_DIR"]
-    aligned = align_tokens(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
-                           os.path.join(folder, "piece_bpe_32k.model"), scratch_path(spark, "aligned"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-                          digest.alias("groups_sha256"))
+    return align_tokens(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                        os.path.join(folder, "piece_bpe_32k.model"), scratch_path(spark, "aligned")).drop("groups")
 
 
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,7 +142,8 @@ class Aligner:
 
 def write_alignments(docs: DataFrame, tokenizer_a_file: str, model_b_file: str, folder: str,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Writes and returns rows (doc_id, n_a, n_b, n_links, links, groups), one for each text."""
+    """Writes and returns rows (doc_id, n_a, n_b, n_links, links, groups, groups_sha256), one for
+    each text."""
     with open(tokenizer_a_file, encoding="utf-8") as a, open(model_b_file, "rb") as b:
         files = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
 
@@ -168,6 +169,7 @@ def write_alignments(docs: DataFrame, tokenizer_a_file: str, model_b_file: str,
 
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
      .mapInArrow(align, "doc_id long, n_a long, n_b long, n_links long, links binary, groups string")
+     .withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)))
      .write.options(**{"compression": "zstd", "parquet.block.size": FILE_BLOCK_BYTES}).parquet(folder))
     return docs.sparkSession.read.parquet(folder)
 
@@ -192,13 +194,15 @@ def _links(texts) -> np.ndarray:
 
 def align_tokens(docs: DataFrame, tokenizer_a_file: str, model_b_file: str, folder: str,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per text: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups.
+    """One row per text: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups, groups_sha256.
 
     ``n_a`` and ``n_b`` count the tokens. ``n_best`` counts the links whose ids are linked as often,
     over all texts, as any id of A with that id of B; ``count_sum`` adds up how often each link's ids
     are linked. ``groups`` lists the ids, as in ``a1,a2|b1;a3|b2,b3``. Null and empty texts, and
     texts that either tokenizer changes, have no tokens: zeros and an empty string. Repeated rows
-    count each time; other columns are not looked at. The tokenizers' files are read once, on the
+    count each time; other columns are not looked at. Read ``groups_sha256`` (hexadecimal; empty for
+    no tokens) instead of ``groups`` to compare texts: groups are long, and rows wait in memory while
+    Python adds up their links. The tokenizers' files are read once, on the
     driver; alignments are written to ``folder``, which must not exist.
     """
     alignments = write_alignments(docs, tokenizer_a_file, model_b_file, folder, id_col, text_col)
@@ -209,7 +213,6 @@ def align_tokens(docs: DataFrame, tokenizer_a_file: str, model_b_file: str, fold
     np.maximum.at(highest, ids_b, counts)
     table = docs.sparkSession.sparkContext.broadcast((pairs, counts, counts == highest[ids_b]))
 
-    # Only the links go through Python; the written groups are several times as long as the texts.
     @F.pandas_udf("n_best long, count_sum long")
     def totals(links):
         import pandas as pd
@@ -227,4 +230,4 @@ def align_tokens(docs: DataFrame, tokenizer_a_file: str, model_b_file: str, fold
 
     return alignments.withColumn("_totals", totals("links")).select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "_totals.n_best", "_totals.count_sum",
-        "groups")
+        "groups", "groups_sha256")

@@ -15,10 +15,12 @@ import argparse
 import inspect
 import sys
 
-from veracity.plans import exploration, landing, modelling, preparation, reporting, text_features
+from veracity.plans import (exploration, landing, model_selection, modelling, preparation, recommendations,
+                            reporting, text_features)
 from veracity.session import build_session
 
-PLAN_MODULES = [preparation, exploration, text_features, reporting, landing, modelling]
+PLAN_MODULES = [preparation, exploration, text_features, reporting, landing, modelling, model_selection,
+                recommendations]
 
 
 def available_jobs() -> dict:

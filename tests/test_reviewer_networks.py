@@ -58,3 +58,23 @@ def test_chains_and_popular_texts_form_groups(spark):
 def test_no_reviews_no_links(spark):
     assert reviewer_links.similar_reviewers(spark.createDataFrame([], "user_id string, parent_asin string")).count() == 0
     assert reviewer_links.copying_groups(spark.createDataFrame([], "user_id string, copied_text string")).count() == 0
+
+
+def test_queue_lists_fakes_and_copies_of_earlier_posters(spark):
+    """Reviews made up for the test."""
+    text, own = "this drill <b>works</b> very well", "I say the same every time"
+    rows = [("b", 5, text, 1, "dump"), ("a", 5, text.upper(), 1, "delivery"), ("c", 9, text + "!!", 1, "delivery"),
+            ("b", 9, text, 1, "delivery"), ("d", 7, own, 1, "delivery"), ("d", 8, own, 1, "delivery"),
+            ("e", 8, "too short", 0, "delivery"), ("f", 9, "too short", 1, "delivery"), ("g", 9, None, None, "delivery"),
+            ("h", 9, text, 0, "dump"), ("i", None, text, None, "delivery")]
+    reviews = spark.createDataFrame([(u, "A", ts, "P", votes, False, t, source) for u, ts, t, votes, source in rows],
+                                    "user_id string, asin string, timestamp bigint, parent_asin string, "
+                                    "helpful_vote bigint, verified_purchase boolean, text string, source string")
+    found = {(r.user_id, r.timestamp): (r.is_fake, r.is_copied, r.copied_from)
+             for r in reviewer_networks.suspicious_deliveries(reviews).collect()}
+    assert found == {("c", 9): (0, True, "a"), ("e", 8): (1, False, None), ("i", None): (None, True, "a")}
+
+
+def test_queue_of_a_delivery_has_one_row_per_review(spark, data_root):
+    rows = reviewer_networks.moderation_queue(spark, f"{data_root.rstrip('/')}/sf0.001").collect()
+    assert len({(r.user_id, r.asin, r.timestamp) for r in rows}) == len(rows) > 0

@@ -34,6 +34,32 @@ def copied_review_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviewer_links.copying_groups(reviews.select("user_id", copied.alias("copied_text")))
 
 
+def suspicious_deliveries(reviews: DataFrame) -> DataFrame:
+    """Delivered reviews that are potentially fake or copy a text that others posted first.
+
+    ``reviews`` are those of a merged review table, with their ``source``. First posters are all who
+    posted a text at its earliest known time; ``copied_from`` names the one with the smallest id.
+    """
+    text = C.clean_text("text")
+    long_text = F.when(C.word_count(text) >= MIN_COPIED_WORDS, F.sha2(text, 256))
+    reviews = reviews.select(*cleaning.REVIEW_KEY, "parent_asin", "source", C.label_fake().alias("is_fake"),
+                             long_text.alias("text_id"))
+    own = (reviews.where("text_id IS NOT NULL AND timestamp IS NOT NULL").groupBy("text_id", "user_id")
+           .agg(F.min("timestamp").alias("own_first")))
+    first = own.groupBy("text_id").agg(F.min(F.struct("own_first", "user_id")).alias("first"))
+    delivered = (reviews.where(F.col("source") == "delivery").join(first, "text_id", "left")
+                 .join(own, ["text_id", "user_id"], "left"))
+    copied = F.col("first").isNotNull() & ~F.col("own_first").eqNullSafe(F.col("first.own_first"))
+    return delivered.withColumn("is_copied", copied).where((F.col("is_fake") == 1) | F.col("is_copied")).select(
+        *cleaning.REVIEW_KEY, "parent_asin", "is_fake", "is_copied",
+        F.when(F.col("is_copied"), F.col("first.user_id")).alias("copied_from"))
+
+
+def moderation_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly delivered reviews that a moderator should see, checked against all reviews known so far."""
+    return suspicious_deliveries(landing.upsert_review_lines(spark, tables_dir))
+
+
 SIMILAR_REVIEWERS = f"""
 WITH reviewed AS (
   SELECT user_id, parent_asin FROM ({review_sql.VALIDATED_REVIEWS}) WHERE reject_reason IS NULL

@@ -5,89 +5,104 @@ occurs again counts as a new one through its occurrence number. The k-mers are d
 by hash. Each bin keeps its two smallest in the order in which they stand in the text, as one hash
 of that pair. Texts agree on a bin if they have the same k-mers there in the same order, so moving
 text around costs likeness as changing it does.
+
+All of it is column expressions. A k-mer is one long: its hash in the high bits, its place in the
+low ones, so that sorting brings equal k-mers together in text order.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
-
-from veracity.llm.arrow_text import text_slices
 
 KMER = 10
 BIN_BITS = 6
-#: Fills up a text shorter than a k-mer; no character has this number.
-NO_CHARACTER = 0x110000
-_BASE = 0x9E3779B97F4A7C15
-_POWERS = {n: np.uint64(pow(_BASE, n, 1 << 64)) for n in range(1, KMER)}
-_MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
-_BIN_STARTS = np.arange(1 << BIN_BITS, dtype=np.uint64) << np.uint64(64 - BIN_BITS)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(30)) * _MIX[0]
-    x = (x ^ x >> np.uint64(27)) * _MIX[1]
-    return x ^ x >> np.uint64(31)
-
-
-def kmer_hashes(characters: np.ndarray) -> np.ndarray:
-    """A hash of the k-mer at each place; a shorter text is one k-mer."""
-    if 0 < len(characters) < KMER:
-        characters = np.append(characters, [NO_CHARACTER] * (KMER - len(characters)))
-    runs, width = characters.astype(np.uint64), 1
-    while width < KMER:  # a run is the run before it and what it lacks, which may overlap
-        step = min(width, KMER - width)
-        runs = runs[:-step] * _POWERS[step] + runs[step:]
-        width += step
-    return _mix(runs)
-
-
-def _sorted_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.uint64]:
-    """Hashes in order, with their places in the low bits, and how many bits those take."""
-    bits = np.uint64(len(hashes).bit_length())
-    places = np.arange(len(hashes), dtype=np.uint64)
-    ordered = np.sort(hashes >> bits << bits | places)
-    return ordered, (ordered & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64), bits
-
-
-def fingerprint(characters: np.ndarray) -> np.ndarray:
-    """One integer for each bin that has k-mers, which its first bits name; none for an empty text."""
-    if not len(characters):
-        return np.zeros(0, np.int32)
-    hashes = kmer_hashes(characters)
-    ordered, places, bits = _sorted_places(hashes)
-    index = np.arange(len(ordered))
-    again = np.append(False, ordered[1:] >> bits == ordered[:-1] >> bits)
-    number = index - np.maximum.accumulate(np.where(again, 0, index))
-    numbered = _mix(hashes[places] + number.astype(np.uint64) * _MIX[1])
-
-    ordered, chosen, _ = _sorted_places(numbered)
-    first = np.searchsorted(ordered, _BIN_STARTS)
-    end = np.append(first[1:], len(ordered))
-    filled = first < end
-    first, end = first[filled], end[filled]
-    a, b = chosen[first], chosen[np.minimum(first + 1, end - 1)]  # the same one if the bin has no other
-    swapped = places[b] < places[a]
-    a, b = np.where(swapped, b, a), np.where(swapped, a, b)
-    pairs = _mix(_mix(numbered[a]) + numbered[b]) >> np.uint64(BIN_BITS)
-    return ((_BIN_STARTS[filled] | pairs) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-
-
-def _fingerprints(texts: pa.Array) -> pa.Array:
-    found = [np.zeros(0, np.int32)]
-    for _, data, offsets in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
-        whole = data.tobytes()
-        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            found.append(fingerprint(np.frombuffer(whole[start:end].decode().encode("utf-32-le"), np.uint32)))
-    return pa.ListArray.from_arrays(np.cumsum([len(x) for x in found], dtype=np.int32), np.concatenate(found))
-
-
-def edit_fingerprint(text: Column) -> Column:
-    """The text's fingerprint as an array; null texts count as empty."""
-    return F.arrow_udf(_fingerprints, ArrayType(IntegerType()))(text)
+#: Places count the bytes of a text with four bytes a character, of which a row holds at most 2^31.
+PLACE_BITS = 31
+_PLACE = (1 << PLACE_BITS) - 1
+_BIN = -1 << (64 - BIN_BITS)
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body's own lambdas read it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _hash_of(kmer: Column) -> Column:
+    return kmer.bitwiseAND(F.lit(~_PLACE))
+
+
+def _place_of(kmer: Column) -> Column:
+    return kmer.bitwiseAND(F.lit(_PLACE))
+
+
+def _bin_of(kmer: Column) -> Column:
+    return kmer.bitwiseAND(F.lit(_BIN))
+
+
+def _sorted_kmers(text: Column) -> Column:
+    """Every k-mer of the text; a shorter text is one."""
+    def hashed(codes: Column) -> Column:
+        last = F.greatest(F.length(codes) - 4 * KMER, F.lit(0)) + 1
+        return F.transform(F.sequence(F.lit(1), last, F.lit(4)), lambda at: _hash_of(
+            F.xxhash64(F.substr(codes, at, F.lit(4 * KMER)))).bitwiseOR(at.cast("long")))
+
+    return F.sort_array(_with(F.encode(text, "UTF-32"), hashed))
+
+
+def _repeats(kmers: Column) -> Column:
+    """The k-mers that stood in the text before."""
+    return _with(kmers, lambda k: F.filter(k, lambda x, i: F.get(k, i - 1) >= _hash_of(x)))
+
+
+def _renumbered(repeats: Column) -> Column:
+    """Repeated k-mers hashed anew with their occurrence numbers, sorted."""
+    def number(k: Column) -> Column:
+        starts = F.filter(F.transform(k, lambda x, i: F.when(
+            (i == 0) | (F.get(k, i - 1) < _hash_of(x)), i)), lambda i: i.isNotNull())
+        runs = _with(starts, lambda s: F.transform(s, lambda at, j: F.sequence(
+            F.lit(1), F.coalesce(F.get(s, j + 1), F.size(k)) - at)))
+        return F.zip_with(k, F.flatten(runs), lambda x, n: _hash_of(
+            F.xxhash64(_hash_of(x), n)).bitwiseOR(_place_of(x)))
+
+    return F.sort_array(_with(repeats, number))
+
+
+def _smallest(kmers: Column) -> Column:
+    """The first two of each bin, and those behind a repeated k-mer: among them are the two
+    smallest different k-mers of each bin."""
+    later = _with(kmers, lambda k: F.filter(k, lambda x, i: (F.get(k, i - 2) < _bin_of(x)) | (
+        F.get(k, i - 2) >= _hash_of(F.get(k, i - 1)))))
+    return F.concat(F.slice(kmers, 1, 2), later)
+
+
+def _signatures(kmers: Column) -> Column:
+    """One integer for each bin, which its first bits name: a hash of its two smallest k-mers in
+    text order, or of the only one."""
+    def sign(k: Column, x: Column, i: Column) -> Column:
+        following = F.get(k, i + 1)
+        other = F.when(_bin_of(following) == _bin_of(x), following).otherwise(x)
+        swapped = _place_of(other) < _place_of(x)
+        pair = F.xxhash64(_hash_of(F.when(swapped, other).otherwise(x)), _hash_of(F.when(swapped, x).otherwise(other)))
+        signature = F.shiftright(_bin_of(x).bitwiseOR(F.shiftrightunsigned(pair, BIN_BITS)), 32).cast("int")
+        return F.when((i == 0) | (F.get(k, i - 1) < _bin_of(x)), signature)
+
+    return _with(kmers, lambda k: F.filter(F.transform(k, lambda x, i: sign(k, x, i)), lambda h: h.isNotNull()))
+
+
+def with_fingerprint(docs: DataFrame, text_col: str, output_col: str) -> DataFrame:
+    """Adds the text's fingerprint: an array of integers, one for each bin that has k-mers.
+
+    A text shorter than a k-mer is one k-mer. Null and empty texts have an empty fingerprint.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    firsts = F.array_except(_smallest(F.col("_kmers")), F.col("_repeats"))
+    found = _signatures(F.sort_array(F.concat(firsts, _renumbered(F.col("_repeats")))))
+    return (docs.withColumn("_kmers", _sorted_kmers(text)).withColumn("_repeats", _repeats(F.col("_kmers")))
+            .withColumn(output_col, F.when(text != "", found).otherwise(F.array().cast("array<int>")))
+            .drop("_kmers", "_repeats"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -133,9 +148,10 @@ def edited_fingerprints(docs: DataFrame, slots: int, id_col: str = "doc_id", tex
     quarter = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), F.length("text") - quarter),
                       F.substr(F.lead("text", 1, "").over(following), F.lit(1), quarter))
-    return (rows.withColumn("fingerprint", edit_fingerprint(F.col("text")))
+    both = (with_fingerprint(rows, "text", "fingerprint")
             .select("*", edited.alias("edited"), F.lead("fingerprint").over(following).alias("_next"))
-            .where("_extra = 0").withColumn("edited_fingerprint", edit_fingerprint(F.col("edited")))
+            .where("_extra = 0"))
+    return (with_fingerprint(both, "edited", "edited_fingerprint")
             .select("doc_id", F.length("text").cast("long").alias("n_chars"), "edited", "fingerprint",
                     "edited_fingerprint", likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                     likeness(F.col("fingerprint"), F.col("_next")).alias("near_next")))

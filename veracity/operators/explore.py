@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veracity.functions import columns as C
+from veracity.operators import metrics
 
 
 def _share_of_total(grouped: DataFrame, count_col: str, by: list[str] | None = None,
@@ -236,25 +237,55 @@ def profile_columns(df: DataFrame, approx: bool = False) -> DataFrame:
             .select("column_name", "n_rows", "n_null", "n_distinct"))
 
 
-def numeric_summary(sources: list[tuple[DataFrame, list[str]]], approx: bool = False,
-                    accuracy: int = 10000) -> DataFrame:
-    """Count, min, quartiles, max, mean and sample deviation per numeric column.
+def numeric_summary(sources: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Count, min, exact quartiles, max, mean and sample deviation per numeric column.
 
-    ``sources`` pairs a DataFrame with the columns summarised from it; all
-    columns of one source are aggregated in a single pass. Exact quartiles use
-    ``percentile`` (linear interpolation between closest ranks), whose buffer
-    holds one counter per distinct value; ``approx=True`` uses
-    ``percentile_approx`` sketches of bounded size.
+    ``sources`` pairs a DataFrame with the columns summarised from it; no name may come twice. Each
+    source is read once, into one row per distinct value with its count. Running totals over ranges of values then give
+    every value its places in sorted order, so no task holds all distinct values of a column.
+    Quartiles interpolate linearly between the closest places. A column without values has n = 0.
     """
+    counts = None
+    for df, names in sources:
+        values = F.array(*[F.struct(F.lit(name).alias("column_name"),
+                                    F.col(name).cast("double").alias("x")) for name in names])
+        part = (df.select(F.inline(values)).filter(F.col("x").isNotNull())
+                .groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("n")))
+        counts = part if counts is None else counts.unionByName(part)
+    ranked = metrics.prefix_sums(counts, ["column_name"], "x", ["n"])
+    x, n, total = F.col("x"), F.col("n"), F.col("total")
+    totals = ranked.groupBy("column_name").agg(F.sum(n).alias("total"),
+                                               (F.sum(x * n) / F.sum(n)).alias("mean"))
+    first = total - F.col("cum_n")  # place of the value's first occurrence, from 0
+
+    def quartile(share: float) -> F.Column:
+        place = (total - 1) * share
+        at = [F.max(F.when((first <= p) & (p < first + n), x)) for p in (F.floor(place), F.ceil(place))]
+        part = F.max(place - F.floor(place))
+        return F.when(part == 0, at[0]).otherwise((1 - part) * at[0] + part * at[1])
+
+    # One row per column: a proven bound, so broadcasting it is safe.
+    summary = ranked.join(F.broadcast(totals), "column_name").groupBy("column_name").agg(
+        F.sum(n).alias("n"), F.min(x).alias("min"), quartile(0.25).alias("q1"),
+        quartile(0.5).alias("median"), quartile(0.75).alias("q3"), F.max(x).alias("max"),
+        F.max("mean").alias("mean"),
+        F.when(F.sum(n) > 1, F.sqrt(F.try_divide(F.sum(n * (x - F.col("mean")) ** 2), F.sum(n) - 1)))
+        .alias("stddev"))
+    names = counts.sparkSession.createDataFrame(
+        [(name,) for _, names in sources for name in names], "column_name string")
+    return (names.join(summary, "column_name", "left")
+            .withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint")))
+
+
+def approx_numeric_summary(sources: list[tuple[DataFrame, list[str]]],
+                           accuracy: int = 10000) -> DataFrame:
+    """As ``numeric_summary``, in a single aggregate with quartiles from sketches of bounded size."""
     parts = []
     for df, names in sources:
         aggs = []
         for name in names:
             x = F.col(name).cast("double")
-            if approx:
-                q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-            else:
-                q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+            q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
             aggs.append(F.struct(F.lit(name).alias("column_name"), F.count(x).alias("n"),
                                  F.min(x).alias("min"), q.alias("q"), F.max(x).alias("max"),
                                  F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev")))

@@ -114,7 +114,7 @@ def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric summary of ratings, votes and prices with sketched quartiles."""
-    return explore.numeric_summary(_numeric_inputs(ReviewData(spark, tables_dir)), approx=True)
+    return explore.approx_numeric_summary(_numeric_inputs(ReviewData(spark, tables_dir)))
 
 
 def duplicate_text_reviews(spark: SparkSession, tables_dir: str, min_users: int = 2) -> DataFrame:

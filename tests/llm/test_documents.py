@@ -210,3 +210,15 @@ def test_special_tokens_and_letters_that_gain_marks_keep_the_tokenizers_ids(spar
     expected = [zlib.crc32(np.array(tokenizer.encode(t, add_special_tokens=False).ids + [1], "<u4").tobytes()) for t in texts]
     found = token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file).collect()
     assert [r.ids_crc32 for r in sorted(found)] == expected
+
+
+def test_secrets_in_very_long_texts(spark):
+    """Texts made up for the test: one unbroken random string, and very many keys."""
+    rng = random.Random(2)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["%016x" % rng.getrandbits(64) for _ in range(20_000)]
+    docs = spark.createDataFrame([(1, "".join(rng.choices(symbols, k=500_000))), (2, " é ".join(keys))], "doc_id long, text string")
+    ordinary = spark.createDataFrame([(i, "readWholeTable parse_request_header ordinary identifiers") for i in range(50)], "doc_id long, text string")
+    rows = {r.doc_id: r.secrets for r in find_secrets(docs, fit_string_models(labelled_strings(ordinary))).collect()}
+    assert [(s.start, s.end, s.kind) for s in rows[1]] == [(0, 500_000, "random")]
+    assert [(s.start, s.end, s.kind) for s in rows[2]] == [(19 * i, 19 * i + 16, "hex") for i in range(20_000)]

@@ -22,6 +22,8 @@ LONG_STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{6,}"
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = 64
+#: Matches of a text that are placed together.
+BLOCK = 128
 #: Weight of a character's overall share, in pairs.
 PRIOR = 16
 
@@ -43,12 +45,29 @@ def _spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
 
     gaps = F.split(text, pattern, -1)
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(gaps) - 1).alias("gap"), found.alias("match"))
-    placed = F.aggregate(pairs, F.struct(none.alias("spans"), F.lit(0).alias("at")), add)
-    return F.when(F.size(found) > 0, placed.spans).otherwise(none)
 
+    # Appending to an array copies it, so matches are placed block by block, then the blocks.
+    start = F.struct(none.alias("spans"), F.lit(0).alias("at"))
+    blocks = F.get(F.transform(F.array(pairs), lambda all_: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(BLOCK)),
+        lambda first: F.aggregate(F.slice(all_, first, BLOCK), start, add))), F.lit(0))
 
-def _pair_code(text: Column, at: Column) -> Column:
-    return F.ascii(F.substr(text, at, F.lit(1))) * 128 + F.ascii(F.substr(text, at + 1, F.lit(1)))
+    def move(state, block):
+        moved = F.transform(block.spans, lambda s: F.struct(
+            (s.start + state.at).alias("start"), s.rank.alias("rank"), (s.end + state.at).alias("end"), s.kind.alias("kind")))
+        return F.struct(F.concat(state.blocks, F.array(moved)).alias("blocks"), (state.at + block.at).alias("at"))
+
+    no_blocks = F.array().cast("array<array<struct<start:int,rank:int,end:int,kind:string>>>")
+    placed = F.aggregate(blocks, F.struct(no_blocks.alias("blocks"), F.lit(0).alias("at")), move)
+    return F.when(F.size(found) > 0, F.flatten(placed.blocks)).otherwise(none)
+
+
+def _pair_codes(string: Column) -> Column:
+    """A number for each pair of characters in a row, and a null for the last character."""
+    characters = F.transform(F.split(string, ""), F.ascii)
+    # Bound once by the outer transform; the inner one looks it up for every character.
+    return F.get(F.transform(F.array(characters), lambda all_: F.transform(
+        all_, lambda c, i: c * 128 + F.get(all_, i + 1))), F.lit(0))
 
 
 def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -76,9 +95,8 @@ def fit_string_models(samples: DataFrame) -> list[float]:
     ``samples`` has string and is_random. The chance of a character after another leans on how
     common it is in all, as far as the pair is rare.
     """
-    at = F.explode(F.sequence(F.lit(1), F.length("string") - 1))
-    counts = (samples.where(F.length("string") > 1).select("is_random", "string", at.alias("at"))
-              .groupBy("is_random", _pair_code(F.col("string"), F.col("at")).alias("code")).count().collect())
+    counts = (samples.select("is_random", F.explode(_pair_codes(F.col("string"))).alias("code"))
+              .where("code is not null").groupBy("is_random", "code").count().collect())
     pairs: dict[bool, dict[int, int]] = {True: {}, False: {}}
     firsts: dict[bool, dict[int, int]] = {True: {}, False: {}}
     seconds: dict[bool, dict[int, int]] = {True: {}, False: {}}
@@ -108,9 +126,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text",
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
 
     def is_random(string):
-        steps = F.sequence(F.lit(1), F.length(string) - 1)
-        return F.aggregate(steps, F.lit(0.0), lambda total, at: total + F.get(
-            table, _pair_code(string, at))) >= threshold
+        return F.aggregate(_pair_codes(string), F.lit(0.0), lambda total, code: total + F.coalesce(
+            F.get(table, code), F.lit(0.0))) >= threshold
 
     known = F.concat(
         _spans(text, ASSIGN, "assign", lambda m: F.length(F.regexp_extract(m, ASSIGN, 2)) >= 12),

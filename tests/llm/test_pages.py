@@ -73,3 +73,15 @@ def test_pieces_match_the_library(spark):
         assert row.restored and row.n_pieces == len(row.ids)
     with open(path, "rb") as file:
         assert load_pieces(file.read()).decode(library.encode("a b")) == "a b"
+
+
+def test_all_that_readers_see_is_shown():
+    assert render_page('<p><span aria-hidden="true">seen</span> <input type="submit" value="Send"><input value="typed">') == "seen Send"
+    assert render_page('<ol start="4"><li>a<li value="9">b<li>c</ol>') == "4. a\n9. b\n10. c"
+    table = "<table><tr><td colspan=2>ab<td>c<tr><td>d<td>e<td>f</table>"
+    first, second = render_page(table).split("\n")
+    assert first.index("c") == second.index("f")
+
+
+def test_very_many_open_elements():
+    assert render_page("<b>x" * 100_000) == "x" * 100_000

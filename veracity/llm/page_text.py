@@ -8,6 +8,7 @@ carry their bullet or number, and table cells line up in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from html.parser import HTMLParser
 
@@ -75,6 +76,10 @@ class _Text:
         return "".join(self.parts)
 
 
+#: Browsers read no cell as wider than this many columns.
+MAX_SPAN = 1000
+
+
 class PageRenderer(HTMLParser):
     """Builds the open elements of a page and writes its visible text as they close."""
 
@@ -83,6 +88,8 @@ class PageRenderer(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.n_open: Counter[str] = Counter()  # spares a search through very many open elements
+        self.spans: list[int] = []  # columns of each open cell
         self.hidden = 0  # number of open elements down to the first hidden one
         self.texts = [_Text()]
         self.tables: list[list[list[str]]] = []
@@ -96,7 +103,7 @@ class PageRenderer(HTMLParser):
         if tag not in IN_HEAD:
             self._end_head()
         closes, bound = CLOSES.get(tag, ({"p"}, {"td", "th", "table", "li"}) if tag in BLOCKS else (set(), set()))
-        for at in range(len(self.open) - 1, -1, -1):
+        for at in range(len(self.open) - 1, -1, -1) if any(self.n_open[t] for t in closes) else ():
             if self.open[at] in bound:
                 break
             if self.open[at] in closes:
@@ -107,23 +114,27 @@ class PageRenderer(HTMLParser):
                 text = self.texts[-1]
                 text.breaks += tag == "br" and bool(text.parts)
                 text.line(1)
+            if (not self.hidden and tag == "input" and "hidden" not in attributes
+                    and (attributes.get("type") or "").lower() in ("submit", "reset", "button")
+                    and not HIDDEN_STYLE.search(attributes.get("style") or "")):
+                self.texts[-1].write(attributes.get("value") or "")
             return
         self.open.append(tag)
+        self.n_open[tag] += 1
         if self.hidden:
             return
-        if (tag in UNSEEN or tag in UNSEEN_IN_FIGURES and ("svg" in self.open or "math" in self.open)
-                or "hidden" in attributes or attributes.get("aria-hidden") == "true"
-                or HIDDEN_STYLE.search(attributes.get("style") or "")):
+        if (tag in UNSEEN or tag in UNSEEN_IN_FIGURES and (self.n_open["svg"] or self.n_open["math"])
+                or "hidden" in attributes or HIDDEN_STYLE.search(attributes.get("style") or "")):
             self.hidden = len(self.open)
             return
         if tag in BLOCKS:
             self.texts[-1].line(2 if tag in SPACED and not (tag in ("ul", "ol") and self.lists) else 1)
         if tag in ("ul", "ol"):
-            self.lists.append(0 if tag == "ol" else -1)
+            self.lists.append(_number(attributes.get("start"), 1) - 1 if tag == "ol" else -1)
         elif tag == "li":
             number = self.lists[-1] if self.lists else -1
             if number >= 0:
-                self.lists[-1] = number = number + 1
+                self.lists[-1] = number = _number(attributes.get("value"), number + 1)
             indent = "  " * max(len(self.lists) - 1, 0)
             self.texts[-1].write(indent + (f"{number}." if number > 0 else "-"), keep_space=True)
             self.texts[-1].space = True
@@ -134,8 +145,11 @@ class PageRenderer(HTMLParser):
             self.tables[-1].append([])
         elif tag in ("td", "th") and self.tables:
             self.texts.append(_Text())
+            self.spans.append(min(_number(attributes.get("colspan"), 1), MAX_SPAN))
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.n_open[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at] == tag:
                 self._close(at)
@@ -149,19 +163,20 @@ class PageRenderer(HTMLParser):
         if not self.hidden:
             if self.cdata_elem == "textarea":
                 data = unescape(data)
-            self.texts[-1].write(data, keep_space="pre" in self.open or "textarea" in self.open)
+            self.texts[-1].write(data, keep_space=bool(self.n_open["pre"] or self.n_open["textarea"]))
 
     def _close(self, at: int) -> None:
         """Closes the element at this depth and all inside it."""
         while len(self.open) > at:
             tag = self.open.pop()
+            self.n_open[tag] -= 1
             if self.hidden:
                 self.hidden = 0 if len(self.open) < self.hidden else self.hidden
                 continue
             if tag in ("td", "th") and self.tables:
                 cell = str(self.texts.pop())
                 rows = self.tables[-1]
-                (rows[-1] if rows else rows.append([]) or rows[-1]).append(cell)
+                (rows[-1] if rows else rows.append([]) or rows[-1]).extend([cell] + [""] * (self.spans.pop() - 1))
             elif tag == "table" and self.tables:
                 caption, rows = str(self.texts.pop()), _align(self.tables.pop())
                 for part in (caption, rows):
@@ -180,6 +195,12 @@ class PageRenderer(HTMLParser):
         return str(self.texts[0])
 
 
+def _number(written: str | None, default: int) -> int:
+    """A positive number from an attribute, or the default."""
+    written = (written or "").strip()
+    return int(written) if re.fullmatch("0*[1-9][0-9]{0,8}", written) else default
+
+
 def _align(rows: list[list[str]]) -> str:
     """Rows of cells with the columns lined up. A cell of several lines keeps them."""
     split = [[cell.split("\n") for cell in row] for row in rows if any(row)]

@@ -4,6 +4,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from veracity.operators import cleaning
 from veracity.plans import landing
@@ -47,6 +48,23 @@ def test_only_changed_years_are_written_and_days_repeat_safely(spark, tmp_path):
     assert table() == {("a", "newer"), ("b", "fine"), ("c", "fine"), ("n", "new")}
 
 
+def test_a_day_writes_its_changes_and_not_whole_years(spark, tmp_path):
+    root = str(tmp_path / "reviews")
+    versioned.replace_parts(spark.range(1000).select(
+        F.concat(F.lit("u"), "id").alias("user_id"), F.lit("A").alias("asin"), F.lit(T18).alias("timestamp"),
+        *(F.lit(v).cast(t).alias(c) for c, t, v in (
+            ("parent_asin", "string", "P"), ("rating", "double", 5), ("helpful_vote", "bigint", None),
+            ("verified_purchase", "boolean", True), ("title", "string", None), ("text", "string", "fine"))),
+        F.lit(2018).alias("review_year")), root, "review_year", 0)
+    for n in range(1, 4):
+        day = spark.createDataFrame([_row("u1", T18, f"edit {n}", 2018), _row(f"new {n}", T18, year=2018)], SCHEMA)
+        assert landing.merge_landing_day(spark, root, day, dt.date(2024, 1, n)) == [(dt.date(2024, 1, n), 2018, 1, 1, 0, 1000 + n)]
+    assert spark.read.parquet(root).count() == 1000 + 3 * 2
+    landing.replace_changed_years(spark, root, [2018], dt.date(2024, 1, 3))
+    rows = versioned.read_parts(spark, root, "review_year").collect()
+    assert len(rows) == 1003 and [r.text for r in rows if r.user_id == "u1"] == ["edit 3"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_all_days_give_the_table_of_one_merge(spark, data_root, tmp_path, folder):
     tables_dir = f"{data_root.rstrip('/')}/{folder}"

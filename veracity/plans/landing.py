@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from veracity.functions import columns as C
 from veracity.operators import cleaning, explore, ingest, joins, models
 from veracity.plans.review_data import ReviewData
-from veracity.session import scratch_path
+from veracity.session import scratch_path, shared_root
 from veracity.sources import catalog, json_lines, reports, versioned
 
 KEY = cleaning.REVIEW_KEY
@@ -182,44 +182,64 @@ def upsert_product_lines(spark: SparkSession, tables_dir: str,
     return merge_product_delivery(spark, root, delivery)
 
 
+def _day_version(day: date) -> int:
+    """The day's digits and a 0, so that ``_day_version(day) + 1`` comes before the next day."""
+    return int(day.strftime("%Y%m%d0"))
+
+
 def merge_landing_day(spark: SparkSession, table_root: str, delivery: DataFrame, day: date) -> list[tuple]:
-    """Merges one day's clean reviews into the table and rewrites only the review years they change.
+    """Merges one day's clean reviews into the table, writing only to the review years they change.
 
-    The day is merged with the table as the days before left it, and its date is the version of the
-    years it writes: repeating a day leaves the same table. Returns (day, review year, inserted,
+    The day is merged with the table as the days before left it, and its date is the version of what
+    it writes: repeating a day leaves the same table. Only new and changed reviews are written, so a
+    day takes the space of its delivery, not of the years. Returns (day, review year, inserted,
     updated, unchanged, rows of the year afterwards).
     """
-    version = int(day.strftime("%Y%m%d"))
-    old = versioned.read_parts(spark, table_root, "review_year", before=version)
+    version = _day_version(day)
+    stored = versioned.read_stored(spark, table_root, "review_year", before=version)
     years = [r.review_year for r in delivery.select("review_year").distinct().collect()]
     same_year = F.col("review_year").isin([y for y in years if y is not None])
-    old = old.where(same_year | F.col("review_year").isNull() if None in years else same_year)
-    sizes = {r["review_year"]: r["count"] for r in old.groupBy("review_year").count().collect()}
-    stored = old.select(*(F.col(c).alias(f"old_{c}") for c in UPSERT_REVIEW_COLUMNS), F.lit(True).alias("known"))
-    matched = delivery.join(stored, [delivery[c].eqNullSafe(stored[f"old_{c}"]) for c in KEY], "left")
+    stored = stored.where(same_year | F.col("review_year").isNull() if None in years else same_year)
+    sizes = {r["review_year"]: r["count"] for r in
+             stored.where(F.col("kind") != versioned.UPDATED).groupBy("review_year").count().collect()}
+    # Hashes of a day's keys are small enough to send to the table's rows, which then need no shuffle.
+    hashes = delivery.select(F.xxhash64(*KEY).alias("key_hash")).distinct()
+    near = stored.withColumn("key_hash", F.xxhash64(*KEY)).join(hashes, "key_hash", "left_semi")
+    old = versioned.newest_rows(near, KEY).select(
+        *(F.col(c).alias(f"old_{c}") for c in UPSERT_REVIEW_COLUMNS), F.lit(True).alias("known"))
     equal = F.lit(True)
     for c in UPSERT_REVIEW_COLUMNS:
         equal = equal & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    kind = F.when(F.col("known").isNull(), versioned.INSERTED).when(~equal, versioned.UPDATED)
+    shared_root(spark)
+    matched = (delivery.join(old, [delivery[c].eqNullSafe(old[f"old_{c}"]) for c in KEY], "left")
+               .select(*UPSERT_REVIEW_COLUMNS, "review_year", kind.alias("kind")).checkpoint())
     counts = matched.groupBy("review_year").agg(
-        F.count_if(F.col("known").isNull()).alias("n_inserted"),
-        F.count_if(F.col("known") & ~equal).alias("n_updated"),
-        F.count_if(F.col("known") & equal).alias("n_unchanged")).collect()
-    changed = [r.review_year for r in counts if r.n_inserted + r.n_updated]
-    if changed:
-        merged = ingest.merge_by_key(old, delivery, KEY, UPSERT_REVIEW_COLUMNS).drop("source")
-        merged = merged.withColumn("review_year", C.review_year())
-        in_changed = F.col("review_year").isin([y for y in changed if y is not None])
-        merged = merged.where(in_changed | F.col("review_year").isNull() if None in changed else in_changed)
-        versioned.replace_parts(merged.hint("rebalance", "review_year"), table_root, "review_year", version)
+        F.count_if(F.col("kind") == versioned.INSERTED).alias("n_inserted"),
+        F.count_if(F.col("kind") == versioned.UPDATED).alias("n_updated"),
+        F.count_if(F.col("kind").isNull()).alias("n_unchanged")).collect()
+    if any(r.n_inserted + r.n_updated for r in counts):
+        changes = matched.where(F.col("kind").isNotNull()).hint("rebalance", "review_year", "kind")
+        versioned.change_parts(changes, table_root, "review_year", version)
     return [(day, r.review_year, r.n_inserted, r.n_updated, r.n_unchanged, sizes.get(r.review_year, 0) + r.n_inserted)
             for r in counts]
 
 
+def replace_changed_years(spark: SparkSession, table_root: str, years: list[int | None], day: date) -> None:
+    """Replaces review years by their rows as merged up to ``day``, so that readers need no earlier version."""
+    version = _day_version(day) + 1
+    merged = versioned.read_parts(spark, table_root, "review_year", before=version)
+    in_years = F.col("review_year").isin([y for y in years if y is not None])
+    merged = merged.where(in_years | F.col("review_year").isNull() if None in years else in_years)
+    versioned.replace_parts(merged.hint("rebalance", "review_year"), table_root, "review_year", version)
+
+
 def daily_review_merges(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merges the delivery into the clean review table one landing day at a time, oldest first.
 
-    Returns what each day changed in each review year. Run again with the same ``output_dir``, it
-    goes through the same days and leaves the same table.
+    Each day's changes are in the table before the next day is merged; after the last one, the changed
+    years are replaced once. Returns what each day changed in each review year. Run again with the
+    same ``output_dir``, it goes through the same days and leaves the same table.
     """
     out = _out(spark, output_dir, "daily_merges")
     data = ReviewData(spark, tables_dir)
@@ -235,6 +255,9 @@ def daily_review_merges(spark: SparkSession, tables_dir: str, output_dir: str |
     days = [r.landing_day for r in delivered.select("landing_day").distinct().orderBy("landing_day").collect()]
     changes = [row for day in days for row in merge_landing_day(
         spark, root, delivered.where(F.col("landing_day") == day).drop("landing_day"), day)]
+    changed = list({year for _, year, inserted, updated, _, _ in changes if inserted + updated})
+    if changed:
+        replace_changed_years(spark, root, changed, days[-1])
     return spark.createDataFrame(changes, "landing_day date, review_year int, n_inserted bigint, n_updated bigint, "
                                           "n_unchanged bigint, n_after bigint")
 

@@ -18,6 +18,16 @@ def test_tfidf_golden(spark):
     assert (4, "good") not in weights
 
 
+WORDS = [(1, ["b", "a", "b", "b"]), (2, []), (3, None), (4, ["a"]), (5, ["c", "a", "a"])]
+
+
+def test_terms_are_counted_without_a_shuffle(spark, capsys):
+    tf = text.term_frequencies(spark.createDataFrame(WORDS, "id int, words array<string>"), ["id"])
+    assert sorted(map(tuple, tf.collect())) == [(1, "a", 1), (1, "b", 3), (4, "a", 1), (5, "a", 2), (5, "c", 1)]
+    tf.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_stop_words_keep_order_and_repeats(spark):
     df = spark.createDataFrame([(["the", "glue", "and", "glue"],)], "tokens array<string>")
     out = text.remove_stop_words(df, ["the", "and"]).first().words

@@ -28,6 +28,16 @@ def test_terms_are_counted_without_a_shuffle(spark, capsys):
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_rows_of_common_terms_are_weighted_without_a_shuffle(spark, capsys, monkeypatch):
+    tf = text.term_frequencies(spark.createDataFrame(WORDS, "id int, words array<string>"), ["id"])
+    weighted = text.tfidf_weights(tf, 5)
+    weighted.explain()
+    assert "hashpartitioning(term" not in capsys.readouterr().out
+    monkeypatch.setattr(text, "COMMON_TERMS", 1)
+    with_rare = text.tfidf_weights(tf, 5).select(weighted.columns).collect()
+    assert sorted(with_rare) == sorted(weighted.collect()) and len(with_rare) == 5
+
+
 def test_stop_words_keep_order_and_repeats(spark):
     df = spark.createDataFrame([(["the", "glue", "and", "glue"],)], "tokens array<string>")
     out = text.remove_stop_words(df, ["the", "and"]).first().words

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from veracity.operators import cleaning, models, text
 from veracity.plans.review_data import ReviewData
-from veracity.session import shared_root
+from veracity.session import scratch_path
+from veracity.sources import reports
 
 KEY = cleaning.REVIEW_KEY
 
@@ -38,12 +39,12 @@ def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF of every review term; N counts all clean reviews, empty ones included.
 
-    The words of every review are written once to the shared checkpoint folder,
-    so the corpus size, term counts and document frequencies all read them
+    The words of every review are written once to the shared folder, as compressed
+    Parquet, so the corpus size, term counts and document frequencies all read them
     instead of repeating de-duplication and text cleaning.
     """
-    shared_root(spark)
-    words = _words(ReviewData(spark, tables_dir)).select(*KEY, "words").checkpoint()
+    words = _words(ReviewData(spark, tables_dir)).select(*KEY, "words")
+    words = spark.read.parquet(reports.write_table(words, scratch_path(spark, "review_words"), rebalance=False))
     n_documents = words.count()
     tf = text.term_frequencies(words, KEY)
     return text.tfidf_weights(tf, n_documents).select(*KEY, "term", "tf", "df", "weight")

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from veracity.functions import columns as C
+from veracity.operators import cleaning
 from veracity.plans import landing, preparation
 from veracity.session import scratch_path
 from veracity.sources import catalog, versioned
@@ -73,3 +74,9 @@ def test_a_published_table_may_change_its_columns(spark, tmp_path):
     catalog.publish(spark.range(3), "changing", str(tmp_path))
     again = catalog.publish(spark.createDataFrame([("a", 1)], "name string, n int"), "changing", str(tmp_path))
     assert again.columns == ["name", "n"] and again.count() == 1
+
+
+def test_publishing_copies_files_as_they_are(spark, tmp_path):
+    spark.range(300).repartition(3).write.parquet(f"{tmp_path}/landed")
+    assert catalog.publish(spark.read.parquet(f"{tmp_path}/landed"), "copied", str(tmp_path)).count() == 300
+    assert len(list(tmp_path.glob("copied-*/*.parquet"))) == 3

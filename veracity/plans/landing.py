@@ -52,12 +52,20 @@ def land_clean_products(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{out}/products")
 
 
-def build_labelled_reviews(spark: SparkSession, tables_dir: str,
-                           output_dir: str | None = None) -> DataFrame:
+def build_labelled_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                           reviews: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
     """The modelling table: every enriched clean review labelled for both tasks,
-    defaults filled after labelling, cleaned text and the train/test flag."""
+    defaults filled after labelling, cleaned text and the train/test flag.
+
+    ``reviews`` and ``products`` may pass the clean tables if they are landed already."""
     out = _out(spark, output_dir, "labelled_reviews")
-    reports.write_table(ReviewData(spark, tables_dir).modelling, f"{out}/labelled")
+    data = ReviewData(spark, tables_dir)
+    if reviews is not None:
+        data.clean = reviews.select(*CLEAN_REVIEW_COLUMNS)
+    if products is not None:
+        data.written_products = products
+    # The rows come sized from the join with products; another shuffle would only move them again.
+    reports.write_table(data.modelling, f"{out}/labelled", rebalance=False)
     return spark.read.parquet(f"{out}/labelled")
 
 
@@ -307,9 +315,9 @@ def adhoc_sql(spark: SparkSession, tables_dir: str, sql: str = CATEGORY_YEAR_SQL
 def publish_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Saves the clean reviews, clean products and labelled reviews as catalogue tables for analysts,
     replacing earlier ones, and describes them column by column as read back by name."""
-    landed = {"clean_reviews": land_clean_reviews(spark, tables_dir),
-              "clean_products": land_clean_products(spark, tables_dir),
-              "labelled_reviews": build_labelled_reviews(spark, tables_dir)}
+    reviews, products = land_clean_reviews(spark, tables_dir), land_clean_products(spark, tables_dir)
+    landed = {"clean_reviews": reviews, "clean_products": products,
+              "labelled_reviews": build_labelled_reviews(spark, tables_dir, reviews=reviews, products=products)}
     for name, table in landed.items():
         catalog.publish(table, name, location)
     reviews, products, labelled = (catalog.describe(spark, name) for name in landed)

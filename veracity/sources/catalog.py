@@ -19,11 +19,12 @@ from veracity.sources.reports import write_table
 def publish(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
     """Saves ``df`` as the catalogue table ``name`` and returns it as read by name.
 
+    Landed tables are copied as they lie in their files, without a shuffle.
     ``location`` is the folder that holds the table's folders, by default the session's warehouse.
     """
     spark = df.sparkSession
     root = (location or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    path = write_table(df, f"{root}/{name}-{uuid.uuid4().hex[:12]}")
+    path = write_table(df, f"{root}/{name}-{uuid.uuid4().hex[:12]}", rebalance=False)
     quoted = ".".join(f"`{part}`" for part in name.split("."))
     if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")

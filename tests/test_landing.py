@@ -80,3 +80,10 @@ def test_publishing_copies_files_as_they_are(spark, tmp_path):
     spark.range(300).repartition(3).write.parquet(f"{tmp_path}/landed")
     assert catalog.publish(spark.read.parquet(f"{tmp_path}/landed"), "copied", str(tmp_path)).count() == 300
     assert len(list(tmp_path.glob("copied-*/*.parquet"))) == 3
+
+
+def test_landed_reviews_are_not_cleaned_again(spark, data_root, monkeypatch):
+    calls, dedupe = [], cleaning.dedupe_reviews
+    monkeypatch.setattr(cleaning, "dedupe_reviews", lambda *args: calls.append(args) or dedupe(*args))
+    assert landing.adhoc_sql(spark, f"{data_root}/sf0.001").count() > 0
+    assert len(calls) == 1

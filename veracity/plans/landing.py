@@ -306,10 +306,10 @@ GROUP BY 1, 2
 def adhoc_sql(spark: SparkSession, tables_dir: str, sql: str = CATEGORY_YEAR_SQL) -> DataFrame:
     """Analyst SQL over the landed review, product and labelled tables."""
     out = scratch_path(spark, "adhoc")
-    return query(spark, sql,
-                 reviews=land_clean_reviews(spark, tables_dir, f"{out}/reviews"),
-                 products=land_clean_products(spark, tables_dir, f"{out}/products"),
-                 labelled=build_labelled_reviews(spark, tables_dir, f"{out}/labelled"))
+    reviews = land_clean_reviews(spark, tables_dir, f"{out}/reviews")
+    products = land_clean_products(spark, tables_dir, f"{out}/products")
+    labelled = build_labelled_reviews(spark, tables_dir, f"{out}/labelled", reviews, products)
+    return query(spark, sql, reviews=reviews, products=products, labelled=labelled)
 
 
 def publish_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from veracity.operators import models
@@ -91,6 +92,27 @@ def test_leaving_out_unfilled_columns_keeps_every_score(spark):
     assert max(abs(a[u] - b[u]) for u in a) < 1e-6
 
 
+def test_words_are_counted_once_for_all_fits(spark):
+    ex = _examples(spark)
+    spec = models.FeatureSpec("fake", "combined", [], text_features=256)
+    counted = models.counted_rows(ex, spec, ["user_id", "label"])
+    assert "clean_text" not in counted.columns and models.counted_rows(counted, spec, []) is counted
+    names = ["logistic_regression", "decision_tree"]
+    once, anew = (models.fit_models(rows, spec, names, regParam=0.01) for rows in (counted, ex))
+    for name in names:
+        a, b = ({r.user_id: r.score for r in models.score(fitted.models[name], ex, ["user_id"]).collect()}
+                for fitted in (once, anew))
+        assert a == pytest.approx(b)
+
+
+def test_large_tree_inputs_are_spread_over_more_tasks(spark, monkeypatch):
+    rows = spark.range(0, 1000, 1, 2).select(F.lit(1.0).alias("label"), F.array(F.lit(1.0)).alias("features"))
+    assert models.tree_rows(rows, "features", 5).rdd.getNumPartitions() == 2
+    monkeypatch.setattr(models, "TREE_TASK_BYTES", 20_000)
+    spread = models.tree_rows(rows, "features", 5)
+    assert spread.rdd.getNumPartitions() == 10 and spread.count() == 1000
+
+
 def test_few_words_share_a_column_by_default(spark):
     hashing = models.feature_stages(models.FeatureSpec("fake", "text", []))[3]
     words = spark.createDataFrame([([f"word{i}" for i in range(5000)],)], "words array<string>")

@@ -64,6 +64,6 @@ def combined_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = ReviewData(spark, tables_dir)
     spec = models.FeatureSpec("fake", "combined", text.stop_word_list(data.stop_words))
     examples = models.examples(data.modelling, "fake")
+    examples = models.counted_rows(examples, spec, [*KEY, "is_train", "is_fake"])
     feature_model = models.fit_feature_model(examples.filter(F.col("is_train")), spec)
-    return (feature_model.transform(examples)
-            .select(*KEY, "is_train", "is_fake", "features"))
+    return models.feature_rows(feature_model, examples, [*KEY, "is_train", "is_fake"])

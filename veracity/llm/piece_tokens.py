@@ -25,13 +25,15 @@ class PieceTransducer:
     """``pieces`` has (piece, score) by id; ``byte_ids`` the ids of the 256 bytes."""
 
     def __init__(self, pieces: list[tuple[str, float]], byte_ids: list[int]):
-        self.text = [piece for piece, _ in pieces]
-        self.byte_ids, self.byte_of = byte_ids, {i: b for b, i in enumerate(byte_ids)}
-        ranked = sorted((i for i, (p, s) in enumerate(pieces) if p and i not in self.byte_of and s < 0 or len(p) == 1),
+        self.byte_ids, byte_of = byte_ids, {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        self.bytes_of = [byte_of.get(i, piece.encode()) for i, (piece, _) in enumerate(pieces)]
+        ranked = sorted((i for i, (p, s) in enumerate(pieces) if p and i not in byte_of and s < 0 or len(p) == 1),
                         key=lambda i: (len(pieces[i][0]) > 1, -pieces[i][1]))
         self.ids = {pieces[i][0]: i for i in ranked}
         self.rank = {pieces[i][0]: n for n, i in enumerate(ranked)}
-        self.beginnings = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
+        # 1: only the beginning of pieces, 2: a piece, 3: a piece that also begins longer ones.
+        self.kinds = {piece[:n]: 1 for piece in self.ids for n in range(1, len(piece))}
+        self.kinds.update({piece: 2 + self.kinds.get(piece, 0) for piece in self.ids})
         self.halves: dict[str, tuple[str, str]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
@@ -73,7 +75,7 @@ class PieceTransducer:
     def path(self, word: str) -> list[int]:
         """Ids on the lightest path through one marked word."""
         # Merging leaves one last piece for each beginning of a word, so a place has one state.
-        pairs, ids, beginnings = self.pairs, self.ids, self.beginnings
+        pairs, ids, kinds = self.pairs, self.ids, self.kinds
         last: list[str | None] = [""] + [None] * len(word)
         for start in range(len(word)):
             before = last[start]
@@ -81,7 +83,8 @@ class PieceTransducer:
                 continue
             for end in range(start + 1, len(word) + 1):
                 piece = word[start:end]
-                if piece in ids:
+                kind = kinds.get(piece, 0)
+                if kind > 1:
                     if last[end] is None:
                         pair = before, piece
                         fits = pairs.get(pair)
@@ -89,10 +92,12 @@ class PieceTransducer:
                             fits = pairs[pair] = before not in ids or self.neighbours(before, piece)
                         if fits:
                             last[end] = piece
+                    if kind == 2:
+                        break
                 elif end == start + 1:
                     last[end] = piece
                     break
-                elif piece not in beginnings:
+                elif not kind:
                     break
         if len(pairs) > 500_000:
             pairs.clear()
@@ -120,8 +125,7 @@ class PieceTransducer:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; a text that holds the space mark itself gets spaces for it."""
-        parts = [bytes([self.byte_of[i]]) if i in self.byte_of else self.text[i].encode() for i in ids]
-        return b"".join(parts).decode(errors="replace").replace(MARK, " ")[1:]
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode(errors="replace").replace(MARK, " ")[1:]
 
 
 def load_pieces(model: bytes) -> PieceTransducer:

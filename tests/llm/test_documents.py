@@ -13,7 +13,7 @@ import pytest
 from corpus_pipeline import drop_near_duplicates
 from veracity.llm.edit_fingerprints import edited_fingerprints
 from veracity.llm.near_duplicates import near_duplicates
-from veracity.llm.packing import pack_sequences, token_pieces
+from veracity.llm.packing import WordTokens, pack_sequences, token_pieces
 from veracity.llm.quality_classifier import fit_quality_classifier, score_quality
 from veracity.llm.quality_rules import apply_quality_rules, fit_trees
 from veracity.llm.repeated_passages import remove_repeats
@@ -94,6 +94,22 @@ def test_near_duplicates_match_brute_force(docs, texts, size, percent, block):
         i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_common_words_get_the_tokenizers_ids_without_it():
+    """Words made up for the test, of all that the fast way takes and some that it must leave."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokens = WordTokens(file.read())
+    rng = random.Random(5)
+    plain = {"".join(rng.choice("aeinrsthoÀÉéßüÿABZ0129.,!?|>%-_/") for _ in range(rng.randint(1, 20))) for _ in range(5000)}
+    odd = {"it's", "<|endoftext|>", "İ", "e\u0301", "×", "÷2", "a\0b", "a\0", "ŉ", "漢字", "x" * 90}
+    words = [w.encode() for w in plain | odd]
+    fast = tokens.pairs.encode(words)
+    assert {w.encode() for w in plain} == fast.keys()
+    tokens.learn([words])
+    for word in words:
+        ids = tokens.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        assert tokens[word] == np.array(ids, "<u4").tobytes(), word
+
+
 def test_packing_holds_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 

@@ -9,6 +9,7 @@ however many documents there are; Spark then gives every piece its place.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 
@@ -18,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veracity.llm.arrow_text import text_slices, words, worker_table
+from veracity.llm.byte_pairs import BytePairs
 from veracity.session import shared_root
 
-MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -37,31 +38,23 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.parts: dict[str, bytes] = {}
+        self.pairs = BytePairs(json.loads(tokenizer_json)["model"])
         self.max_bytes, self.used = max_bytes, 0
 
     def learn(self, texts: list[list[bytes]]) -> None:
+        """Adds the words of the texts: common ones all at once, the others by the tokenizer."""
         if self.used > self.max_bytes:
             self.clear()
-            self.parts.clear()
             self.used = 0
-        new = {w: self._split(w.decode()) for w in set().union(*texts) - self.keys()}
-        parts = list({part for split in new.values() for part in split} - self.parts.keys())
-        for at in range(0, len(parts), 4096):  # an encoding is far larger than its ids
-            some = parts[at:at + 4096]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, found))
-        self.update((w, b"".join([self.parts[p] for p in split])) for w, split in new.items())
+        new = [w for w in set().union(*texts) if w not in self]
+        self.update(self.pairs.encode(new))
+        rest = [w for w in new if w not in self]
+        for at in range(0, len(rest), 4096):  # an encoding is far larger than its ids
+            some = rest[at:at + 4096]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found))
         self.used += sum(map(len, new))
 
-    @staticmethod
-    def _split(word: str) -> tuple[str, ...]:
-        """Letters and the marks behind them, which the tokenizer never joins; it ignores case."""
-        letters = word.rstrip(MARKS)
-        if not letters.lower().isalpha():  # some letters turn into a letter and a mark
-            return (word,)
-        return letters.lower() if letters.isascii() else letters, word[len(letters):]
-
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ import pytest
 
 from corpus_pipeline import drop_near_duplicates
 from veracity.llm.edit_fingerprints import edited_fingerprints
-from veracity.llm.near_duplicates import near_duplicates
+from veracity.llm.near_duplicates import near_duplicates, shingle_set
 from veracity.llm.packing import WordTokens, pack_sequences, token_pieces
 from veracity.llm.quality_classifier import fit_quality_classifier, score_quality
 from veracity.llm.quality_rules import apply_quality_rules, fit_trees
@@ -94,6 +95,16 @@ def test_near_duplicates_match_brute_force(docs, texts, size, percent, block):
         i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_shingle_sets_keep_no_words_in_memory():
+    text = [b"word%d" % i for i in range(100_000)]
+    tracemalloc.start()
+    try:
+        assert len(shingle_set(text, 3)) == len(text) - 2
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_common_words_get_the_tokenizers_ids_without_it():
     """Words made up for the test, of all that the fast way takes and some that it must leave."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:

@@ -31,22 +31,12 @@ SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands arr
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)]
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a fixed number of words."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingle_set(text: list[bytes], size: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: list[bytes], size: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``size`` words; a shorter text is one run."""
     if not text:
         return np.zeros(0, np.uint64)
     size = min(size, len(text))
-    hashed = np.fromiter(map(hashes.__getitem__, text), np.uint64, len(text))
+    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, text), np.uint64, len(text))
     runs = np.full(len(text) - size + 1, size, np.uint64)
     for i in range(size):
         runs = (runs ^ runs >> np.uint64(29)) * _MIX[0] + hashed[i:i + len(runs)]
@@ -80,11 +70,12 @@ def shingle_sketches(docs: DataFrame, size: int, similarity: float) -> DataFrame
     bands = band_count(similarity)
 
     def sketch(batches):
-        hashes, minima = worker_table(WordHashes), HashMinima(bands * BAND_ROWS)
+        worker_table(tuple)  # frees what earlier tasks of this worker kept
+        minima = HashMinima(bands * BAND_ROWS)
         for rows, data, offsets in text_slices(batches, "text"):
             out = []
             for doc_id, text in zip(rows.column(0).to_pylist(), words(_lower(data), offsets)):
-                found = shingle_set(text, size, hashes)
+                found = shingle_set(text, size)
                 name = np.frombuffer(xxhash.xxh3_128_digest(found), np.int64)
                 low = minima(found).reshape(bands, BAND_ROWS) if len(found) else ()
                 out.append((doc_id, len(found), name[0], name[1],
@@ -105,9 +96,10 @@ def _lower(data: np.ndarray) -> np.ndarray:
 def family_sets(docs: DataFrame, families: DataFrame, size: int, n_minima: int) -> DataFrame:
     """The shingles and hash minima of every document in a family, with the family's name."""
     def read(batches):
-        hashes, minima = worker_table(WordHashes), HashMinima(n_minima)
+        worker_table(tuple)
+        minima = HashMinima(n_minima)
         for rows, data, offsets in text_slices(batches, "text"):
-            sets = [shingle_set(t, size, hashes) for t in words(_lower(data), offsets)]
+            sets = [shingle_set(t, size) for t in words(_lower(data), offsets)]
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), rows.column(1),
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),

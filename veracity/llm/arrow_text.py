@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 _table: list = [None, None]
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only GNU's C library has it
+
+
+def release_memory() -> None:
+    """Gives memory that this worker has freed back to the system, since it outlives its task."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 def worker_table(make: Callable, *args):
@@ -17,6 +26,7 @@ def worker_table(make: Callable, *args):
     """
     if _table[0] != (make, args):
         _table[:] = None, None
+        release_memory()
         _table[:] = (make, args), make(*args)
     return _table[1]
 
@@ -26,7 +36,7 @@ def text_slices(batches, column: str, max_bytes: int = 1 << 20
     """Yields (rows, bytes, offsets): row i of ``rows`` has bytes[offsets[i]:offsets[i + 1]].
 
     A slice holds at most ``max_bytes`` of text, or one row. A null text counts as empty. Memory
-    of finished batches goes back to the system, since a Python worker outlives its task.
+    of finished batches goes back to the system.
     """
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column)).fill_null("").cast(pa.large_binary())
@@ -43,7 +53,7 @@ def text_slices(batches, column: str, max_bytes: int = 1 << 20
                    offsets[first:last + 1] - offsets[first])
             first = last
         del batch, texts, offset_buffer, data_buffer, offsets, data
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> Iterator[list[bytes]]:

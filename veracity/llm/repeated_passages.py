@@ -72,7 +72,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int
 def text_runs(docs: DataFrame, window: int) -> DataFrame:
     """Every run of windows of every text, with hashes of its q-gram and of all its bytes."""
     def read(batches):
-        for rows, data, offsets in text_slices(batches, "text", 1 << 20):
+        for rows, data, offsets in text_slices(batches, "text", 1 << 18):  # hashes take 8 bytes a byte
             text, start, n, gram = window_runs(data, offsets, window, GRAM)
             view = memoryview(data)
             run = [xxhash.xxh3_64_intdigest(view[a:a + k + window - 1]) - (1 << 63)
@@ -147,20 +147,14 @@ def repeated_sides(sides: DataFrame, window: int) -> DataFrame:
 
 def crowded_sides(sides: DataFrame, window: int) -> DataFrame:
     """The same for q-grams in very many surroundings, by counts of each window's hash."""
-    def split(batches):
-        for batch in batches:
-            for doc, start, n, _, single, _, text in zip(*(c.to_pylist() for c in batch.columns)):
-                names = np.frombuffer(b"".join([xxhash.xxh3_128_digest(text[k:k + window])
-                                                for k in range(n)]), np.int64).reshape(n, 2)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc] * n, pa.int64()), pa.array(range(start, start + n), pa.int32()),
-                     pa.array([single] * n), pa.array(names[:, 0].copy()), pa.array(names[:, 1].copy())],
-                    ["doc_id", "start", "single", "a", "b"])
-
-    windows = sides.where("crowded").mapInArrow(
-        split, "doc_id long, start int, single boolean, a long, b long")
-    again = windows.groupBy("a", "b").agg(F.count("*").alias("times")).where("times > 1")
-    return (windows.where("single").join(again, ["a", "b"])
+    # Column expressions: the sides come from one Python worker, and a second one would wait beside it.
+    windows = sides.where("crowded").select("doc_id", "single", F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("n") - 1), lambda k: F.struct(
+            (F.col("start") + k).alias("start"),
+            F.unhex(F.md5(F.substring("bytes", k + 1, F.lit(window)))).alias("name")))).alias("w")).select(
+        "doc_id", "single", "w.start", "w.name")
+    again = windows.groupBy("name").agg(F.count("*").alias("times")).where("times > 1")
+    return (windows.where("single").join(again, "name")
             .select("doc_id", "start", (F.col("start") + window).alias("end")))
 
 

@@ -78,3 +78,11 @@ def test_queue_lists_fakes_and_copies_of_earlier_posters(spark):
 def test_queue_of_a_delivery_has_one_row_per_review(spark, data_root):
     rows = reviewer_networks.moderation_queue(spark, f"{data_root.rstrip('/')}/sf0.001").collect()
     assert len({(r.user_id, r.asin, r.timestamp) for r in rows}) == len(rows) > 0
+
+
+def test_queue_cleans_a_text_once_where_it_names_it(spark):
+    reviews = spark.createDataFrame([], "user_id string, asin string, timestamp bigint, parent_asin string, source string, "
+                                        "text string, helpful_vote bigint, verified_purchase boolean")
+    queue = reviewer_networks.suspicious_deliveries(reviews)
+    plan = queue._jdf.queryExecution().analyzed().toString()
+    assert plan.count("trim(regexp_replace(") == plan.count("AS text_id#") > 0

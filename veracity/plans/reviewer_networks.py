@@ -40,8 +40,9 @@ def suspicious_deliveries(reviews: DataFrame) -> DataFrame:
     ``reviews`` are those of a merged review table, with their ``source``. First posters are all who
     posted a text at its earliest known time; ``copied_from`` names the one with the smallest id.
     """
-    text = C.clean_text("text")
-    long_text = F.when(C.word_count(text) >= MIN_COPIED_WORDS, F.sha2(text, 256))
+    # Each text is cleaned once, for its word count and its name.
+    long_text = F.get(F.transform(F.array(C.clean_text("text")), lambda t: F.when(
+        C.word_count(t) >= MIN_COPIED_WORDS, F.sha2(t, 256))), F.lit(0))
     reviews = reviews.select(*cleaning.REVIEW_KEY, "parent_asin", "source", C.label_fake().alias("is_fake"),
                              long_text.alias("text_id"))
     own = (reviews.where("text_id IS NOT NULL AND timestamp IS NOT NULL").groupBy("text_id", "user_id")

@@ -65,6 +65,35 @@ def test_a_day_writes_its_changes_and_not_whole_years(spark, tmp_path):
     assert len(rows) == 1003 and [r.text for r in rows if r.user_id == "u1"] == ["edit 3"]
 
 
+def test_changes_of_all_days_are_those_found_day_by_day(spark, tmp_path):
+    """A review without a timestamp, one that comes back as it was, repeated and null texts."""
+    days = [dt.date(2024, 1, n) for n in (1, 2, 3)]
+    delivered = [[_row("a", T18, "new", 2018), _row("n", None, None), _row("c", T18, year=2018)],
+                 [_row("a", T18, "fine", 2018), _row("n", None, None), _row("b", T19, year=2019)],
+                 [_row("a", T18, "fine", 2018), _row("n", None, ""), _row("c", T18, "new", 2018)]]
+    roots = [str(tmp_path / name) for name in ("at once", "by day")]
+    for root in roots:
+        versioned.replace_parts(spark.createDataFrame([_row("a", T18, year=2018), _row("b", T19, year=2019), _row("n", None)],
+                                                      SCHEMA), root, "review_year", 0)
+    frames = [spark.createDataFrame(rows, SCHEMA).withColumn("landing_day", F.lit(day)) for day, rows in zip(days, delivered)]
+    found, sizes = landing.find_changes(spark, roots[0], frames[0].union(frames[1]).union(frames[2]), 1)
+    assert sizes == {2018: 1, 2019: 1, None: 1}
+    for day, rows in zip(days, frames):
+        at_once = landing.merge_landing_day(spark, roots[0], found.where(F.col("landing_day") == day), day, sizes)
+        assert sorted(at_once, key=str) == sorted(landing.merge_landing_day(spark, roots[1], rows.drop("landing_day"), day), key=str)
+        sizes |= {r[1]: r[-1] for r in at_once}
+    at_once, by_day = ({(r.user_id, r.text) for r in versioned.read_parts(spark, root, "review_year").collect()} for root in roots)
+    assert at_once == by_day == {("a", "fine"), ("b", "fine"), ("c", "new"), ("n", "")}
+
+
+def test_the_table_is_searched_once_for_all_days(spark, data_root, tmp_path, monkeypatch):
+    reads, read = [], versioned.read_stored
+    monkeypatch.setattr(versioned, "read_stored", lambda *args, **named: reads.append(args) or read(*args, **named))
+    changes = landing.daily_review_merges(spark, f"{data_root.rstrip('/')}/sf0.001", str(tmp_path / "out"))
+    assert changes.select("landing_day").distinct().count() > 2
+    assert len(reads) == 2   # for the comparison, and to replace the changed years
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_all_days_give_the_table_of_one_merge(spark, data_root, tmp_path, folder):
     tables_dir = f"{data_root.rstrip('/')}/{folder}"

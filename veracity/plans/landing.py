@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veracity.functions import columns as C
@@ -195,39 +195,58 @@ def _day_version(day: date) -> int:
     return int(day.strftime("%Y%m%d0"))
 
 
-def merge_landing_day(spark: SparkSession, table_root: str, delivery: DataFrame, day: date) -> list[tuple]:
-    """Merges one day's clean reviews into the table, writing only to the review years they change.
+def find_changes(spark: SparkSession, table_root: str, delivered: DataFrame, before: int) -> tuple[DataFrame, dict]:
+    """Says of delivered reviews what each changes in the table, and how many rows the table's years have.
 
-    The day is merged with the table as the days before left it, and its date is the version of what
-    it writes: repeating a day leaves the same table. Only new and changed reviews are written, so a
-    day takes the space of its delivery, not of the years. Returns (day, review year, inserted,
-    updated, unchanged, rows of the year afterwards).
+    ``delivered`` has the clean reviews of one or more landing days, with their ``landing_day``. A review
+    is compared with the one that the last earlier landing day brought for its key, or else with the
+    table's, as of the versions below ``before``. So the table is searched once for all days. The new
+    column ``kind`` is INSERTED, UPDATED or, if nothing changes, null.
     """
-    version = _day_version(day)
-    stored = versioned.read_stored(spark, table_root, "review_year", before=version)
-    years = [r.review_year for r in delivery.select("review_year").distinct().collect()]
+    stored = versioned.read_stored(spark, table_root, "review_year", before=before)
+    years = [r.review_year for r in delivered.select("review_year").distinct().collect()]
     same_year = F.col("review_year").isin([y for y in years if y is not None])
     stored = stored.where(same_year | F.col("review_year").isNull() if None in years else same_year)
     sizes = {r["review_year"]: r["count"] for r in
              stored.where(F.col("kind") != versioned.UPDATED).groupBy("review_year").count().collect()}
-    # Hashes of a day's keys are small enough to send to the table's rows, which then need no shuffle.
-    hashes = delivery.select(F.xxhash64(*KEY).alias("key_hash")).distinct()
+    # Only the few rows that may have a delivered key go on to the comparison.
+    hashes = delivered.select(F.xxhash64(*KEY).alias("key_hash"))
     near = stored.withColumn("key_hash", F.xxhash64(*KEY)).join(hashes, "key_hash", "left_semi")
-    old = versioned.newest_rows(near, KEY).select(
-        *(F.col(c).alias(f"old_{c}") for c in UPSERT_REVIEW_COLUMNS), F.lit(True).alias("known"))
+    known = near.select(*UPSERT_REVIEW_COLUMNS, "review_year", "version", F.lit(None).cast("date").alias("landing_day"))
+    # Stored rows have no landing day and so come first.
+    in_order = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("landing_day"), "version")
+    compared = (known.unionByName(delivered, allowMissingColumns=True)
+                .withColumn("earlier", F.lag(F.struct(*UPSERT_REVIEW_COLUMNS)).over(in_order))
+                .where(F.col("landing_day").isNotNull()))
     equal = F.lit(True)
     for c in UPSERT_REVIEW_COLUMNS:
-        equal = equal & F.col(c).eqNullSafe(F.col(f"old_{c}"))
-    kind = F.when(F.col("known").isNull(), versioned.INSERTED).when(~equal, versioned.UPDATED)
-    shared_root(spark)
-    matched = (delivery.join(old, [delivery[c].eqNullSafe(old[f"old_{c}"]) for c in KEY], "left")
-               .select(*UPSERT_REVIEW_COLUMNS, "review_year", kind.alias("kind")).checkpoint())
-    counts = matched.groupBy("review_year").agg(
+        equal = equal & F.col(c).eqNullSafe(F.col("earlier")[c])
+    kind = F.when(F.col("earlier").isNull(), versioned.INSERTED).when(~equal, versioned.UPDATED)
+    return compared.select("landing_day", *UPSERT_REVIEW_COLUMNS, "review_year", kind.alias("kind")), sizes
+
+
+def merge_landing_day(spark: SparkSession, table_root: str, delivery: DataFrame, day: date,
+                      sizes: dict[int | None, int] | None = None) -> list[tuple]:
+    """Merges one day's clean reviews into the table, writing only to the review years they change.
+
+    The day is merged with the table as the days before left it, and its date is the version of what
+    it writes: repeating a day leaves the same table. Only new and changed reviews are written, so a
+    day takes the space of its delivery, not of the years. Returns (day, review year, inserted,
+    updated, unchanged, rows of the year afterwards).
+
+    With ``sizes``, the rows of each year before this day, ``delivery`` comes from ``find_changes``.
+    """
+    version = _day_version(day)
+    if sizes is None:
+        shared_root(spark)
+        delivery, sizes = find_changes(spark, table_root, delivery.withColumn("landing_day", F.lit(day)), version)
+        delivery = delivery.checkpoint()
+    counts = delivery.groupBy("review_year").agg(
         F.count_if(F.col("kind") == versioned.INSERTED).alias("n_inserted"),
         F.count_if(F.col("kind") == versioned.UPDATED).alias("n_updated"),
         F.count_if(F.col("kind").isNull()).alias("n_unchanged")).collect()
     if any(r.n_inserted + r.n_updated for r in counts):
-        changes = matched.where(F.col("kind").isNotNull()).hint("rebalance", "review_year", "kind")
+        changes = delivery.where(F.col("kind").isNotNull()).drop("landing_day").hint("rebalance", "review_year", "kind")
         versioned.change_parts(changes, table_root, "review_year", version)
     return [(day, r.review_year, r.n_inserted, r.n_updated, r.n_unchanged, sizes.get(r.review_year, 0) + r.n_inserted)
             for r in counts]
@@ -261,8 +280,15 @@ def daily_review_merges(spark: SparkSession, tables_dir: str, output_dir: str |
     reports.write_table(delivered, f"{out}/delivered", ["landing_day"])
     delivered = spark.read.parquet(f"{out}/delivered")
     days = [r.landing_day for r in delivered.select("landing_day").distinct().orderBy("landing_day").collect()]
-    changes = [row for day in days for row in merge_landing_day(
-        spark, root, delivered.where(F.col("landing_day") == day).drop("landing_day"), day)]
+    changes = []
+    if days:
+        compared, sizes = find_changes(spark, root, delivered, _day_version(days[0]))
+        reports.write_table(compared, f"{out}/compared", ["landing_day"])
+        compared = spark.read.parquet(f"{out}/compared")
+        for day in days:
+            merged = merge_landing_day(spark, root, compared.where(F.col("landing_day") == day), day, sizes)
+            sizes |= {year: n_after for _, year, *_, n_after in merged}
+            changes += merged
     changed = list({year for _, year, inserted, updated, _, _ in changes if inserted + updated})
     if changed:
         replace_changed_years(spark, root, changed, days[-1])

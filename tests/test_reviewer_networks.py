@@ -86,3 +86,16 @@ def test_queue_cleans_a_text_once_where_it_names_it(spark):
     queue = reviewer_networks.suspicious_deliveries(reviews)
     plan = queue._jdf.queryExecution().analyzed().toString()
     assert plan.count("trim(regexp_replace(") == plan.count("AS text_id#") > 0
+
+
+def test_queue_reads_the_reviews_twice_and_cleans_no_text_for_a_filter(spark, tmp_path):
+    """Once for the first posters, written for both joins, and once for the delivered reviews."""
+    spark.createDataFrame([("a", "A", 1, "P", "dump", "one two three four five", 1, True),
+                           ("b", "A", 2, "P", "delivery", "One two three four five!", 1, True)],
+                          "user_id string, asin string, timestamp bigint, parent_asin string, source string, text string, "
+                          "helpful_vote bigint, verified_purchase boolean").write.parquet(str(tmp_path / "reviews"))
+    queue = reviewer_networks.suspicious_deliveries(spark.read.parquet(str(tmp_path / "reviews")))
+    plan = queue._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert not [line for line in plan.splitlines() if " Filter " in line and "regexp_replace" in line]
+    assert [(r.user_id, r.copied_from) for r in queue.collect()] == [("b", "a")]

@@ -9,6 +9,7 @@ from veracity.functions import columns as C
 from veracity.operators import cleaning, reviewer_links
 from veracity.plans import landing, review_sql
 from veracity.plans.review_data import ReviewData
+from veracity.session import shared_root
 from veracity.sources import tables
 
 # Shorter texts are stock phrases that many reviewers write on their own.
@@ -45,8 +46,10 @@ def suspicious_deliveries(reviews: DataFrame) -> DataFrame:
         C.word_count(t) >= MIN_COPIED_WORDS, F.sha2(t, 256))), F.lit(0))
     reviews = reviews.select(*cleaning.REVIEW_KEY, "parent_asin", "source", C.label_fake().alias("is_fake"),
                              long_text.alias("text_id"))
-    own = (reviews.where("text_id IS NOT NULL AND timestamp IS NOT NULL").groupBy("text_id", "user_id")
-           .agg(F.min("timestamp").alias("own_first")))
+    # Written, as both joins below need it. Short texts stay in, for a filter on text_id would clean each text twice.
+    shared_root(reviews.sparkSession)
+    own = (reviews.where("timestamp IS NOT NULL").groupBy("text_id", "user_id")
+           .agg(F.min("timestamp").alias("own_first")).checkpoint())
     first = own.groupBy("text_id").agg(F.min(F.struct("own_first", "user_id")).alias("first"))
     delivered = (reviews.where(F.col("source") == "delivery").join(first, "text_id", "left")
                  .join(own, ["text_id", "user_id"], "left"))

@@ -1,5 +1,6 @@
 """Laws of the landing and merge jobs on the smallest generated tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from veracity.functions import columns as C
@@ -24,6 +25,17 @@ def test_remerging_the_same_delivery_changes_nothing(spark, data_root):
     assert keys.count() == keys.distinct().count()
 
 
+def test_the_current_version_is_found_without_reading_rows(spark, tmp_path, monkeypatch):
+    root = f"{tmp_path}/version=70/table"
+    assert versioned.current_version(spark, root) is None
+    for n in range(11):
+        assert versioned.commit(spark.range(n, n + 2), root) == n
+    assert _rows(versioned.read_current(spark, root)) == [(10,), (11,)]
+    for action in ("first", "collect"):
+        monkeypatch.setattr(type(spark.range(1)), action, lambda *args: pytest.fail("rows were read"))
+    assert versioned.current_version(spark, root) == 10
+
+
 def test_product_merge_replaces_prices_and_inserts_products(spark, data_root):
     tables_dir = f"{data_root}/sf0.001"
     out = scratch_path(spark, "product-merge")

moderation_queue: find a table's current version without reading its rows

Symptom: each look for the current version of a merged table read a row for every review. A merge looks several times, and so does every job that reads such a table.
Evidence: in a local run over 812,000 reviews, moderation_queue read 6.02 million rows, over half of them for versions.
Fix: the version comes from the names of the table's folders, which Spark lists anyway.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1282 -> 811 s, shuffle 6.57 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 4.43 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 328 -> 328 MB; at 6 GB of input CPU 5924 -> 3419 s, shuffle 39.43 -> 39.38 GB, spill 0.00 -> 0.00 GB, read 33.62 -> 26.66 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1350 -> 837 s, shuffle 6.57 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 4.43 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 328 -> 328 MB.

@@ -8,6 +8,8 @@ versions stay readable.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -19,13 +21,15 @@ WHOLE, INSERTED, UPDATED = "whole", "inserted", "updated"
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
+    """The highest version, taken from the names of the table's folders; no row is read for it."""
     try:
-        row = spark.read.parquet(root).agg(F.max("version").alias("v")).first()
+        files = spark.read.parquet(root).inputFiles()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return None if row["v"] is None else int(row["v"])
+    # The last such name, as the folders above the table may be called so too.
+    return max((int(re.findall(r"/version=(\d+)/", file)[-1]) for file in files), default=None)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:

@@ -82,6 +82,15 @@ def test_published_tables_are_found_by_name_and_replaced(spark, data_root, tmp_p
             assert (rows[column].n_rows, rows[column].n_null) == (n_rows, table.where(table[column].isNull()).count())
 
 
+def test_tables_landed_for_analysts_are_not_copied(spark, data_root, tmp_path, monkeypatch):
+    copies, write = [], catalog.write_table
+    monkeypatch.setattr(catalog, "write_table", lambda df, path, **named: copies.append(path) or write(df, path, **named))
+    landing.publish_tables(spark, f"{data_root}/odd", str(tmp_path))
+    assert len(copies) == 1 and "clean_reviews" in copies[0]
+    for name in ("clean_products", "labelled_reviews"):
+        assert all(str(tmp_path) in file for file in spark.table(name).inputFiles())
+
+
 def test_a_published_table_may_change_its_columns(spark, tmp_path):
     catalog.publish(spark.range(3), "changing", str(tmp_path))
     again = catalog.publish(spark.createDataFrame([("a", 1)], "name string, n int"), "changing", str(tmp_path))

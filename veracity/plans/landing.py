@@ -341,12 +341,15 @@ def adhoc_sql(spark: SparkSession, tables_dir: str, sql: str = CATEGORY_YEAR_SQL
 def publish_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Saves the clean reviews, clean products and labelled reviews as catalogue tables for analysts,
     replacing earlier ones, and describes them column by column as read back by name."""
-    reviews, products = land_clean_reviews(spark, tables_dir), land_clean_products(spark, tables_dir)
-    landed = {"clean_reviews": reviews, "clean_products": products,
-              "labelled_reviews": build_labelled_reviews(spark, tables_dir, reviews=reviews, products=products)}
-    for name, table in landed.items():
-        catalog.publish(table, name, location)
-    reviews, products, labelled = (catalog.describe(spark, name) for name in landed)
+    folders = {name: catalog.new_folder(spark, name, location) for name in ("clean_products", "labelled_reviews")}
+    reviews = land_clean_reviews(spark, tables_dir)
+    products = land_clean_products(spark, tables_dir, folders["clean_products"])
+    labelled = build_labelled_reviews(spark, tables_dir, folders["labelled_reviews"], reviews, products)
+    # Landed by year, clean reviews are copied: a name can't move to other partitions in one step.
+    catalog.publish(reviews, "clean_reviews", location)
+    catalog.publish(products, "clean_products", location, f"{folders['clean_products']}/products")
+    catalog.publish(labelled, "labelled_reviews", location, f"{folders['labelled_reviews']}/labelled")
+    reviews, products, labelled = (catalog.describe(spark, name) for name in ("clean_reviews", *folders))
     return reviews.unionByName(products).unionByName(labelled)
 
 

@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 from veracity.sources.reports import write_table
 
 
-def publish(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+def new_folder(spark: SparkSession, name: str, location: str | None = None) -> str:
+    """A new, unique folder for the rows of the table ``name``, below ``location`` or the session's warehouse."""
+    root = (location or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def publish(df: DataFrame, name: str, location: str | None = None, path: str | None = None) -> DataFrame:
     """Saves ``df`` as the catalogue table ``name`` and returns it as read by name.
 
-    Landed tables are copied as they lie in their files, without a shuffle.
+    Landed tables are copied as they lie in their files, without a shuffle. If ``df`` was landed for
+    this table, in a ``new_folder``, ``path`` says where: the name then points there and nothing is copied.
     ``location`` is the folder that holds the table's folders, by default the session's warehouse.
     """
     spark = df.sparkSession
-    root = (location or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    path = write_table(df, f"{root}/{name}-{uuid.uuid4().hex[:12]}", rebalance=False)
+    path = path or write_table(df, new_folder(spark, name, location), rebalance=False)
     quoted = ".".join(f"`{part}`" for part in name.split("."))
     if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
